@@ -18,3 +18,16 @@ def output_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Output folder for jobs over the given tables of ``data_dir``."""
     frames = [tables.read_table(spark, data_dir, n) for n in (names or (tables.PURCHASES,))]
     return job_dir(spark, *frames)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names. The jobs' own tests compare each job with the SQL of the same
+# name; every statement starts from this definition of a transaction.
+TRANSACTIONS_CTE = """
+tx AS (
+  SELECT purchase_id, customer_id, purchase_date, trans_number, trans_amount,
+         CAST(trans_amount AS DECIMAL(18,2)) AS amt
+  FROM purchases
+  WHERE customer_id IS NOT NULL AND purchase_date IS NOT NULL
+    AND trans_number IS NOT NULL AND trans_amount IS NOT NULL
+    AND NOT isnan(trans_amount))"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import holdout
-from spendcast.plans.common import output_dir, transactions
+from spendcast.plans.common import TRANSACTIONS_CTE, output_dir, transactions
 from spendcast.session import path_exists
 
 
@@ -79,3 +79,111 @@ def build_training_table(spark: SparkSession, data_dir: str, n_days: int = 90) -
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready rows: ordered feature array and both labels."""
     return holdout.model_inputs(build_training_table(spark, data_dir))
+
+
+_BOUNDS = f"""{TRANSACTIONS_CTE},
+b AS (SELECT max(purchase_date) - 90 AS cutoff FROM tx),
+hist AS (SELECT tx.* FROM tx, b WHERE purchase_date <= cutoff),
+anchor AS (SELECT max(purchase_date) AS anchor FROM hist),
+rfm AS (
+  SELECT customer_id,
+         CAST(max(purchase_date) - (SELECT anchor FROM anchor) AS DOUBLE) AS recency,
+         count(*) AS frequency,
+         CAST(sum(amt) AS DOUBLE) AS transAmount_sum,
+         CAST(sum(amt) AS DOUBLE) / count(*) AS transAmount_mean
+  FROM hist GROUP BY customer_id),
+targets AS (
+  SELECT customer_id, sum(amt) AS total, count(*) AS n
+  FROM tx, b WHERE purchase_date > cutoff GROUP BY customer_id)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {_BOUNDS}
+SELECT purchase_id, customer_id, purchase_date,
+       CASE WHEN purchase_date <= cutoff THEN 'history' ELSE 'holdout' END AS period,
+       CAST(cutoff AS DATE) AS cutoff
+FROM tx, b"""
+
+HOLDOUT_TARGETS_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id, CAST(total AS DOUBLE) AS trans_90_total, 1 AS trans_90_flag FROM targets"""
+
+RFM_FEATURES_SQL = f"""
+WITH {_BOUNDS}
+SELECT * FROM rfm"""
+
+RECENCY_FEATURE_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id, recency FROM rfm"""
+
+FREQUENCY_FEATURE_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id, frequency FROM rfm"""
+
+MONETARY_FEATURES_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id, transAmount_sum, transAmount_mean FROM rfm"""
+
+TRAINING_TABLE_SQL = f"""
+WITH {_BOUNDS}
+SELECT rfm.*, CAST(coalesce(total, 0) AS DOUBLE) AS trans_90_total,
+       CAST(total IS NOT NULL AS INTEGER) AS trans_90_flag
+FROM rfm LEFT JOIN targets USING (customer_id)"""
+
+MODEL_INPUTS_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id,
+       [recency, CAST(frequency AS DOUBLE), transAmount_sum, transAmount_mean] AS features,
+       CAST(coalesce(total, 0) AS DOUBLE) AS label_spend,
+       CAST(total IS NOT NULL AS INTEGER) AS label_flag
+FROM rfm LEFT JOIN targets USING (customer_id)"""
+
+HOLDOUT_ONLY_CUSTOMERS_SQL = f"""
+WITH {_BOUNDS}
+SELECT customer_id, count(*) AS holdout_rows, CAST(sum(amt) AS DOUBLE) AS holdout_total,
+       min(purchase_date) AS first_date
+FROM tx WHERE customer_id NOT IN (SELECT customer_id FROM hist)
+GROUP BY customer_id"""
+
+HOLDOUT_HORIZON_SWEEP_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+c AS (SELECT n_days, (SELECT max(purchase_date) FROM tx) - n_days AS cutoff
+      FROM (VALUES (30), (60), (90), (180)) v(n_days)),
+pc AS (
+  SELECT c.n_days, tx.customer_id,
+         count(*) FILTER (WHERE purchase_date <= cutoff) AS hist,
+         count(*) FILTER (WHERE purchase_date > cutoff) AS hold,
+         sum(amt) FILTER (WHERE purchase_date > cutoff) AS hold_total
+  FROM tx, c GROUP BY c.n_days, tx.customer_id)
+SELECT CAST(c.n_days AS INTEGER) AS n_days, CAST(c.cutoff AS DATE) AS cutoff,
+       count(pc.customer_id) FILTER (WHERE hist > 0) AS customers,
+       count(pc.customer_id) FILTER (WHERE hist > 0 AND hold > 0) AS buyers,
+       coalesce(CAST(sum(hold_total) FILTER (WHERE hist > 0) AS DOUBLE), 0) AS holdout_spend,
+       count(pc.customer_id) FILTER (WHERE hist = 0 AND hold > 0) AS dropped
+FROM c LEFT JOIN pc USING (n_days) GROUP BY c.n_days, c.cutoff"""
+
+TRAINING_TABLES_AT_CUTOFFS_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+ks AS (SELECT k, (SELECT max(purchase_date) FROM tx) - CAST(90 + 30 * k AS INTEGER) AS cutoff FROM range(6) t(k)),
+a AS (SELECT ks.k, max(purchase_date) AS anchor FROM ks JOIN tx ON purchase_date <= cutoff GROUP BY ks.k),
+pc AS (
+  SELECT ks.k, ks.cutoff, customer_id,
+         count(*) FILTER (WHERE purchase_date <= cutoff) AS frequency,
+         max(purchase_date) FILTER (WHERE purchase_date <= cutoff) AS last_h,
+         sum(amt) FILTER (WHERE purchase_date <= cutoff) AS hs,
+         count(*) FILTER (WHERE purchase_date > cutoff) AS hold,
+         sum(amt) FILTER (WHERE purchase_date > cutoff) AS ht
+  FROM ks JOIN tx ON purchase_date <= cutoff + CAST(90 AS INTEGER)
+  GROUP BY ks.k, ks.cutoff, customer_id)
+SELECT CAST(pc.k AS INTEGER) AS k, CAST(cutoff AS DATE) AS cutoff, customer_id,
+       CAST(last_h - anchor AS DOUBLE) AS recency, frequency,
+       CAST(hs AS DOUBLE) AS transAmount_sum, CAST(hs AS DOUBLE) / frequency AS transAmount_mean,
+       CAST(coalesce(ht, 0) AS DOUBLE) AS trans_90_total, CAST(hold > 0 AS INTEGER) AS trans_90_flag
+FROM pc JOIN a USING (k) WHERE frequency > 0"""
+
+RFM_FULL_HISTORY_SQL = f"""
+WITH {TRANSACTIONS_CTE}
+SELECT customer_id,
+       CAST(max(purchase_date) - (SELECT max(purchase_date) FROM tx) AS DOUBLE) AS recency,
+       count(*) AS frequency, CAST(sum(amt) AS DOUBLE) AS transAmount_sum,
+       CAST(sum(amt) AS DOUBLE) / count(*) AS transAmount_mean
+FROM tx GROUP BY customer_id"""

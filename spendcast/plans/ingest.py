@@ -47,3 +47,49 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.append_new_files(lines, table_dir)
     incremental.append_new_files(lines, table_dir)
     return incremental.read_loaded(spark, table_dir)
+
+
+_FIELDS = r"""
+f AS (
+  SELECT line_id, file_name, line, regexp_extract_all(line, '[^ \t\n\r\f\x0B]+') AS fs
+  FROM log_lines),
+p AS (
+  SELECT *, len(fs) AS n, fs[1] AS f1, fs[2] AS f2, fs[3] AS f3, fs[4] AS f4,
+         CASE WHEN regexp_full_match(fs[2], '[0-9]{8}') AND substr(fs[2], 1, 4) <> '0000'
+                   AND strftime(try_strptime(fs[2], '%Y%m%d'), '%Y%m%d') = fs[2]
+              THEN CAST(try_strptime(fs[2], '%Y%m%d') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(fs[1], '[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS cid,
+         CASE WHEN regexp_full_match(fs[3], '[+-]?[0-9]+') THEN TRY_CAST(fs[3] AS INTEGER) END AS qty,
+         CASE WHEN regexp_full_match(fs[4], '[+-]?[0-9]+([.][0-9]+)?')
+              THEN TRY_CAST(fs[4] AS DECIMAL(18,2)) END AS amt
+  FROM f),
+c AS (
+  SELECT *, CASE WHEN n = 0 THEN 'blank' WHEN n < 4 THEN 'few_fields' WHEN n > 4 THEN 'extra_fields'
+                 WHEN cid IS NULL THEN 'bad_id' WHEN d IS NULL THEN 'bad_date'
+                 WHEN qty IS NULL THEN 'bad_quantity' WHEN amt IS NULL THEN 'bad_amount' END AS reason
+  FROM p)"""
+
+PARSE_LOG_LINES_SQL = f"""
+WITH {_FIELDS}
+SELECT line_id, CAST(n AS INTEGER) AS field_count, f1, f2, f3, f4 FROM p WHERE n >= 1"""
+
+PARSE_PURCHASE_DATES_SQL = f"""
+WITH {_FIELDS}
+SELECT line_id, f2 AS date_text, d AS purchase_date, d IS NOT NULL AS is_valid FROM p WHERE n >= 2"""
+
+REJECTED_LOG_LINES_SQL = f"""
+WITH {_FIELDS}
+SELECT line_id, file_name, reason, line FROM c WHERE reason IS NOT NULL AND reason <> 'blank'"""
+
+LOG_FILE_SUMMARY_SQL = f"""
+WITH {_FIELDS}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason = 'blank') AS blank,
+       count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'blank') AS rejected,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM c GROUP BY file_name"""
+
+INGEST_PURCHASE_LOG_SQL = f"""
+WITH {_FIELDS}
+SELECT line_id, cid AS customer_id, d AS purchase_date, qty AS trans_number, amt AS trans_amount
+FROM c WHERE reason IS NULL"""

@@ -20,7 +20,7 @@ from spendcast.modeling import boosted, folds, importance, scoring, search
 from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
-from spendcast.plans.features import build_training_table
+from spendcast.plans.features import TRAINING_TABLE_SQL, build_training_table
 from spendcast.session import fingerprint, path_exists
 from spendcast.sources import tables
 
@@ -234,3 +234,34 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{output_dir(spark, data_dir, tables.SCORE_REQUESTS, tables.PURCHASES)}/scored_requests"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+SCENARIO_VALIDATION_SQL = """
+SELECT request_id, error, error IS NULL AS is_valid FROM (
+  SELECT request_id,
+         CASE WHEN recency IS NULL OR isnan(recency) OR frequency IS NULL OR isnan(frequency)
+                   OR trans_amount_sum IS NULL OR isnan(trans_amount_sum)
+                   OR trans_amount_mean IS NULL OR isnan(trans_amount_mean) THEN 'missing_feature'
+              WHEN recency > 0 THEN 'positive_recency' END AS error
+  FROM score_requests)"""
+
+ASSIGN_FOLDS_SQL = f"""
+WITH tt AS ({TRAINING_TABLE_SQL}),
+counts AS (SELECT count(*) AS n, count(*) FILTER (WHERE trans_90_flag = 0) AS n0 FROM tt),
+sizes AS (
+  SELECT -1 AS lab, i, n // 5 + CASE WHEN i < n % 5 THEN 1 ELSE 0 END AS c FROM range(5) t(i), counts
+  UNION ALL
+  SELECT 0, i, n0 // 5 + CASE WHEN i < n0 % 5 THEN 1 ELSE 0 END FROM range(5) t(i), counts
+  UNION ALL
+  SELECT 1, i, (n // 5 + CASE WHEN i < n % 5 THEN 1 ELSE 0 END)
+             - (n0 // 5 + CASE WHEN i < n0 % 5 THEN 1 ELSE 0 END) FROM range(5) t(i), counts),
+bounds AS (SELECT lab, i, sum(c) OVER (PARTITION BY lab ORDER BY i) AS upto FROM sizes),
+r AS (
+  SELECT customer_id, trans_90_flag,
+         row_number() OVER (ORDER BY customer_id) - 1 AS pos,
+         row_number() OVER (PARTITION BY trans_90_flag ORDER BY customer_id) - 1 AS lpos
+  FROM tt)
+SELECT customer_id, trans_90_flag,
+       CAST((SELECT min(i) FROM bounds WHERE lab = -1 AND pos < upto) AS INTEGER) AS fold,
+       CAST((SELECT min(i) FROM bounds WHERE lab = trans_90_flag AND lpos < upto) AS INTEGER) AS fold_stratified
+FROM r"""

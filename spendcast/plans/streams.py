@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.plans.common import output_dir
+from spendcast.plans.common import TRANSACTIONS_CTE, output_dir
 from spendcast.plans.models import tuned_models
 from spendcast.sources import tables
 from spendcast.streaming import logs, purchases, requests
@@ -68,3 +68,31 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = parquet_stream(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), max_files_per_trigger=1)
     requests.run_request_scoring(stream, spend, propensity, out)
     return spark.read.parquet(f"{out}/scored")
+
+
+MONTHLY_REVENUE_STREAM_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+l AS (
+  SELECT date_trunc('month', t.purchase_date) AS m, t.amt,
+         epoch_us(p.ingested_at) > epoch_us(CAST(date_trunc('month', t.purchase_date)
+                                         + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP)) AS late
+  FROM tx t JOIN (SELECT DISTINCT purchase_id, ingested_at FROM purchases) p USING (purchase_id))
+SELECT CAST(m AS DATE) AS month,
+       CAST(coalesce(sum(amt) FILTER (WHERE NOT late), 0) AS DOUBLE) AS revenue,
+       count(*) FILTER (WHERE NOT late) AS rows,
+       CAST(coalesce(sum(amt) FILTER (WHERE late), 0) AS DOUBLE) AS late_revenue,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM l GROUP BY m"""
+
+CUSTOMER_TOTALS_STREAM_SQL = f"""
+WITH {TRANSACTIONS_CTE}
+SELECT customer_id, count(*) AS transactions, CAST(sum(amt) AS DOUBLE) AS total,
+       min(purchase_date) AS first_date, max(purchase_date) AS last_date
+FROM tx GROUP BY customer_id"""
+
+DAILY_REVENUE_DEDUP_STREAM_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+u AS (SELECT purchase_id, min(purchase_date) AS d, min(amt) AS a, count(*) AS c FROM tx GROUP BY purchase_id)
+SELECT d AS purchase_date, count(*) AS purchases, CAST(sum(a) AS DOUBLE) AS revenue,
+       sum(c) - count(*) AS duplicates_dropped
+FROM u GROUP BY d"""
