@@ -72,8 +72,14 @@ def input_fingerprint(*frames: DataFrame) -> str:
 
 
 def job_dir(spark: SparkSession, *frames: DataFrame, name: str = "jobs") -> str:
-    """Output folder for jobs over the given inputs, below the shared folder."""
-    return f"{shared_dir(spark)}/spendcast/{name}/{input_fingerprint(*frames)}"
+    """Output folder for jobs over the given inputs, below the shared folder.
+
+    Keyed by the input files and the library version, so outputs written by
+    another version are never reused.
+    """
+    from spendcast import __version__
+
+    return f"{shared_dir(spark)}/spendcast/{name}/{fingerprint(__version__, input_fingerprint(*frames))}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
