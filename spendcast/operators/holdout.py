@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.money import cents
+from spendcast.functions.money import cents, to_amount
 
 TRAINING_COLUMNS = (
     "customer_id",
@@ -82,7 +82,7 @@ def period_aggregates(tx: DataFrame, holdouts: Sequence[Holdout]) -> DataFrame:
     """Per split and customer: history and holdout counts, totals and dates.
 
     Output: ``key, customer_id, frequency, last_history, history_total,
-    holdout_rows, holdout_total, first_holdout`` (totals are exact decimals).
+    holdout_rows, holdout_total, first_holdout`` (totals in exact cents).
     """
     d = F.col("purchase_date")
     amt = cents("trans_amount")
@@ -147,7 +147,7 @@ def training_rows(aggs: DataFrame, holdouts: Sequence[Holdout]) -> DataFrame:
             F.lit(None).cast("int").alias("trans_90_flag"),
         )
     anchor = _key_map(usable, lambda h: h.anchor)
-    total = F.col("history_total").cast("double")
+    total = to_amount("history_total")
     return aggs.where(F.col("key").isin([h.key for h in usable]) & (F.col("frequency") > 0)).select(
         "key",
         "customer_id",
@@ -155,7 +155,7 @@ def training_rows(aggs: DataFrame, holdouts: Sequence[Holdout]) -> DataFrame:
         F.col("frequency").cast("long").alias("frequency"),
         total.alias("transAmount_sum"),
         (total / F.col("frequency")).alias("transAmount_mean"),
-        F.coalesce(F.col("holdout_total").cast("double"), F.lit(0.0)).alias("trans_90_total"),
+        F.coalesce(to_amount("holdout_total"), F.lit(0.0)).alias("trans_90_total"),
         (F.col("holdout_rows") > 0).cast("int").alias("trans_90_flag"),
     )
 
@@ -208,7 +208,7 @@ def holdout_targets(tx: DataFrame, n_days: int = 90) -> DataFrame:
     aggs = period_aggregates(tx.where(F.col("purchase_date") > F.lit(h.cutoff)), [h])
     return aggs.where(F.col("holdout_rows") > 0).select(
         "customer_id",
-        F.col("holdout_total").cast("double").alias("trans_90_total"),
+        to_amount("holdout_total").alias("trans_90_total"),
         F.lit(1).alias("trans_90_flag"),
     )
 
@@ -222,7 +222,7 @@ def holdout_only_customers(tx: DataFrame, n_days: int = 90) -> DataFrame:
     return aggs.where((F.col("frequency") == 0) & (F.col("holdout_rows") > 0)).select(
         "customer_id",
         F.col("holdout_rows").cast("long").alias("holdout_rows"),
-        F.col("holdout_total").cast("double").alias("holdout_total"),
+        to_amount("holdout_total").alias("holdout_total"),
         F.col("first_holdout").alias("first_date"),
     )
 
@@ -262,7 +262,7 @@ def horizon_sweep(tx: DataFrame, horizons: Sequence[int] = (30, 60, 90, 180)) ->
         "cutoff",
         F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
         F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"),
-        F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("holdout_spend"),
+        F.coalesce(to_amount("spend"), F.lit(0.0)).alias("holdout_spend"),
         F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
     )
 
@@ -305,7 +305,7 @@ def rfm_full_history(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum(cents("trans_amount")).alias("total"),
     )
-    total = F.col("total").cast("double")
+    total = to_amount("total")
     return per_customer.select(
         "customer_id",
         F.datediff(F.col("last_date"), F.lit(latest).cast("date")).cast("double").alias("recency"),

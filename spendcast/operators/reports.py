@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendcast.functions.dates import month_start, months_apart
-from spendcast.functions.money import cents
+from spendcast.functions.money import cents, to_amount
 
 
 def first_purchases(tx: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
         F.sum(cents("trans_amount")).alias("revenue")
     )
     return month_spine(monthly).join(monthly, "month", "left").select(
-        "month", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue")
+        "month", F.coalesce(to_amount("revenue"), F.lit(0.0)).alias("revenue")
     )
 
 
@@ -91,7 +91,7 @@ def daily_history(tx: DataFrame) -> DataFrame:
     """Per customer and day: total quantity and spend."""
     return tx.groupBy("customer_id", "purchase_date").agg(
         F.sum("trans_number").cast("long").alias("trans_number"),
-        F.sum(cents("trans_amount")).cast("double").alias("trans_amount"),
+        to_amount(F.sum(cents("trans_amount"))).alias("trans_amount"),
     )
 
 
@@ -102,7 +102,8 @@ def sample_customer_history(tx: DataFrame, n: int = 10) -> DataFrame:
 
 def watch_list(watched: DataFrame, list_name: str) -> DataFrame:
     """Distinct customers on ``list_name`` (trimmed, compared ignoring case)."""
-    match = F.lower(F.trim(F.col("list_name"))) == F.lit(list_name.strip().lower())
+    trimmed = F.regexp_replace(F.col("list_name"), r"^\s+|\s+$", "")
+    match = F.lower(trimmed) == F.lit(list_name.strip().lower())
     return watched.where(match).select("customer_id").distinct()
 
 
@@ -187,7 +188,7 @@ def cohort_revenue(tx: DataFrame) -> DataFrame:
         .select(
             "cohort_month",
             F.col("month_offset").cast("int"),
-            F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(to_amount("revenue"), F.lit(0.0)).alias("revenue"),
         )
     )
 

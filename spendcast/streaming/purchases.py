@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import month_start
-from spendcast.functions.money import cents
+from spendcast.functions.money import cents, to_amount
 from spendcast.operators.cleaning import complete_transactions, is_complete
 from spendcast.streaming.common import latest_state
 
@@ -72,12 +72,12 @@ def unique_purchase_updates(stream: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    s = latest_state(spark, out_dir, ["month"], "month date, revenue decimal(28,2), rows long, late_revenue decimal(28,2), late_rows long")
+    s = latest_state(spark, out_dir, ["month"], "month date, revenue long, rows long, late_revenue long, late_rows long")
     return s.select(
         "month",
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(to_amount("revenue"), F.lit(0.0)).alias("revenue"),
         F.col("rows").cast("long"),
-        F.coalesce(F.col("late_revenue").cast("double"), F.lit(0.0)).alias("late_revenue"),
+        F.coalesce(to_amount("late_revenue"), F.lit(0.0)).alias("late_revenue"),
         F.col("late_rows").cast("long"),
     )
 
@@ -101,10 +101,10 @@ def first_purchases_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def customer_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
     s = latest_state(
         spark, out_dir, ["customer_id"],
-        "customer_id long, transactions long, total decimal(28,2), first_date date, last_date date",
+        "customer_id long, transactions long, total long, first_date date, last_date date",
     )
     return s.select(
-        "customer_id", "transactions", F.col("total").cast("double").alias("total"), "first_date", "last_date"
+        "customer_id", "transactions", to_amount("total").alias("total"), "first_date", "last_date"
     )
 
 
@@ -112,10 +112,10 @@ def daily_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per day: distinct purchases, revenue counting each once, copies dropped."""
     s = latest_state(
         spark, out_dir, ["purchase_date", "purchase_id"],
-        "purchase_date date, purchase_id long, copies long, amount decimal(18,2)",
+        "purchase_date date, purchase_id long, copies long, amount long",
     )
     return s.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.sum("amount").cast("double").alias("revenue"),
+        to_amount(F.sum("amount")).alias("revenue"),
         (F.sum("copies") - F.count(F.lit(1))).alias("duplicates_dropped"),
     )
