@@ -121,21 +121,30 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> IngestResult
 
     Lenient mode quarantines lines with impossible dates; strict mode stops
     with :class:`InvalidDateError` naming the first such line before writing
-    anything. The lines are classified once and the classification is
-    written, so the three outputs are cut from one pass over the text.
+    anything. The text is classified in a single pass that writes every
+    non-blank line once, partitioned by outcome: ``parsed/outcome=valid`` is
+    the transactions table and ``parsed/outcome=rejected`` the quarantine
+    (the raw text is kept for rejected lines only). The profile is then
+    computed from the written table, which is columnar and cheap to re-read.
     """
     spark = lines.sparkSession
     classified = classify_lines(lines)
     if strict:
         _raise_first(classified.where(F.col("reason") == "bad_date"), "invalid date")
-    staged = f"{out_dir}/classified"
-    classified.write.mode("overwrite").parquet(staged)
-    classified = spark.read.parquet(staged)
-    valid_transactions(classified).write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    rejected_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    ingest_profile(classified).write.mode("overwrite").parquet(f"{out_dir}/profile")
+    rejected = F.col("reason").isNotNull()
+    parsed = classified.where(~rejected | (F.col("reason") != "blank")).select(
+        *TYPED_COLUMNS,
+        "file_name",
+        "reason",
+        F.when(rejected, F.col("line")).alias("line"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("outcome"),
+    )
+    table = f"{out_dir}/parsed"
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    written = spark.read.parquet(table)
+    ingest_profile(written).write.mode("overwrite").parquet(f"{out_dir}/profile")
     return IngestResult(
-        spark.read.parquet(f"{out_dir}/transactions"),
-        spark.read.parquet(f"{out_dir}/rejected"),
+        written.where(F.col("outcome") == "valid").select(*TYPED_COLUMNS),
+        written.where(F.col("outcome") == "rejected").select("line_id", "file_name", "reason", "line"),
         spark.read.parquet(f"{out_dir}/profile"),
     )

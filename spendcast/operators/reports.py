@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from spendcast.functions.dates import month_start, months_apart
 from spendcast.functions.money import cents, to_amount
+from spendcast.session import ensure_checkpoint_dir
 
 
 def first_purchases(tx: DataFrame) -> DataFrame:
@@ -147,10 +148,28 @@ def new_customers_by_month(tx: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_grid(cm: DataFrame) -> DataFrame:
+def _cohort_months(tx: DataFrame) -> tuple[DataFrame, object]:
+    """Per cohort month and offset: active customers and revenue, plus the latest month.
+
+    The aggregate holds at most (months x months) rows. It is checkpointed
+    (reliably, to the shared checkpoint folder) so the latest month and the
+    grid of all offsets are read from it without scanning the log again.
+    """
+    ensure_checkpoint_dir(tx.sparkSession)
+    cm = customer_months(tx).withColumn("month_offset", months_apart("month", "cohort_month"))
+    per_offset = (
+        cm.groupBy("cohort_month", "month_offset")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .withColumn("month", F.add_months("cohort_month", F.col("month_offset")))
+        .checkpoint(eager=True)
+    )
+    latest = per_offset.agg(F.max("month")).first()[0]
+    return per_offset, latest
+
+
+def _cohort_grid(per_offset: DataFrame, latest) -> DataFrame:
     """Every (cohort_month, month_offset) from 0 up to the latest month."""
-    latest = cm.agg(F.max("month")).first()[0]
-    return cm.select("cohort_month").distinct().select(
+    return per_offset.select("cohort_month").distinct().select(
         "cohort_month",
         F.explode(F.sequence(F.lit(0), months_apart(F.lit(latest).cast("date"), "cohort_month"))).alias(
             "month_offset"
@@ -160,15 +179,14 @@ def _cohort_grid(cm: DataFrame) -> DataFrame:
 
 def cohort_retention(tx: DataFrame) -> DataFrame:
     """Per cohort month and offset: cohort size and customers active that month."""
-    cm = customer_months(tx).withColumn("month_offset", months_apart("month", "cohort_month"))
-    active = cm.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = active.where(F.col("month_offset") == 0).select(
+    per_offset, latest = _cohort_months(tx)
+    sizes = per_offset.where(F.col("month_offset") == 0).select(
         "cohort_month", F.col("active_customers").alias("cohort_size")
     )
     return (
-        _cohort_grid(cm)
+        _cohort_grid(per_offset, latest)
         .join(sizes, "cohort_month")
-        .join(active, ["cohort_month", "month_offset"], "left")
+        .join(per_offset, ["cohort_month", "month_offset"], "left")
         .select(
             "cohort_month",
             F.col("month_offset").cast("int"),
@@ -180,11 +198,10 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 
 def cohort_revenue(tx: DataFrame) -> DataFrame:
     """Per cohort month and offset: the cohort's revenue in that month."""
-    cm = customer_months(tx).withColumn("month_offset", months_apart("month", "cohort_month"))
-    revenue = cm.groupBy("cohort_month", "month_offset").agg(F.sum("revenue").alias("revenue"))
+    per_offset, latest = _cohort_months(tx)
     return (
-        _cohort_grid(cm)
-        .join(revenue, ["cohort_month", "month_offset"], "left")
+        _cohort_grid(per_offset, latest)
+        .join(per_offset, ["cohort_month", "month_offset"], "left")
         .select(
             "cohort_month",
             F.col("month_offset").cast("int"),
