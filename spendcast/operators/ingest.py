@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import parse_yyyymmdd
@@ -83,6 +83,24 @@ def file_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+def profile_counts(nonblank: Column, valid: Column) -> list[Column]:
+    """Aggregates behind the ingest profile (see :func:`profile_rows`)."""
+    aggs = [F.count_if(nonblank).alias("parsed_rows"), F.count_if(valid).alias("clean_rows")]
+    for c in PROFILED:
+        aggs.append(F.count_if(nonblank & F.col(c).isNotNull()).alias(f"parsed_{c}"))
+        aggs.append(F.count_if(valid & F.col(c).isNotNull()).alias(f"clean_{c}"))
+    return aggs
+
+
+def profile_rows(counts: dict) -> list[tuple[str, str, int, int]]:
+    """``stage, column_name, rows, non_null`` rows from the profile counts."""
+    return [
+        (stage, c, int(counts[f"{stage}_rows"]), int(counts[f"{stage}_{c}"]))
+        for stage in ("parsed", "clean")
+        for c in PROFILED
+    ]
+
+
 def ingest_profile(classified: DataFrame) -> DataFrame:
     """Row and non-null counts per typed column, before and after cleaning.
 
@@ -90,12 +108,7 @@ def ingest_profile(classified: DataFrame) -> DataFrame:
     field is missing or malformed); 'clean' counts the valid rows.
     """
     nonblank = F.col("reason").isNull() | (F.col("reason") != "blank")
-    valid = F.col("reason").isNull()
-    aggs = [F.count_if(nonblank).alias("parsed_rows"), F.count_if(valid).alias("clean_rows")]
-    for c in PROFILED:
-        aggs.append(F.count_if(nonblank & F.col(c).isNotNull()).alias(f"parsed_{c}"))
-        aggs.append(F.count_if(valid & F.col(c).isNotNull()).alias(f"clean_{c}"))
-    totals = classified.agg(*aggs)
+    totals = classified.agg(*profile_counts(nonblank, F.col("reason").isNull()))
     entries = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -124,8 +137,8 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> IngestResult
     anything. The text is classified in a single pass that writes every
     non-blank line once, partitioned by outcome: ``parsed/outcome=valid`` is
     the transactions table and ``parsed/outcome=rejected`` the quarantine
-    (the raw text is kept for rejected lines only). The profile is then
-    computed from the written table, which is columnar and cheap to re-read.
+    (the raw text is kept for rejected lines only). The profile counts are observed
+    during that same write.
     """
     spark = lines.sparkSession
     classified = classify_lines(lines)
@@ -140,9 +153,12 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> IngestResult
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("outcome"),
     )
     table = f"{out_dir}/parsed"
-    parsed.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    observed = Observation("ingest_profile")
+    nonblank_rows = parsed.observe(observed, *profile_counts(F.lit(True), F.col("reason").isNull()))
+    nonblank_rows.write.mode("overwrite").partitionBy("outcome").parquet(table)
+    profile = spark.createDataFrame(profile_rows(observed.get), "stage string, column_name string, rows long, non_null long")
+    profile.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
     written = spark.read.parquet(table)
-    ingest_profile(written).write.mode("overwrite").parquet(f"{out_dir}/profile")
     return IngestResult(
         written.where(F.col("outcome") == "valid").select(*TYPED_COLUMNS),
         written.where(F.col("outcome") == "rejected").select("line_id", "file_name", "reason", "line"),
