@@ -129,6 +129,20 @@ def test_awkward_lines(spark, tmp_path):
     assert tx.where("customer_id = 13").count() == 2
     with pytest.raises(ingest.InvalidDateError, match="line 4"):
         ingest.ingest(raw, str(tmp_path / "strict"), strict=True)
+    result = ingest.ingest(raw, str(tmp_path / "lenient"))
+    profile = {(r["stage"], r["column_name"]): (r["rows"], r["non_null"]) for r in result.profile.collect()}
+    assert profile == {
+        ("parsed", "customer_id"): (6, 6),
+        ("parsed", "purchase_date"): (6, 5),
+        ("parsed", "trans_number"): (6, 6),
+        ("parsed", "trans_amount"): (6, 5),
+        ("clean", "customer_id"): (4, 4),
+        ("clean", "purchase_date"): (4, 4),
+        ("clean", "trans_number"): (4, 4),
+        ("clean", "trans_amount"): (4, 4),
+    }
+    assert {r["line_id"]: r["reason"] for r in result.rejected.collect()} == {4: "bad_date", 8: "few_fields"}
+    assert result.transactions.count() == 4
 
 
 def test_log_spanning_under_the_holdout_gives_empty_training(spark, tmp_path):
