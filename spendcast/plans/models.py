@@ -21,7 +21,7 @@ from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
 from spendcast.plans.features import TRAINING_TABLE_SQL, build_training_table
-from spendcast.session import fingerprint, path_exists
+from spendcast.session import fingerprint, table_written
 from spendcast.sources import tables
 
 DEFAULT_SETTINGS = TreeSettings()
@@ -76,7 +76,7 @@ def cross_validation_fold_scores(
     """Held-out score per model, learning rate and fold (written once, then reused)."""
     path = f"{model_dir(spark, data_dir, settings)}/fold_scores"
     with _lock:
-        if not path_exists(spark, path):
+        if not table_written(spark, path):
             scores = search.fold_scores(build_training_table(spark, data_dir), settings=settings)
             scores.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -91,7 +91,7 @@ def tuned_model(
     if path in _models:
         return _models[path]
     tuning_path = f"{root}/{kind}_tuning"
-    if path_exists(spark, tuning_path) and _saved(spark, path):
+    if table_written(spark, tuning_path) and _saved(spark, path):
         model = PipelineModel.load(path)
     else:
         scores = cross_validation_fold_scores(spark, data_dir, settings)
@@ -133,7 +133,7 @@ def tuned_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Pip
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every training-table customer with both tuned models; writes the predictions."""
     path = f"{model_dir(spark, data_dir)}/predictions"
-    if not path_exists(spark, path):
+    if not table_written(spark, path):
         spend, propensity = tuned_models(spark, data_dir)
         training = build_training_table(spark, data_dir)
         scored = boosted.score(spend, propensity, training)
@@ -181,7 +181,7 @@ def forecast_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_backtest(spark: SparkSession, data_dir: str, train_k: int = 3, learning_rate: float = 0.1) -> DataFrame:
     """Trains at an earlier cutoff and measures error and AUC on the latest split."""
     path = f"{output_dir(spark, data_dir)}/backtest_tables_{train_k}"
-    if not path_exists(spark, path):
+    if not table_written(spark, path):
         tx = transactions(spark, data_dir)
         splits = [h for h in holdout.rolling_cutoffs(holdout.purchase_days(tx)) if h.key in (0, train_k)]
         holdout.training_rows(holdout.period_aggregates(tx, splits), splits).write.mode("overwrite").parquet(path)

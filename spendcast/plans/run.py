@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators import incremental
 from spendcast.plans import features, models
 from spendcast.plans.common import output_dir
-from spendcast.session import path_exists
+from spendcast.session import table_written
 from spendcast.sources import tables
 
 
@@ -57,7 +57,7 @@ def clv_run(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = []
     for position, (name, stage) in enumerate(_stages(spark, data_dir, run_dir), start=1):
         marker = f"{run_dir}/stages/{name}"
-        if path_exists(spark, marker):
+        if table_written(spark, marker):
             row = spark.read.parquet(marker).first()
             summary.append((name, position, row["rows"], True, row["finished_at"]))
             continue

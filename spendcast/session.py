@@ -88,3 +88,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return len(spark.read.parquet(path).columns) > 0
     except Exception:
         return False
+
+
+def table_written(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
+
+    A write that stopped midway leaves no marker, so its partial output is
+    never mistaken for a finished stage.
+    """
+    try:
+        spark.read.text(f"{path}/_SUCCESS").columns
+    except Exception:
+        return False
+    return path_exists(spark, path)
+
