@@ -95,5 +95,14 @@ def tuning_results(scores: DataFrame, kind: str, rates: Sequence[float] = booste
     return scores.sparkSession.createDataFrame(rows, TUNING_SCHEMA)
 
 
+class NoUsableScores(ValueError):
+    """Raised when no learning rate got a held-out score (e.g. one-class folds)."""
+
+
 def best_rate(tuning: DataFrame) -> float:
-    return float(tuning.where("is_best").first()["learning_rate"])
+    best = tuning.where("is_best").first()
+    if best is None:
+        raise NoUsableScores(
+            "no learning rate has a held-out score; every fold lacks one of the two classes or has no rows"
+        )
+    return float(best["learning_rate"])
