@@ -38,7 +38,7 @@ PREDICTION_COLUMNS = (
 )
 
 _models: dict[str, PipelineModel] = {}
-_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 def model_dir(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> str:
@@ -85,30 +85,33 @@ def cross_validation_fold_scores(
 def tuned_model(
     spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> PipelineModel:
-    """The tuned model of ``kind``: from memory, from its saved copy, or tuned now."""
+    """The tuned model of ``kind``: from memory, from its saved copy, or tuned now.
+
+    The tuning table is written after the model, so its presence marks a
+    finished stage.
+    """
     root = model_dir(spark, data_dir, settings)
     path = f"{root}/{kind}_model"
-    if path in _models:
-        return _models[path]
     tuning_path = f"{root}/{kind}_tuning"
-    if table_written(spark, tuning_path) and _saved(spark, path):
-        model = PipelineModel.load(path)
-    else:
-        scores = cross_validation_fold_scores(spark, data_dir, settings)
-        tuning = search.tuning_results(scores, kind)
-        model = boosted.fit(kind, build_training_table(spark, data_dir), search.best_rate(tuning), settings)
-        model.write().overwrite().save(path)
-        tuning.coalesce(1).write.mode("overwrite").parquet(tuning_path)
-    _models[path] = model
-    return model
-
-
-def _saved(spark: SparkSession, path: str) -> bool:
+    with _lock:
+        if path in _models:
+            return _models[path]
+        model = _load(path) if table_written(spark, tuning_path) else None
+        if model is None:
+            scores = cross_validation_fold_scores(spark, data_dir, settings)
+            tuning = search.tuning_results(scores, kind)
+            model = boosted.fit(kind, build_training_table(spark, data_dir), search.best_rate(tuning), settings)
+            model.write().overwrite().save(path)
+            tuning.coalesce(1).write.mode("overwrite").parquet(tuning_path)
+        _models[path] = model
+        return model
+
+
+def _load(path: str) -> PipelineModel | None:
     try:
-        PipelineModel.load(path)
-        return True
+        return PipelineModel.load(path)
     except Exception:
-        return False
+        return None
 
 
 def _tuning(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
