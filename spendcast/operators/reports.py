@@ -111,8 +111,10 @@ def watch_list(watched: DataFrame, list_name: str) -> DataFrame:
 def watched_daily_history(tx: DataFrame, watched: DataFrame, list_name: str = "churn watch") -> DataFrame:
     """Daily history of the customers on a watch list.
 
-    The history is aggregated first and joined afterwards, so the join sees
-    at most one row per customer and day.
+    A semi join on the deduplicated list: the planner pushes it below the
+    daily aggregation, so only listed customers' rows are aggregated, and it
+    broadcasts the list when it is small; a large list falls back to a
+    shuffle join whose hot keys adaptive skew handling splits.
     """
     return daily_history(tx).join(watch_list(watched, list_name), "customer_id", "left_semi")
 
