@@ -11,6 +11,7 @@ what-if requests) tunes them only when no saved copy exists.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,24 +88,43 @@ def tuned_model(
 ) -> PipelineModel:
     """The tuned model of ``kind``: from memory, from its saved copy, or tuned now.
 
-    The tuning table is written after the model, so its presence marks a
-    finished stage.
+    Tuning refits the best rate of both models at once (two concurrent
+    fits) after the shared fold search. The tuning table is written after
+    its model, so its presence marks a finished stage.
     """
     root = model_dir(spark, data_dir, settings)
-    path = f"{root}/{kind}_model"
-    tuning_path = f"{root}/{kind}_tuning"
     with _lock:
-        if path in _models:
-            return _models[path]
-        model = _load(path) if table_written(spark, tuning_path) else None
-        if model is None:
-            scores = cross_validation_fold_scores(spark, data_dir, settings)
-            tuning = search.tuning_results(scores, kind)
-            model = boosted.fit(kind, build_training_table(spark, data_dir), search.best_rate(tuning), settings)
-            model.write().overwrite().save(path)
-            tuning.coalesce(1).write.mode("overwrite").parquet(tuning_path)
-        _models[path] = model
-        return model
+        path = f"{root}/{kind}_model"
+        if path not in _models:
+            missing = []
+            for k in (SPEND, PROPENSITY):
+                p = f"{root}/{k}_model"
+                if p in _models:
+                    continue
+                model = _load(p) if table_written(spark, f"{root}/{k}_tuning") else None
+                if model is None:
+                    missing.append(k)
+                else:
+                    _models[p] = model
+            if missing:
+                _tune(spark, data_dir, settings, missing)
+        return _models[path]
+
+
+def _tune(spark: SparkSession, data_dir: str, settings: TreeSettings, kinds: list[str]) -> None:
+    root = model_dir(spark, data_dir, settings)
+    scores = cross_validation_fold_scores(spark, data_dir, settings)
+    training = build_training_table(spark, data_dir)
+    tunings = {k: search.tuning_results(scores, k) for k in kinds}
+
+    def refit(kind: str) -> None:
+        model = boosted.fit(kind, training, search.best_rate(tunings[kind]), settings)
+        model.write().overwrite().save(f"{root}/{kind}_model")
+        tunings[kind].coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
+        _models[f"{root}/{kind}_model"] = model
+
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        list(pool.map(refit, kinds))
 
 
 def _load(path: str) -> PipelineModel | None:
