@@ -211,8 +211,10 @@ def holdout_backtest(spark: SparkSession, data_dir: str, train_k: int = 3, learn
     tables_ = spark.read.parquet(path)
     train = tables_.where(F.col("key") == train_k).drop("key")
     test = tables_.where(F.col("key") == 0).drop("key")
-    spend = boosted.fit(SPEND, train, learning_rate, DEFAULT_SETTINGS)
-    propensity = boosted.fit(PROPENSITY, train, learning_rate, DEFAULT_SETTINGS)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        spend, propensity = pool.map(
+            lambda kind: boosted.fit(kind, train, learning_rate, DEFAULT_SETTINGS), (SPEND, PROPENSITY)
+        )
     scored = boosted.score(spend, propensity, boosted.training_frame(test)).cache()
     train_mean = train.agg(F.avg("trans_90_total")).first()[0]
     auc = segments.roc_auc_value(scored, "pred_prob", "trans_90_flag")
