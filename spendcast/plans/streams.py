@@ -1,8 +1,9 @@
 """Jobs: the streaming pipelines run over a data folder's tables.
 
 Each job streams its table (``maxFilesPerTrigger`` bounds a micro-batch to
-one file), runs until it has caught up with all available input, and
-returns the resulting table. Rerunning resumes from the checkpoint and, with
+one file), runs until it has caught up with all available input, folds the
+update batches into a snapshot once enough have piled up, and returns the
+resulting table. Rerunning resumes from the checkpoint and, with
 no new input, leaves the result unchanged.
 """
 
@@ -14,7 +15,7 @@ from spendcast.plans.common import TRANSACTIONS_CTE, output_dir
 from spendcast.plans.models import tuned_models
 from spendcast.sources import tables
 from spendcast.streaming import logs, purchases, requests
-from spendcast.streaming.common import parquet_stream, run_update_stream
+from spendcast.streaming.common import compact, parquet_stream, run_update_stream
 
 
 def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,7 @@ def monthly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue kept current as rows arrive, late rows apart."""
     out = _stream_dir(spark, data_dir, "monthly_revenue")
     run_update_stream(purchases.monthly_revenue_updates(_purchase_stream(spark, data_dir)), out, f"{out}/checkpoint")
+    compact(spark, out, *purchases.MONTHLY_REVENUE_STATE)
     return purchases.monthly_revenue_result(spark, out)
 
 
@@ -36,6 +38,7 @@ def first_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First purchase per customer, correct whatever the arrival order."""
     out = _stream_dir(spark, data_dir, "first_purchases")
     run_update_stream(purchases.first_purchase_updates(_purchase_stream(spark, data_dir)), out, f"{out}/checkpoint")
+    compact(spark, out, *purchases.FIRST_PURCHASE_STATE)
     return purchases.first_purchases_result(spark, out)
 
 
@@ -43,6 +46,7 @@ def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-customer rows, spend, first and last purchase date."""
     out = _stream_dir(spark, data_dir, "customer_totals")
     run_update_stream(purchases.customer_total_updates(_purchase_stream(spark, data_dir)), out, f"{out}/checkpoint")
+    compact(spark, out, *purchases.CUSTOMER_TOTALS_STATE)
     return purchases.customer_totals_result(spark, out)
 
 
@@ -50,6 +54,7 @@ def daily_revenue_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue counting each re-delivered purchase line once."""
     out = _stream_dir(spark, data_dir, "daily_revenue_dedup")
     run_update_stream(purchases.unique_purchase_updates(_purchase_stream(spark, data_dir)), out, f"{out}/checkpoint")
+    compact(spark, out, *purchases.UNIQUE_PURCHASE_STATE)
     return purchases.daily_revenue_result(spark, out)
 
 

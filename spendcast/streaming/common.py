@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendcast.session import table_written
+
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``.
@@ -67,13 +69,57 @@ def run_update_stream(updates: DataFrame, out_dir: str, checkpoint: str) -> None
     run_until_caught_up(query)
 
 
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest finished snapshot and the last batch it covers (-1 if none)."""
+    try:
+        listed = spark.read.parquet(f"{out_dir}/snapshots")
+    except Exception:
+        return None, -1
+    for row in listed.select("upto").distinct().orderBy(F.col("upto").desc()).collect():
+        path = f"{out_dir}/snapshots/upto={row['upto']}"
+        if table_written(spark, path):
+            return spark.read.parquet(path), int(row["upto"])
+    return None, -1
+
+
 def latest_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Latest written version of every key."""
-    path = f"{out_dir}/updates"
+    """Latest written version of every key.
+
+    Reads the newest snapshot (if any) and only the update batches written
+    after it; partition pruning on ``batch`` skips the older folders.
+    """
+    snapshot, upto = _snapshot(spark, out_dir)
     try:
-        updates = spark.read.parquet(path)
+        updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch") > upto)
     except Exception:
-        return spark.createDataFrame([], schema)
+        if snapshot is None:
+            return spark.createDataFrame([], schema)
+        return snapshot
     values = [c for c in updates.columns if c not in keys and c != "batch"]
+    if snapshot is not None:
+        updates = snapshot.select(*keys, *values, F.lit(upto).alias("batch")).unionByName(
+            updates.select(*keys, *values, F.col("batch").cast("int").alias("batch"))
+        )
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str, min_batches: int = 50) -> bool:
+    """Folds the update batches into a snapshot once ``min_batches`` have piled up.
+
+    The snapshot of all batches up to the newest one is written to
+    ``snapshots/upto=<batch>``; later reads start from it. Older folders are
+    left in place (they are simply no longer read). Returns whether a
+    snapshot was written.
+    """
+    _, upto = _snapshot(spark, out_dir)
+    try:
+        batches = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch") > upto)
+    except Exception:
+        return False
+    newest = batches.agg(F.max("batch"), F.countDistinct("batch")).first()
+    if newest[0] is None or newest[1] < min_batches:
+        return False
+    state = latest_state(spark, out_dir, keys, schema)
+    state.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(newest[0])}")
+    return True

@@ -17,6 +17,22 @@ from spendcast.operators.cleaning import complete_transactions, is_complete
 from spendcast.streaming.common import latest_state
 
 
+# Keys and schema of each job's state, as written by its update batches.
+MONTHLY_REVENUE_STATE = (["month"], "month date, revenue long, rows long, late_revenue long, late_rows long")
+FIRST_PURCHASE_STATE = (
+    ["customer_id"],
+    "customer_id long, first struct<purchase_date:date,purchase_id:long,trans_number:int,trans_amount:double>",
+)
+CUSTOMER_TOTALS_STATE = (
+    ["customer_id"],
+    "customer_id long, transactions long, total long, first_date date, last_date date",
+)
+UNIQUE_PURCHASE_STATE = (
+    ["purchase_date", "purchase_id"],
+    "purchase_date date, purchase_id long, copies long, amount long",
+)
+
+
 def late_cutoff_micros(day: str = "purchase_date", grace_days: int = 7) -> F.Column:
     """00:00 UTC of day ``grace_days + 1`` of the month after the purchase month."""
     boundary = F.date_add(F.add_months(month_start(day), 1), grace_days)
@@ -72,7 +88,7 @@ def unique_purchase_updates(stream: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    s = latest_state(spark, out_dir, ["month"], "month date, revenue long, rows long, late_revenue long, late_rows long")
+    s = latest_state(spark, out_dir, *MONTHLY_REVENUE_STATE)
     return s.select(
         "month",
         F.coalesce(to_amount("revenue"), F.lit(0.0)).alias("revenue"),
@@ -83,12 +99,7 @@ def monthly_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def first_purchases_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    s = latest_state(
-        spark,
-        out_dir,
-        ["customer_id"],
-        "customer_id long, first struct<purchase_date:date,purchase_id:long,trans_number:int,trans_amount:double>",
-    )
+    s = latest_state(spark, out_dir, *FIRST_PURCHASE_STATE)
     return s.select(
         "customer_id",
         F.col("first.purchase_date").alias("purchase_date"),
@@ -99,10 +110,7 @@ def first_purchases_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def customer_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    s = latest_state(
-        spark, out_dir, ["customer_id"],
-        "customer_id long, transactions long, total long, first_date date, last_date date",
-    )
+    s = latest_state(spark, out_dir, *CUSTOMER_TOTALS_STATE)
     return s.select(
         "customer_id", "transactions", to_amount("total").alias("total"), "first_date", "last_date"
     )
@@ -110,10 +118,7 @@ def customer_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per day: distinct purchases, revenue counting each once, copies dropped."""
-    s = latest_state(
-        spark, out_dir, ["purchase_date", "purchase_id"],
-        "purchase_date date, purchase_id long, copies long, amount long",
-    )
+    s = latest_state(spark, out_dir, *UNIQUE_PURCHASE_STATE)
     return s.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("purchases"),
         to_amount(F.sum("amount")).alias("revenue"),

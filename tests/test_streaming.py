@@ -114,3 +114,26 @@ def test_log_ingest_stream_equals_batch(spark, tmp_path):
     reasons = {r["line_id"]: r["reason"] for r in logs.quarantined(spark, out).collect()}
     assert reasons == {2: "few_fields", 5: "bad_date"}
     assert logs.ingested(spark, out).where(F.col("line_id") == 6).first()["trans_number"] == 2
+
+
+def test_compaction_keeps_the_state(spark, tmp_path):
+    from spendcast.streaming.common import compact
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    by_arrival = sorted(ROWS, key=lambda r: r[6])
+    for i, row in enumerate(by_arrival[:6]):
+        land(spark, landing, [row], f"part{i}")
+    run_update_stream(purchases.customer_total_updates(stream_of(spark, landing)), out, f"{out}/checkpoint")
+    before = as_set(purchases.customer_totals_result(spark, out))
+    assert compact(spark, out, *purchases.CUSTOMER_TOTALS_STATE, min_batches=2)
+    assert as_set(purchases.customer_totals_result(spark, out)) == before
+    for i, row in enumerate(by_arrival[6:]):
+        land(spark, landing, [row], f"later{i}")
+    run_update_stream(purchases.customer_total_updates(stream_of(spark, landing)), out, f"{out}/checkpoint")
+    tx = complete_transactions(spark.createDataFrame(ROWS, SCHEMA))
+    expected = tx.groupBy("customer_id").agg(
+        F.count(F.lit(1)), F.sum("trans_amount"), F.min("purchase_date"), F.max("purchase_date")
+    )
+    got = {r[0]: (r[1], round(r[2], 2), r[3], r[4]) for r in purchases.customer_totals_result(spark, out).collect()}
+    want = {r[0]: (r[1], round(r[2], 2), r[3], r[4]) for r in expected.collect()}
+    assert got == want
