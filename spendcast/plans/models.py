@@ -134,40 +134,42 @@ def _load(path: str) -> PipelineModel | None:
         return None
 
 
-def _tuning(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    tuned_model(spark, data_dir, kind)
-    return spark.read.parquet(f"{model_dir(spark, data_dir)}/{kind}_tuning")
+def _tuning(spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    tuned_model(spark, data_dir, kind, settings)
+    return spark.read.parquet(f"{model_dir(spark, data_dir, settings)}/{kind}_tuning")
 
 
-def tune_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_spend_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Learning-rate search of the spend regressor; the best is refitted and saved."""
-    return _tuning(spark, data_dir, SPEND)
+    return _tuning(spark, data_dir, SPEND, settings)
 
 
-def tune_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_propensity_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Learning-rate search of the purchase classifier; the best is refitted and saved."""
-    return _tuning(spark, data_dir, PROPENSITY)
+    return _tuning(spark, data_dir, PROPENSITY, settings)
 
 
-def tuned_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
-    return tuned_model(spark, data_dir, SPEND), tuned_model(spark, data_dir, PROPENSITY)
+def tuned_models(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> tuple[PipelineModel, PipelineModel]:
+    return tuned_model(spark, data_dir, SPEND, settings), tuned_model(spark, data_dir, PROPENSITY, settings)
 
 
-def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scores every training-table customer with both tuned models; writes the predictions."""
-    path = f"{model_dir(spark, data_dir)}/predictions"
+    path = f"{model_dir(spark, data_dir, settings)}/predictions"
     if not table_written(spark, path):
-        spend, propensity = tuned_models(spark, data_dir)
+        spend, propensity = tuned_models(spark, data_dir, settings)
         training = build_training_table(spark, data_dir)
         scored = boosted.score(spend, propensity, training)
         scored.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def explain_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_models(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Average split gain per used feature of both tuned models; writes both tables."""
-    root = model_dir(spark, data_dir)
-    tuned_models(spark, data_dir)
+    root = model_dir(spark, data_dir, settings)
+    tuned_models(spark, data_dir, settings)
     out = []
     for kind in (SPEND, PROPENSITY):
         path = f"{root}/{kind}_importance"
@@ -176,10 +178,10 @@ def explain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def customer_action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_action_lists(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Top spenders, at-risk customers and missed opportunities from the predictions."""
-    root = model_dir(spark, data_dir)
-    predictions = score_customers(spark, data_dir)
+    root = model_dir(spark, data_dir, settings)
+    predictions = score_customers(spark, data_dir, settings)
     out = None
     for name, ranked in segments.action_lists(predictions).items():
         path = f"{root}/lists/{name}"
@@ -191,9 +193,9 @@ def customer_action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def forecast_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_90_days(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Spend and purchase chance for the 90 days after the log ends (full-log features)."""
-    spend, propensity = tuned_models(spark, data_dir)
+    spend, propensity = tuned_models(spark, data_dir, settings)
     features = holdout.rfm_full_history(transactions(spark, data_dir))
     scored = boosted.score(spend, propensity, features)
     return scored.select(
@@ -252,11 +254,14 @@ def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.validate_requests(tables.score_requests(spark, data_dir))
 
 
-def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_batch(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Validates and scores every what-if request with both tuned models; writes the result."""
-    spend, propensity = tuned_models(spark, data_dir)
+    spend, propensity = tuned_models(spark, data_dir, settings)
     scored = scoring.score_requests(tables.score_requests(spark, data_dir), spend, propensity)
-    path = f"{output_dir(spark, data_dir, tables.SCORE_REQUESTS, tables.PURCHASES)}/scored_requests"
+    root = output_dir(spark, data_dir, tables.SCORE_REQUESTS, tables.PURCHASES)
+    path = f"{root}/scored_requests-{fingerprint(settings.trees, settings.depth, settings.bins, settings.seed)}"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

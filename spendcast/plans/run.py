@@ -27,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators import incremental
 from spendcast.plans import features, models
 from spendcast.plans.common import output_dir
-from spendcast.session import table_written
+from spendcast.modeling.boosted import TreeSettings
+from spendcast.session import fingerprint, table_written
 from spendcast.sources import tables
 
 
-def _stages(spark: SparkSession, data_dir: str, run_dir: str) -> list[tuple[str, Callable[[], DataFrame]]]:
+def _stages(
+    spark: SparkSession, data_dir: str, run_dir: str, settings: TreeSettings
+) -> list[tuple[str, Callable[[], DataFrame]]]:
     def ingest() -> DataFrame:
         incremental.append_new_files(tables.log_lines(spark, data_dir), f"{run_dir}/log_transactions")
         return incremental.read_loaded(spark, f"{run_dir}/log_transactions")
@@ -39,27 +42,40 @@ def _stages(spark: SparkSession, data_dir: str, run_dir: str) -> list[tuple[str,
     return [
         ("ingest", ingest),
         ("training_table", lambda: features.build_training_table(spark, data_dir)),
-        ("tune_spend", lambda: models.tune_spend_model(spark, data_dir)),
-        ("tune_propensity", lambda: models.tune_propensity_model(spark, data_dir)),
-        ("predictions", lambda: models.score_customers(spark, data_dir)),
-        ("importance", lambda: models.explain_models(spark, data_dir)),
-        ("lists", lambda: models.customer_action_lists(spark, data_dir)),
+        ("tune_spend", lambda: models.tune_spend_model(spark, data_dir, settings)),
+        ("tune_propensity", lambda: models.tune_propensity_model(spark, data_dir, settings)),
+        ("predictions", lambda: models.score_customers(spark, data_dir, settings)),
+        ("importance", lambda: models.explain_models(spark, data_dir, settings)),
+        ("lists", lambda: models.customer_action_lists(spark, data_dir, settings)),
     ]
 
 
-def clv_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs (or resumes) the whole pipeline; returns one row per stage.
+def clv_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TreeSettings = models.DEFAULT_SETTINGS,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Runs (or resumes) the whole pipeline; returns one row per stage run.
 
     Output: ``stage, position, rows, resumed, finished_at`` where ``resumed``
     tells whether the stage was already finished by an earlier run.
+    ``stop_after`` names the last stage to run (for example to build the
+    training table without tuning); a later call continues from there.
     """
     run_dir = f"{output_dir(spark, data_dir, tables.PURCHASES, tables.LOG_LINES)}/clv_run"
+    run_dir = f"{run_dir}/{fingerprint(settings.trees, settings.depth, settings.bins, settings.seed)}"
+    stages = _stages(spark, data_dir, run_dir, settings)
+    if stop_after is not None and stop_after not in [name for name, _ in stages]:
+        raise ValueError(f"unknown stage {stop_after!r}")
     summary = []
-    for position, (name, stage) in enumerate(_stages(spark, data_dir, run_dir), start=1):
+    for position, (name, stage) in enumerate(stages, start=1):
         marker = f"{run_dir}/stages/{name}"
         if table_written(spark, marker):
             row = spark.read.parquet(marker).first()
             summary.append((name, position, row["rows"], True, row["finished_at"]))
+            if name == stop_after:
+                break
             continue
         rows = stage().count()
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -67,6 +83,8 @@ def clv_run(spark: SparkSession, data_dir: str) -> DataFrame:
             1
         ).write.mode("overwrite").parquet(marker)
         summary.append((name, position, rows, False, finished))
+        if name == stop_after:
+            break
     return spark.createDataFrame(
         summary, "stage string, position int, rows long, resumed boolean, finished_at timestamp"
     )
