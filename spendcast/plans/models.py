@@ -52,9 +52,30 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.assign_folds(build_training_table(spark, data_dir))
 
 
+def fitted_model(
+    spark: SparkSession, data_dir: str, kind: str, learning_rate: float, settings: TreeSettings = DEFAULT_SETTINGS
+) -> PipelineModel:
+    """One model of ``kind`` fitted on the whole training table at ``learning_rate``.
+
+    Saved below the model folder and reloaded by later calls.
+    """
+    path = f"{model_dir(spark, data_dir, settings)}/fits/{kind}-{learning_rate!r}"
+    with _lock:
+        if path not in _models:
+            model = _load(path) if table_written(spark, f"{path}-done") else None
+            if model is None:
+                model = boosted.fit(kind, build_training_table(spark, data_dir), learning_rate, settings)
+                model.write().overwrite().save(path)
+                spark.createDataFrame([(kind, float(learning_rate))], "kind string, learning_rate double").write.mode(
+                    "overwrite"
+                ).parquet(f"{path}-done")
+            _models[path] = model
+        return _models[path]
+
+
 def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, learning_rate: float) -> DataFrame:
     training = build_training_table(spark, data_dir)
-    model = boosted.fit(kind, training, learning_rate, DEFAULT_SETTINGS)
+    model = fitted_model(spark, data_dir, kind, learning_rate)
     data = boosted.training_frame(training)
     if kind == SPEND:
         return boosted.predict_spend(model, data).select("customer_id", "pred_trans")
@@ -203,9 +224,23 @@ def forecast_next_90_days(spark: SparkSession, data_dir: str, settings: TreeSett
     )
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str, train_k: int = 3, learning_rate: float = 0.1) -> DataFrame:
-    """Trains at an earlier cutoff and measures error and AUC on the latest split."""
-    path = f"{output_dir(spark, data_dir)}/backtest_tables_{train_k}"
+def holdout_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    train_k: int = 3,
+    learning_rate: float = 0.1,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Trains at an earlier cutoff and measures error and AUC on the latest split.
+
+    Both split tables come from one pass (written, to cut lineage); the two
+    models are fitted concurrently; the one-row result is written and reused.
+    """
+    root = f"{model_dir(spark, data_dir, settings)}/backtest-{train_k}-{learning_rate!r}"
+    result_path = f"{root}/result"
+    if table_written(spark, result_path):
+        return spark.read.parquet(result_path)
+    path = f"{root}/tables"
     if not table_written(spark, path):
         tx = transactions(spark, data_dir)
         splits = [h for h in holdout.rolling_cutoffs(holdout.purchase_days(tx)) if h.key in (0, train_k)]
@@ -214,9 +249,7 @@ def holdout_backtest(spark: SparkSession, data_dir: str, train_k: int = 3, learn
     train = tables_.where(F.col("key") == train_k).drop("key")
     test = tables_.where(F.col("key") == 0).drop("key")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        spend, propensity = pool.map(
-            lambda kind: boosted.fit(kind, train, learning_rate, DEFAULT_SETTINGS), (SPEND, PROPENSITY)
-        )
+        spend, propensity = pool.map(lambda kind: boosted.fit(kind, train, learning_rate, settings), (SPEND, PROPENSITY))
     scored = boosted.score(spend, propensity, boosted.training_frame(test)).cache()
     train_mean = train.agg(F.avg("trans_90_total")).first()[0]
     auc = segments.roc_auc_value(scored, "pred_prob", "trans_90_flag")
@@ -230,7 +263,8 @@ def holdout_backtest(spark: SparkSession, data_dir: str, train_k: int = 3, learn
         "train_rows long, test_rows long, mae double, baseline_mae double, auc double",
     )
     scored.unpersist()
-    return result
+    result.coalesce(1).write.mode("overwrite").parquet(result_path)
+    return spark.read.parquet(result_path)
 
 
 def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

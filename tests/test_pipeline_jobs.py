@@ -43,3 +43,15 @@ def test_request_stream_equals_batch(spark, small_dir):
     errors = {r["error"] for r in batch.collect()}
     assert errors <= {None, "missing_feature", "positive_recency"}
     assert batch.where(F.col("error").isNotNull() & F.col("pred_trans").isNotNull()).count() == 0
+
+
+def test_backtest_is_out_of_sample_and_reused(spark, small_dir):
+    first = models.holdout_backtest(spark, small_dir, settings=TINY).first()
+    assert first["train_rows"] > 0 and first["test_rows"] == features.build_training_table(spark, small_dir).count()
+    assert first["mae"] >= 0 and first["baseline_mae"] >= 0 and 0.0 <= first["auc"] <= 1.0
+    assert tuple(models.holdout_backtest(spark, small_dir, settings=TINY).first()) == tuple(first)
+
+
+def test_single_fit_is_saved_and_reused(spark, small_dir):
+    a = models.fitted_model(spark, small_dir, "spend", 0.1, TINY)
+    assert models.fitted_model(spark, small_dir, "spend", 0.1, TINY) is a
