@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import holdout
 from spendcast.plans.common import TRANSACTIONS_CTE, output_dir, transactions
-from spendcast.session import table_written
+from spendcast.session import path_lock, table_written
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,9 @@ def build_training_table(spark: SparkSession, data_dir: str, n_days: int = 90) -
     log, and a lost executor only costs the tasks it was running.
     """
     path = training_table_path(spark, data_dir, n_days)
-    if not table_written(spark, path):
-        holdout.training_table(transactions(spark, data_dir), n_days).write.mode("overwrite").parquet(path)
+    with path_lock(path):
+        if not table_written(spark, path):
+            holdout.training_table(transactions(spark, data_dir), n_days).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast import __version__
 
 _LOCAL_DIRS: dict[str, str] = {}
+_PATH_LOCKS: dict[str, threading.Lock] = {}
+_PATH_LOCKS_GUARD = threading.Lock()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -102,3 +105,9 @@ def table_written(spark: SparkSession, path: str) -> bool:
         return False
     return path_exists(spark, path)
 
+
+def path_lock(path: str) -> threading.Lock:
+    """A lock per output path, so threads of one application never write the same folder at once."""
+    with _PATH_LOCKS_GUARD:
+        return _PATH_LOCKS.setdefault(path, threading.Lock())
+
