@@ -30,3 +30,18 @@ def test_core_jobs_stay_in_the_jvm(spark, small_dir):
 def test_training_table_reads_only_needed_columns(spark, small_dir):
     text = plan_text(holdout.training_table(transactions(spark, small_dir)))
     assert "source_file" not in text and "ingested_at" not in text
+
+
+def test_full_lists_do_not_funnel_through_one_task(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from spendcast.operators import segments
+
+    table = holdout.training_table(transactions(spark, small_dir))
+    predictions = table.select(
+        "customer_id", "recency", "trans_90_total", F.col("transAmount_sum").alias("pred_trans"),
+        (F.col("frequency") / 100.0).alias("pred_prob"),
+    )
+    for df in (segments.top_spenders(predictions), holdout.training_table(transactions(spark, small_dir))):
+        text = plan_text(df)
+        assert "SinglePartition" not in text
