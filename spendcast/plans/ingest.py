@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators import incremental, ingest
 from spendcast.plans.common import output_dir
 from spendcast.sources import tables
-from spendcast.sources.logtext import classify_lines
+from spendcast.sources.logtext import classify_lines, read_text_log
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,15 @@ def ingest_purchase_log(spark: SparkSession, data_dir: str, strict: bool = False
     return ingest.ingest(tables.log_lines(spark, data_dir), out, strict).transactions
 
 
+def ingest_text_files(spark: SparkSession, path: str, out_dir: str, strict: bool = False) -> DataFrame:
+    """Parses raw log text files (a file, folder or glob) like :func:`ingest_purchase_log`.
+
+    Lines are numbered in file order (see
+    :func:`spendcast.sources.logtext.read_text_log`); outputs go to ``out_dir``.
+    """
+    return ingest.ingest(read_text_log(spark, path), out_dir, strict).transactions
+
+
 def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads log files not loaded before; returns the whole table afterwards.
 

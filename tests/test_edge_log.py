@@ -150,3 +150,15 @@ def test_log_spanning_under_the_holdout_gives_empty_training(spark, tmp_path):
     assert holdout.training_table(tx).count() == 0
     _, _, empty = load_log(spark, tmp_path, [""], "empty.txt")
     assert holdout.training_table(empty).count() == 0
+
+
+def test_text_files_ingest_job(spark, tmp_path):
+    from spendcast.plans.ingest import ingest_text_files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.txt").write_text("\n".join(EDGE_LOG[:6]) + "\n")
+    (folder / "b.txt").write_text("\r\n".join(EDGE_LOG[6:]) + "\r\n")
+    tx = ingest_text_files(spark, str(folder), str(tmp_path / "out"))
+    assert tx.count() == 11
+    assert training(tx.withColumnRenamed("line_id", "purchase_id")) == EXPECTED_TRAINING
