@@ -10,6 +10,7 @@ batches (a ``max_by`` per key, which aggregates map-side).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,22 @@ def run_update_stream(updates: DataFrame, out_dir: str, checkpoint: str) -> None
     run_until_caught_up(query)
 
 
-def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest finished snapshot and the last batch it covers (-1 if none)."""
+def _partition_values(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Values of the integer partition folder ``name=<n>`` under ``path``, from the file listing."""
     try:
-        listed = spark.read.parquet(f"{out_dir}/snapshots")
+        files = spark.read.parquet(path).inputFiles()
     except Exception:
-        return None, -1
-    for row in listed.select("upto").distinct().orderBy(F.col("upto").desc()).collect():
-        path = f"{out_dir}/snapshots/upto={row['upto']}"
+        return []
+    pattern = re.compile(rf"/{name}=(\d+)/")
+    return sorted({int(m.group(1)) for f in files if (m := pattern.search(f))})
+
+
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest finished snapshot and the last batch it covers (-1 if none)."""
+    for upto in reversed(_partition_values(spark, f"{out_dir}/snapshots", "upto")):
+        path = f"{out_dir}/snapshots/upto={upto}"
         if table_written(spark, path):
-            return spark.read.parquet(path), int(row["upto"])
+            return spark.read.parquet(path), upto
     return None, -1
 
 
@@ -113,13 +120,9 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
     snapshot was written.
     """
     _, upto = _snapshot(spark, out_dir)
-    try:
-        batches = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch") > upto)
-    except Exception:
-        return False
-    newest = batches.agg(F.max("batch"), F.countDistinct("batch")).first()
-    if newest[0] is None or newest[1] < min_batches:
+    pending = [b for b in _partition_values(spark, f"{out_dir}/updates", "batch") if b > upto]
+    if len(pending) < min_batches:
         return False
     state = latest_state(spark, out_dir, keys, schema)
-    state.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(newest[0])}")
+    state.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={pending[-1]}")
     return True
