@@ -78,11 +78,19 @@ def latest_holdout(days: Sequence[dt.date], n_days: int = 90, key: int = 0) -> H
     return plan_holdout(days, max(days) - dt.timedelta(days=n_days), None, key)
 
 
-def period_aggregates(tx: DataFrame, holdouts: Sequence[Holdout]) -> DataFrame:
+PERIOD_FIELDS = ("frequency", "last_history", "history_total", "holdout_rows", "holdout_total", "first_holdout")
+TRAINING_FIELDS = ("frequency", "last_history", "history_total", "holdout_rows", "holdout_total")
+
+
+def period_aggregates(
+    tx: DataFrame, holdouts: Sequence[Holdout], fields: Sequence[str] = PERIOD_FIELDS
+) -> DataFrame:
     """Per split and customer: history and holdout counts, totals and dates.
 
-    Output: ``key, customer_id, frequency, last_history, history_total,
-    holdout_rows, holdout_total, first_holdout`` (totals in exact cents).
+    Output: ``key, customer_id`` and the requested ``fields`` out of
+    ``frequency, last_history, history_total, holdout_rows, holdout_total,
+    first_holdout`` (totals in exact cents). Only requested aggregates are
+    computed.
     """
     d = F.col("purchase_date")
     amt = cents("trans_amount")
@@ -96,30 +104,18 @@ def period_aggregates(tx: DataFrame, holdouts: Sequence[Holdout]) -> DataFrame:
         if h.end is not None:
             hold = hold & (d <= F.lit(h.end))
         k = h.key
-        aggs += [
-            F.count_if(hist).alias(f"frequency_{k}"),
-            F.max(F.when(hist, d)).alias(f"last_history_{k}"),
-            F.sum(F.when(hist, amt)).alias(f"history_total_{k}"),
-            F.count_if(hold).alias(f"holdout_rows_{k}"),
-            F.sum(F.when(hold, amt)).alias(f"holdout_total_{k}"),
-            F.min(F.when(hold, d)).alias(f"first_holdout_{k}"),
-        ]
+        available = {
+            "frequency": F.count_if(hist),
+            "last_history": F.max(F.when(hist, d)),
+            "history_total": F.sum(F.when(hist, amt)),
+            "holdout_rows": F.count_if(hold),
+            "holdout_total": F.sum(F.when(hold, amt)),
+            "first_holdout": F.min(F.when(hold, d)),
+        }
+        aggs += [available[name].alias(f"{name}_{k}") for name in fields]
     per_customer = source.groupBy("customer_id").agg(*aggs)
     entries = [
-        F.struct(
-            F.lit(h.key).alias("key"),
-            *[
-                F.col(f"{name}_{h.key}").alias(name)
-                for name in (
-                    "frequency",
-                    "last_history",
-                    "history_total",
-                    "holdout_rows",
-                    "holdout_total",
-                    "first_holdout",
-                )
-            ],
-        )
+        F.struct(F.lit(h.key).alias("key"), *[F.col(f"{name}_{h.key}").alias(name) for name in fields])
         for h in holdouts
     ]
     return per_customer.select("customer_id", F.inline(F.array(*entries)))
@@ -169,7 +165,7 @@ def training_table(tx: DataFrame, n_days: int = 90, days: Sequence[dt.date] | No
     days = purchase_days(tx) if days is None else days
     h = latest_holdout(days, n_days)
     holdouts = [h] if h is not None else [Holdout(0, dt.date(1970, 1, 1), None, None, False, False)]
-    return training_rows(period_aggregates(tx, holdouts), holdouts).select(*TRAINING_COLUMNS)
+    return training_rows(period_aggregates(tx, holdouts, TRAINING_FIELDS), holdouts).select(*TRAINING_COLUMNS)
 
 
 def rfm_features(tx: DataFrame, n_days: int = 90) -> DataFrame:
@@ -179,7 +175,8 @@ def rfm_features(tx: DataFrame, n_days: int = 90) -> DataFrame:
     if h is None or not h.has_history:
         return training_table(tx, n_days, days).select(*(("customer_id",) + FEATURES))
     holdouts = [Holdout(h.key, h.cutoff, h.end, h.anchor, True, True)]
-    return training_rows(period_aggregates(tx, holdouts), holdouts).select(*(("customer_id",) + FEATURES))
+    aggs = period_aggregates(tx, holdouts, TRAINING_FIELDS)
+    return training_rows(aggs, holdouts).select(*(("customer_id",) + FEATURES))
 
 
 def holdout_split(tx: DataFrame, n_days: int = 90, days: Sequence[dt.date] | None = None) -> DataFrame:
@@ -205,7 +202,7 @@ def holdout_targets(tx: DataFrame, n_days: int = 90) -> DataFrame:
             F.lit(0.0).alias("trans_90_total"),
             F.lit(1).alias("trans_90_flag"),
         )
-    aggs = period_aggregates(tx.where(F.col("purchase_date") > F.lit(h.cutoff)), [h])
+    aggs = period_aggregates(tx.where(F.col("purchase_date") > F.lit(h.cutoff)), [h], ("holdout_rows", "holdout_total"))
     return aggs.where(F.col("holdout_rows") > 0).select(
         "customer_id",
         to_amount("holdout_total").alias("trans_90_total"),
@@ -218,7 +215,7 @@ def holdout_only_customers(tx: DataFrame, n_days: int = 90) -> DataFrame:
     h = latest_holdout(purchase_days(tx), n_days)
     if h is None:
         h = Holdout(0, dt.date(1970, 1, 1), None, None, False, False)
-    aggs = period_aggregates(tx, [h])
+    aggs = period_aggregates(tx, [h], ("frequency", "holdout_rows", "holdout_total", "first_holdout"))
     return aggs.where((F.col("frequency") == 0) & (F.col("holdout_rows") > 0)).select(
         "customer_id",
         F.col("holdout_rows").cast("long").alias("holdout_rows"),
@@ -248,7 +245,7 @@ def horizon_sweep(tx: DataFrame, horizons: Sequence[int] = (30, 60, 90, 180)) ->
             F.lit(0.0).alias("holdout_spend"),
             F.lit(0).cast("long").alias("dropped"),
         )
-    aggs = period_aggregates(tx, holdouts)
+    aggs = period_aggregates(tx, holdouts, ("frequency", "holdout_rows", "holdout_total"))
     usable = [h.key for h in holdouts if h.usable]
     in_table = F.col("key").isin(usable) & (F.col("frequency") > 0)
     summary = aggs.groupBy(F.col("key").alias("n_days")).agg(
@@ -290,7 +287,7 @@ def training_tables_at_cutoffs(
     holdouts = rolling_cutoffs(purchase_days(tx), n_days, step_days, count)
     if not holdouts:
         holdouts = [Holdout(0, dt.date(1970, 1, 1), None, None, False, False)]
-    rows = training_rows(period_aggregates(tx, holdouts), holdouts)
+    rows = training_rows(period_aggregates(tx, holdouts, TRAINING_FIELDS), holdouts)
     cutoff = _key_map(holdouts, lambda h: h.cutoff)
     return rows.select(
         F.col("key").cast("int").alias("k"), cutoff.alias("cutoff"), *TRAINING_COLUMNS

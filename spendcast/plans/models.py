@@ -244,7 +244,8 @@ def holdout_backtest(
     if not table_written(spark, path):
         tx = transactions(spark, data_dir)
         splits = [h for h in holdout.rolling_cutoffs(holdout.purchase_days(tx)) if h.key in (0, train_k)]
-        holdout.training_rows(holdout.period_aggregates(tx, splits), splits).write.mode("overwrite").parquet(path)
+        aggs = holdout.period_aggregates(tx, splits, holdout.TRAINING_FIELDS)
+        holdout.training_rows(aggs, splits).write.mode("overwrite").parquet(path)
     tables_ = spark.read.parquet(path)
     train = tables_.where(F.col("key") == train_k).drop("key")
     test = tables_.where(F.col("key") == 0).drop("key")
