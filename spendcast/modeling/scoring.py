@@ -56,7 +56,10 @@ def score_requests(requests: DataFrame, spend: PipelineModel, propensity: Pipeli
     inputs = checked.select(
         "request_id",
         "error",
-        *[F.when(ok, F.col(src).cast("double")).otherwise(F.lit(0.0)).alias(feat) for feat, src in REQUEST_FEATURES.items()],
+        *[
+            F.when(ok, F.col(src).cast("double")).otherwise(F.lit(0.0)).alias(feat)
+            for feat, src in REQUEST_FEATURES.items()
+        ],
         F.lit(0.0).alias(boosted.SPEND_LABEL),
     )
     scored = boosted.score(spend, propensity, inputs)

@@ -68,7 +68,8 @@ def fold_scores(
         kind, rate, fold = task
         col = F.col(fold_col[kind])
         model = boosted.pipeline(kind, rate, settings).fit(data.where(col != fold))
-        return (kind, float(rate), int(fold), sizes.get((kind, fold), 0), _held_out_score(kind, model, data.where(col == fold)))
+        score = _held_out_score(kind, model, data.where(col == fold))
+        return (kind, float(rate), int(fold), sizes.get((kind, fold), 0), score)
 
     tasks = [(kind, rate, fold) for kind in models for rate in rates for fold in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(spark)) as pool:

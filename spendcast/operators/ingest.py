@@ -156,7 +156,9 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> IngestResult
     observed = Observation("ingest_profile")
     nonblank_rows = parsed.observe(observed, *profile_counts(F.lit(True), F.col("reason").isNull()))
     nonblank_rows.write.mode("overwrite").partitionBy("outcome").parquet(table)
-    profile = spark.createDataFrame(profile_rows(observed.get), "stage string, column_name string, rows long, non_null long")
+    profile = spark.createDataFrame(
+        profile_rows(observed.get), "stage string, column_name string, rows long, non_null long"
+    )
     profile.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
     written = spark.read.parquet(table)
     return IngestResult(

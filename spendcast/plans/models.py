@@ -250,7 +250,9 @@ def holdout_backtest(
     train = tables_.where(F.col("key") == train_k).drop("key")
     test = tables_.where(F.col("key") == 0).drop("key")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        spend, propensity = pool.map(lambda kind: boosted.fit(kind, train, learning_rate, settings), (SPEND, PROPENSITY))
+        spend, propensity = pool.map(
+            lambda kind: boosted.fit(kind, train, learning_rate, settings), (SPEND, PROPENSITY)
+        )
     scored = boosted.score(spend, propensity, boosted.training_frame(test)).cache()
     train_mean = train.agg(F.avg("trans_90_total")).first()[0]
     auc = segments.roc_auc_value(scored, "pred_prob", "trans_90_flag")

@@ -26,8 +26,9 @@ def test_recency_is_anchored_at_the_latest_history_day(spark, small_dir):
 def test_holdout_amounts_never_change_features(spark, small_dir):
     tx = transactions(spark, small_dir)
     cutoff = holdout.latest_holdout(holdout.purchase_days(tx)).cutoff
+    in_holdout = F.col("purchase_date") > F.lit(cutoff)
     doubled = tx.withColumn(
-        "trans_amount", F.when(F.col("purchase_date") > F.lit(cutoff), F.col("trans_amount") * 2).otherwise(F.col("trans_amount"))
+        "trans_amount", F.when(in_holdout, F.col("trans_amount") * 2).otherwise(F.col("trans_amount"))
     )
     cols = ["customer_id", *holdout.FEATURES]
     before = {tuple(r) for r in holdout.training_table(tx).select(*cols).collect()}

@@ -17,7 +17,10 @@ SCORED = [
     (4, -10.0, 0.0, 1, 30.0, 0.10),
     (5, -5.0, 0.0, 0, -2.0, 0.20),
 ]
-SCHEMA = "customer_id long, recency double, trans_90_total double, trans_90_flag int, pred_trans double, pred_prob double"
+SCHEMA = (
+    "customer_id long, recency double, trans_90_total double, trans_90_flag int, "
+    "pred_trans double, pred_prob double"
+)
 
 
 @pytest.fixture(scope="module")

@@ -71,7 +71,8 @@ def test_streams_equal_batch_after_restart(spark, tmp_path):
     tx = complete_transactions(spark.createDataFrame(ROWS, SCHEMA))
     assert as_set(purchases.first_purchases_result(spark, f"{out}/first")) == as_set(reports.first_purchases(tx))
 
-    totals = {r["customer_id"]: tuple(r)[1:] for r in purchases.customer_totals_result(spark, f"{out}/totals").collect()}
+    result = purchases.customer_totals_result(spark, f"{out}/totals")
+    totals = {r["customer_id"]: tuple(r)[1:] for r in result.collect()}
     assert totals == {
         10: (4, 19.75, dt.date(2020, 1, 3), dt.date(2020, 1, 5)),
         11: (2, 10.25, dt.date(2020, 1, 30), dt.date(2020, 1, 31)),
