@@ -212,6 +212,36 @@ def cohort_revenue(tx: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value_curve(tx: DataFrame) -> DataFrame:
+    """Cumulative revenue of each acquisition cohort by months since acquisition.
+
+    Per cohort month and offset: the cohort's size, its revenue from the
+    first month up to that offset, and that revenue per cohort customer: the
+    observed counterpart of the 90-day spend forecast. The running sum is a
+    window within each cohort over the (months x months) cohort table.
+    """
+    per_offset, latest = _cohort_months(tx)
+    sizes = per_offset.where(F.col("month_offset") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size")
+    )
+    upto = Window.partitionBy("cohort_month").orderBy("month_offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    grid = (
+        _cohort_grid(per_offset, latest)
+        .join(sizes, "cohort_month")
+        .join(per_offset.select("cohort_month", "month_offset", "revenue"), ["cohort_month", "month_offset"], "left")
+        .withColumn("cumulative", F.sum(F.coalesce("revenue", F.lit(0))).over(upto))
+    )
+    return grid.select(
+        "cohort_month",
+        F.col("month_offset").cast("int"),
+        F.col("cohort_size").cast("long"),
+        to_amount("cumulative").alias("cumulative_revenue"),
+        (to_amount("cumulative") / F.col("cohort_size")).alias("revenue_per_customer"),
+    )
+
+
 def monthly_active_customers(tx: DataFrame) -> DataFrame:
     """Distinct buying customers and transaction rows per month, gaps as zero."""
     monthly = tx.groupBy(month_start("purchase_date").alias("month")).agg(

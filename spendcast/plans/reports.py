@@ -63,6 +63,11 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_revenue(transactions(spark, data_dir))
 
 
+def cohort_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue per acquisition cohort and per cohort customer, by month."""
+    return reports.cohort_value_curve(transactions(spark, data_dir))
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buying customers per month."""
     return reports.monthly_active_customers(transactions(spark, data_dir))
@@ -187,6 +192,17 @@ SELECT g.cohort_month, CAST(g.month_offset AS INTEGER) AS month_offset,
        CAST(coalesce(act.revenue, 0) AS DOUBLE) AS revenue
 FROM grid g LEFT JOIN act ON g.cohort_month = act.cohort_month AND g.month_offset = act.month_offset"""
 
+COHORT_VALUE_CURVE_SQL = f"""
+WITH {TRANSACTIONS_CTE}, {_COHORTS},
+cells AS (
+  SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(act.revenue, 0) AS revenue
+  FROM grid g LEFT JOIN act ON g.cohort_month = act.cohort_month AND g.month_offset = act.month_offset)
+SELECT cohort_month, CAST(month_offset AS INTEGER) AS month_offset, cohort_size,
+       CAST(sum(revenue) OVER w AS DOUBLE) AS cumulative_revenue,
+       CAST(sum(revenue) OVER w AS DOUBLE) / cohort_size AS revenue_per_customer
+FROM cells
+WINDOW w AS (PARTITION BY cohort_month ORDER BY month_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
 WITH {TRANSACTIONS_CTE}, {_MONTHS},
 m AS (SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month,
