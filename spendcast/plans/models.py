@@ -23,7 +23,7 @@ from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
 from spendcast.plans.features import TRAINING_TABLE_SQL, build_training_table
 from spendcast.session import fingerprint, table_written
-from spendcast.sources import tables
+from spendcast.sources import artifacts, tables
 
 DEFAULT_SETTINGS = TreeSettings()
 PREDICTION_COLUMNS = (
@@ -183,8 +183,8 @@ def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings =
         spend, propensity = tuned_models(spark, data_dir, settings)
         training = build_training_table(spark, data_dir)
         scored = boosted.score(spend, propensity, training)
-        scored.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        artifacts.save_predictions(scored.select(*PREDICTION_COLUMNS), path)
+    return artifacts.load_predictions(spark, path)
 
 
 def explain_models(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -194,8 +194,8 @@ def explain_models(spark: SparkSession, data_dir: str, settings: TreeSettings =
     out = []
     for kind in (SPEND, PROPENSITY):
         path = f"{root}/{kind}_importance"
-        importance.feature_importance(spark, f"{root}/{kind}_model", kind).write.mode("overwrite").parquet(path)
-        out.append(spark.read.parquet(path))
+        artifacts.save_importance(importance.feature_importance(spark, f"{root}/{kind}_model", kind), path)
+        out.append(artifacts.load_importance(spark, path))
     return out[0].unionByName(out[1])
 
 

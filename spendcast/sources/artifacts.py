@@ -13,3 +13,13 @@ def save_predictions(predictions: DataFrame, path: str) -> None:
 def load_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Reads a predictions table written by :func:`save_predictions`."""
     return spark.read.parquet(path)
+
+
+def save_importance(importance: DataFrame, path: str) -> None:
+    """Writes a feature-importance table (``model, feature, value, rank``), replacing ``path``."""
+    importance.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_importance(spark: SparkSession, path: str) -> DataFrame:
+    """Reads an importance table written by :func:`save_importance`."""
+    return spark.read.parquet(path)
