@@ -162,3 +162,22 @@ def test_text_files_ingest_job(spark, tmp_path):
     tx = ingest_text_files(spark, str(folder), str(tmp_path / "out"))
     assert tx.count() == 11
     assert training(tx.withColumnRenamed("line_id", "purchase_id")) == EXPECTED_TRAINING
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    # Made-up lines; the file is split into many byte ranges read by different tasks.
+    lines = [f"{i % 97} 2020{1 + i % 12:02d}{1 + i % 28:02d} {1 + i % 5} {i % 1000}.{i % 100:02d}" for i in range(20000)]
+    path = tmp_path / "big.txt"
+    path.write_text("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(16 * 1024))
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 1
+        raw = read_text_log(spark, str(path))
+        got = [r["line"] for r in raw.orderBy("line_id").collect()]
+        ids = [r["line_id"] for r in raw.orderBy("line_id").collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert got == lines
+    assert ids == list(range(1, len(lines) + 1))
