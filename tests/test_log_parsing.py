@@ -64,3 +64,28 @@ def test_line(classified, i):
             qty,
             amount,
         )
+
+
+def test_field_splitting_matches_a_direct_split(spark):
+    import random
+    import re
+
+    from spendcast.sources.logtext import with_fields
+
+    rng = random.Random(11)
+    blanks = [" ", "\t", "\r", "\x0b", "\x0c"]
+    # Made-up tokens, including non-breaking and accented characters that are not whitespace.
+    tokens = ["0007", "20200101", "-3", "12.50", "a b", "é", "x,y", "+1"]
+    def sep() -> str:
+        return "".join(rng.choice(blanks) for _ in range(rng.randint(1, 3)))
+
+    lines = []
+    for _ in range(300):
+        parts = [rng.choice(tokens) for _ in range(rng.randint(0, 6))]
+        lines.append(sep() * rng.randint(0, 1) + sep().join(parts) + sep() * rng.randint(0, 1))
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r["line_id"]: (r["field_count"], r["f1"], r["f2"], r["f3"], r["f4"]) for r in with_fields(df).collect()}
+    for i, line in enumerate(lines):
+        fields = re.findall(r"[^ \t\n\r\x0b\x0c]+", line)
+        padded = fields[:4] + [None] * (4 - len(fields[:4]))
+        assert got[i] == (len(fields), *padded), line
