@@ -75,7 +75,7 @@ def test_field_splitting_matches_a_direct_split(spark):
     rng = random.Random(11)
     blanks = [" ", "\t", "\r", "\x0b", "\x0c"]
     # Made-up tokens, including non-breaking and accented characters that are not whitespace.
-    tokens = ["0007", "20200101", "-3", "12.50", "a b", "é", "x,y", "+1"]
+    tokens = ["0007", "20200101", "-3", "12.50", "a b", "é", "x,y", "+1", "\u00a0nbsp"]
     def sep() -> str:
         return "".join(rng.choice(blanks) for _ in range(rng.randint(1, 3)))
 
