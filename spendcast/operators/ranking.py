@@ -57,8 +57,9 @@ def global_rank(
         rank_col, F.col("_offset") + local + F.lit(1)
     )
     if group:
+        # One row per group value; the planner broadcasts it when it is small.
         starts = ranked.groupBy(group).agg(F.min(rank_col).alias("_start"))
-        ranked = ranked.join(F.broadcast(starts), group).withColumn(
+        ranked = ranked.join(starts, group).withColumn(
             rank_col, F.col(rank_col) - F.col("_start") + F.lit(1)
         )
     return ranked.select(*df.columns, F.col(rank_col).cast("long").alias(rank_col))
