@@ -55,3 +55,14 @@ def test_backtest_is_out_of_sample_and_reused(spark, small_dir):
 def test_single_fit_is_saved_and_reused(spark, small_dir):
     a = models.fitted_model(spark, small_dir, "spend", 0.1, TINY)
     assert models.fitted_model(spark, small_dir, "spend", 0.1, TINY) is a
+
+
+def test_command_line_runs_the_first_stage(spark, small_dir, capsys):
+    import pytest
+
+    from spendcast.__main__ import main
+
+    main([small_dir, "--stop-after", "ingest", "--trees", "3", "--depth", "2"])
+    assert "ingest" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="unknown stage"):
+        clv_run(spark, small_dir, TINY, stop_after="nonsense")
