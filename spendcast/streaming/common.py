@@ -5,7 +5,9 @@ with ``foreachBatch`` to ``updates/batch=<id>``, replacing that folder, so a
 batch replayed after a restart rewrites exactly what it wrote before; the
 offsets and the aggregation state live in the checkpoint folder. The
 current result is the latest version of every key across the written
-batches (a ``max_by`` per key, which aggregates map-side).
+batches (a ``max_by`` per key, which aggregates map-side). Once many batches
+have piled up, :func:`compact` folds them into ``snapshots/upto=<id>`` and
+later reads start from the newest finished snapshot.
 """
 
 from __future__ import annotations
