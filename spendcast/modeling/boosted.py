@@ -25,6 +25,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.session import fingerprint
+
 FEATURES = ("recency", "frequency", "transAmount_sum", "transAmount_mean")
 SPEND_LABEL = "trans_90_total"
 FLAG_LABEL = "trans_90_flag"
@@ -41,6 +43,11 @@ class TreeSettings:
     bins: int = 32
     seed: int = 123
 
+    @property
+    def key(self) -> str:
+        """Short stable identifier of these settings, used in output folder names."""
+        return fingerprint(self.trees, self.depth, self.bins, self.seed)
+
 
 class EmptyTrainingTable(ValueError):
     """Raised when there is nothing to train on."""

@@ -22,7 +22,7 @@ from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
 from spendcast.plans.features import TRAINING_TABLE_SQL, build_training_table
-from spendcast.session import fingerprint, table_written
+from spendcast.session import table_written
 from spendcast.sources import artifacts, tables
 
 DEFAULT_SETTINGS = TreeSettings()
@@ -43,8 +43,7 @@ _lock = threading.RLock()
 
 
 def model_dir(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> str:
-    s = settings
-    return f"{output_dir(spark, data_dir)}/models-{fingerprint(s.trees, s.depth, s.bins, s.seed)}"
+    return f"{output_dir(spark, data_dir)}/models-{settings.key}"
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +297,7 @@ def score_request_batch(
     spend, propensity = tuned_models(spark, data_dir, settings)
     scored = scoring.score_requests(tables.score_requests(spark, data_dir), spend, propensity)
     root = output_dir(spark, data_dir, tables.SCORE_REQUESTS, tables.PURCHASES)
-    path = f"{root}/scored_requests-{fingerprint(settings.trees, settings.depth, settings.bins, settings.seed)}"
+    path = f"{root}/scored_requests-{settings.key}"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -28,7 +28,7 @@ from spendcast.operators import incremental
 from spendcast.plans import features, models
 from spendcast.plans.common import output_dir
 from spendcast.modeling.boosted import TreeSettings
-from spendcast.session import fingerprint, table_written
+from spendcast.session import table_written
 from spendcast.sources import tables
 
 
@@ -64,7 +64,7 @@ def clv_run(
     training table without tuning); a later call continues from there.
     """
     run_dir = f"{output_dir(spark, data_dir, tables.PURCHASES, tables.LOG_LINES)}/clv_run"
-    run_dir = f"{run_dir}/{fingerprint(settings.trees, settings.depth, settings.bins, settings.seed)}"
+    run_dir = f"{run_dir}/{settings.key}"
     stages = _stages(spark, data_dir, run_dir, settings)
     if stop_after is not None and stop_after not in [name for name, _ in stages]:
         raise ValueError(f"unknown stage {stop_after!r}")

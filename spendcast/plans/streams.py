@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.plans.common import TRANSACTIONS_CTE, output_dir
 from spendcast.modeling.boosted import TreeSettings
 from spendcast.plans.models import DEFAULT_SETTINGS, tuned_models
-from spendcast.session import fingerprint
 from spendcast.sources import tables
 from spendcast.streaming import logs, purchases, requests
 from spendcast.streaming.common import compact, parquet_stream, run_update_stream
@@ -73,8 +72,7 @@ def score_requests_stream(
 ) -> DataFrame:
     """What-if requests scored continuously with the tuned models."""
     spend, propensity = tuned_models(spark, data_dir, settings)
-    s = settings
-    name = f"score_requests-{fingerprint(s.trees, s.depth, s.bins, s.seed)}"
+    name = f"score_requests-{settings.key}"
     out = _stream_dir(spark, data_dir, name, tables.SCORE_REQUESTS, tables.PURCHASES)
     stream = parquet_stream(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), max_files_per_trigger=1)
     requests.run_request_scoring(stream, spend, propensity, out)
