@@ -89,8 +89,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(data, begin, end, span_hashes(data, begin, end), np.searchsorted(begin, offsets))
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of whole texts of about ``CHUNK_BYTES``.
+def text_chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of whole texts of about ``size`` bytes.
 
     Yields first row, row after the last, bytes and offsets. A longer text is a
     run of its own.
@@ -105,15 +105,15 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     data = np.frombuffer(content, dtype=np.uint8) if content is not None else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, stop, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
 
-def word_chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def word_chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """``find_words`` over a text column, one run of whole texts at a time."""
-    for row, stop, data, offsets in text_chunks(column):
+    for row, stop, data, offsets in text_chunks(column, size):
         yield row, stop, find_words(data, offsets, lower)
 
 
