@@ -9,8 +9,6 @@ partitions and so the size of the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -27,7 +25,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(by: np.ndarray, shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row per non-empty shard with that shard's part of each array, in the given order."""
+    """One row per non-empty shard with that shard's part of each array, in the given order.
+
+    Numbers are laid out byte by byte, all first bytes first, which compresses
+    well where they are small or alike.
+    """
     where = shard_of(by, shards).astype(np.int64)
     order = np.argsort(where, kind="stable")
     ends = np.cumsum(np.bincount(where, minlength=shards))
@@ -36,13 +38,19 @@ def pack(by: np.ndarray, shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
     columns = {"shard": pa.array(full, pa.int32())}
     for name, values in arrays.items():
         dealt = values[order]
-        columns[name] = pa.array([dealt[starts[s] : ends[s]].tobytes() for s in full], pa.binary())
+        columns[name] = pa.array([_planes(dealt[starts[s] : ends[s]]) for s in full], pa.binary())
     return pa.RecordBatch.from_pydict(columns)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The blocks of one shard, joined."""
-    blocks = [np.frombuffer(x.as_buffer(), dtype=dtype) for x in column if x.is_valid]
+    size = np.dtype(dtype).itemsize
+    planes = [np.frombuffer(x.as_buffer(), dtype=np.uint8).reshape(size, -1) for x in column if x.is_valid]
+    blocks = [np.ascontiguousarray(p.T).view(dtype).ravel() for p in planes]
     return np.concatenate(blocks) if blocks else np.zeros(0, dtype=dtype)
 
 
@@ -52,16 +60,3 @@ def runs(ordered: np.ndarray) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
-
-def counted(blocks: Iterator[np.ndarray], limit: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct values with their counts, over as many blocks as fit ``limit`` values at a time."""
-    held: list[np.ndarray] = []
-    size = 0
-    for block in blocks:
-        held.append(block)
-        size += len(block)
-        if size >= limit:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
-    if size:
-        yield np.unique(np.concatenate(held), return_counts=True)

@@ -22,6 +22,9 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
+_PLAIN = _LOWER.copy()
+_PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0x20
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -77,9 +80,12 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix(rolled + (end - begin).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """The words of the texts ``data[offsets[i]:offsets[i + 1]]``, optionally with A-Z lower-cased."""
-    data = _LOWER[data] if lower else data
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, plain: bool = False) -> Words:
+    """The words of the texts ``data[offsets[i]:offsets[i + 1]]``, optionally with A-Z lower-cased.
+
+    With ``plain``, A-Z are lower-cased and ASCII punctuation counts as white space.
+    """
+    data = _PLAIN[data] if plain else _LOWER[data] if lower else data
     solid = np.zeros(len(data) + 2, dtype=bool)
     solid[1:-1] = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
