@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str, text_col: str, seed: int = 11) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
     """At most ``most`` labelled documents (id, text, label), the same ones on every run.
 
     Null labels and ids teach nothing. An id labelled more than once has its

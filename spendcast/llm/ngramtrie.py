@@ -148,9 +148,9 @@ def train(texts: DataFrame, order: int, text_col: str) -> tuple[tuple, tuple, in
                 keys, counts = np.unique(_tokens(words)[0], return_counts=True)
                 held = _summed(np.append(held[0], keys), np.append(held[1], counts))
                 if len(held[0]) > 4_000_000:
-                    yield pack(held[0], shards, keys=held[0], counts=held[1].astype(np.uint32))
+                    yield pack(shard_of(held[0], shards), shards, keys=held[0], counts=held[1].astype(np.uint32))
                     held = [held[0][:0], held[1][:0]]
-        yield pack(held[0], shards, keys=held[0], counts=held[1].astype(np.uint32))
+        yield pack(shard_of(held[0], shards), shards, keys=held[0], counts=held[1].astype(np.uint32))
 
     def write_words(table: pa.Table) -> pa.Table:
         keys, counts = _summed(unpack(table["keys"], np.uint64), unpack(table["counts"], np.uint32).astype(np.int64))
@@ -198,8 +198,7 @@ def _count_level(source: DataFrame, level: int, shards: int, levels: tuple, star
 
         def send(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             shard = np.searchsorted(edges, (keys >> np.uint64(32)).astype(np.int64), side="right") - 1
-            by = ((shard.astype(np.uint64) << np.uint64(32)) + np.uint64(shards)) // np.uint64(shards) << np.uint64(32)
-            return pack(by, shards, keys=(keys >> np.uint64(32)).astype(np.uint32), words=keys.astype(np.uint32), counts=np.minimum(counts, 2**32 - 1).astype(np.uint32))
+            return pack(shard, shards, keys=(keys >> np.uint64(32)).astype(np.uint32), words=keys.astype(np.uint32), counts=np.minimum(counts, 2**32 - 1).astype(np.uint32))
 
         held = [np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)]
         for batch in batches:

@@ -21,16 +21,15 @@ def shard_count(spark: SparkSession, per_partition: int = 2) -> int:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each 64-bit hash; shards are consecutive ranges of hashes."""
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
-def pack(by: np.ndarray, shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row per non-empty shard with that shard's part of each array, in the given order.
+def pack(where: np.ndarray, shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    """Deal arrays out to the shards in ``where``: a row per non-empty shard with its part of each array, in the given order.
 
     Numbers are laid out byte by byte, all first bytes first, which compresses
     well where they are small or alike.
     """
-    where = shard_of(by, shards).astype(np.int64)
     order = np.argsort(where, kind="stable")
     ends = np.cumsum(np.bincount(where, minlength=shards))
     starts = np.concatenate([[0], ends[:-1]])

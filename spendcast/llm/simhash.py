@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.packed import pack, runs, shard_count, unpack
+from spendcast.llm.packed import pack, runs, shard_count, shard_of, unpack
 from spendcast.llm.words import mix, text_chunks
 from spendcast.session import ensure_checkpoint_dir
 
@@ -125,7 +125,7 @@ def close_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
             for at in range(0, len(own), 1 << 14):
                 part = own[at : at + (1 << 14)]
                 keys = _variants(part)
-                yield pack(mix(keys), shards, keys=keys, prints=np.repeat(part, 64))
+                yield pack(shard_of(mix(keys), shards), shards, keys=keys, prints=np.repeat(part, 64))
 
     def match(table: pa.Table) -> pa.Table:
         a, b = _spanning_links(unpack(table["keys"], np.uint64), unpack(table["prints"], np.uint64), distance)
