@@ -132,6 +132,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
                 copy.write(block)
             copy.flush()
             data = np.memmap(copy, dtype=np.uint8, mode="r")
+    data = data.view(np.ndarray)  # still the mapped file, without the subclass's cost on each access
     size = int.from_bytes(data[:8].tobytes(), "little")
     at, out = 8 + size + -size % 8, {}
     for name, kind, length in json.loads(data[8 : 8 + size].tobytes()):

@@ -75,15 +75,17 @@ class Trie:
             pointer, following, chances, fallbacks = self.levels[level][s]
             part = np.arange(edges[s], edges[s + 1])
             own = context[part] - self.starts[level][s]
-            fallback[part] = _from_byte(fallbacks[own], "fallback")
-            begin, end = pointer.get(own).astype(np.int64), pointer.get(own + 1).astype(np.int64)
-            full = begin < end
-            part, begin, end = part[full], begin[full], end[full]
+            code = fallbacks[own]
+            fallback[part] = _from_byte(code, "fallback")
+            asked = (code > 0) & (word[part] != RARE)  # a context with successors has a code above 0
+            part, own = part[asked], own[asked]
             if not len(part):
                 continue
+            begin = pointer.get(own).astype(np.int64)
             before = np.where(begin > 0, following.get(np.maximum(begin - 1, 0)), np.uint64(0))
             at = following.find(before + word[part].astype(np.uint64) + np.uint64(1))
-            hit = (at >= begin) & (at < end)
+            hit = np.flatnonzero(at >= begin)
+            hit = hit[at[hit] < pointer.get(own[hit] + 1).astype(np.int64)]  # else it is another context's
             node[part[hit]] = at[hit] + self.starts[level + 1][s]
             chance[part[hit]] = _from_byte(chances[at[hit]], "chance")
         return node, chance, fallback
@@ -237,9 +239,11 @@ def _level_writer(folder: str, level: int, starts: tuple, written: pa.Schema):
         last = np.flatnonzero(np.diff(pointer)) if len(word) else np.zeros(0, dtype=np.int64)
         heads = relative[pointer[last + 1] - 1]  # the largest successor of each context that has any
         relative += np.repeat(np.cumsum(heads) - heads, np.diff(pointer)[last]) if len(word) else np.uint64(0)
+        weight = _to_byte(np.maximum(fallback, 1e-5), "fallback")
+        weight[last] = np.maximum(weight[last], 1)
         uri = f"{folder}/{uuid.uuid4().hex}"
         arrays = Sequence.build(pointer.astype(np.uint64), "pointer") | Sequence.build(relative, "next")
-        write_arrays(uri, arrays | {"chance": code, "fallback": _to_byte(np.maximum(fallback, 1e-5), "fallback")})
+        write_arrays(uri, arrays | {"chance": code, "fallback": weight})
         return pa.table({"shard": [shard], "uri": [uri], "nodes": [len(word)], "tokens": [int(counts.sum())]}, schema=written)
 
     return write
