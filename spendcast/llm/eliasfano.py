@@ -16,19 +16,22 @@ import numpy as np
 from pyarrow import fs
 
 _BLOCK = 8  # words of 64 bits between counts of the bits before
-_ONE = np.uint64(1)
+_ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+_EACH = np.uint64(0x0101010101010101)  # one in every byte
+_TOPS = np.uint64(0x8080808080808080)
+#: Place of the k-th one in each byte value.
+_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], dtype=np.int64).ravel()
 
 
 def _select_in_word(word: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Position of the k-th one (from 0) of each word."""
-    at = np.zeros(len(word), dtype=np.int64)
-    for width in (32, 16, 8, 4, 2, 1):
-        low = np.bitwise_count(word & np.uint64((1 << width) - 1)).astype(np.int64)
-        above = k >= low
-        k = np.where(above, k - low, k)
-        word = np.where(above, word >> np.uint64(width), word)
-        at += above * width
-    return at
+    """Position of the k-th one (from 0) of each word, which must have that many."""
+    k = k.astype(np.uint64)
+    ones = word - ((word >> np.uint64(1)) & np.uint64(0x5555555555555555))
+    ones = (ones & np.uint64(0x3333333333333333)) + ((ones >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    ones = ((ones + (ones >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _EACH  # in each byte and those below
+    at = np.bitwise_count(((k * _EACH | _TOPS) - ones) & _TOPS).astype(np.uint64) << np.uint64(3)
+    before = ((ones << np.uint64(8)) >> at) & np.uint64(255)
+    return at.astype(np.int64) + _IN_BYTE[((((word >> at) & np.uint64(255)) << np.uint64(3)) + k - before).astype(np.int64)]
 
 
 class Sequence:
@@ -66,7 +69,7 @@ class Sequence:
         block = np.searchsorted(counts, k, side="right") - 1
         left = k - counts[block]
         word = block * _BLOCK
-        flip = np.uint64(0) if ones else np.uint64(0xFFFFFFFFFFFFFFFF)
+        flip = np.uint64(0) if ones else _ALL
         for _ in range(_BLOCK - 1):
             held = np.bitwise_count(self.high[word] ^ flip).astype(np.int64)
             onward = left >= held
@@ -76,6 +79,15 @@ class Sequence:
             word = word + onward
         return word * 64 + _select_in_word(self.high[word] ^ flip, left)
 
+    def _ones_from(self, place: np.ndarray, zero: np.ndarray) -> np.ndarray:
+        """How many ones stand from each place on, up to zero number ``zero``."""
+        word, shift = place >> 6, (place & 63).astype(np.uint64)
+        rest = ~(self.high[word] >> shift)  # zeros come in from above, so the word's end counts as a zero
+        size = np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1)).astype(np.int64)
+        cut = np.flatnonzero(size + (place & 63) == 64)
+        size[cut] = self._select(zero[cut], False) - place[cut]
+        return size
+
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.width:
             return np.zeros(len(i), dtype=np.uint64)
@@ -96,8 +108,9 @@ class Sequence:
         high = (values >> np.uint64(self.width)).astype(np.int64)
         at = np.flatnonzero(high < self.zeros[-1])
         high = high[at]
-        end = self._select(high, False) - high
-        begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)
+        place = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) + 1, 0)
+        begin = place - high
+        end = begin + self._ones_from(place, high)
         want = values[at] & np.uint64((1 << self.width) - 1)
         stop = end
         while (open_ := begin < end).any():
