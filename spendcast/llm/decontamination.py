@@ -169,6 +169,8 @@ def _find_block(source: DataFrame, items: Items, least_score: float, result: str
 def _aligned(words: Words, items: Items, text: np.ndarray, item: np.ndarray, place: np.ndarray, least_score: float) -> list[tuple]:
     """The best alignment of each text and item that share a seed, if it is good enough."""
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    if not len(text):
+        return []
     order = np.lexsort((place, item, text))
     text, item, place = text[order], item[order], place[order]
     size = np.array([len(w) for w in items.words], dtype=np.int64)[item]
