@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.words import mix, run_hashes, span_hashes, word_chunks
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
     """At most ``most`` labelled documents (id, text, label), the same ones on every run.
@@ -21,6 +26,34 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
     return texts.join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text")).select("id", "text", "label")
 
 
+def without_copies(examples: DataFrame, run: int = 5) -> DataFrame:
+    """One example (id, text, label) of each group of near copies, the one with the smallest id.
+
+    Copies would make any word of theirs look like a sign of their label. Two
+    texts count as copies if they agree in the smallest hash of their runs of
+    words, under either of two orders of the hashes.
+    """
+
+    def job(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, stop, words in word_chunks(batch.column(1), lower=True):
+                at, hashes = run_hashes(words, run)
+                text = np.searchsorted(words.first, at, side="right") - 1
+                keys = [span_hashes(words.hashes, words.first[:-1], words.first[1:]) for _ in range(2)]
+                full, first = np.unique(text, return_index=True)
+                for key, order in zip(keys, (hashes, mix(hashes)), strict=True):
+                    if len(full):
+                        key[full] = np.minimum.reduceat(order, first)
+                part = batch.slice(row, stop - row)
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(k.view(np.int64)) for k in keys)], names=["id", "text", "label", "k1", "k2"])
+
+    kind = examples.schema["id"].dataType.simpleString()
+    out = examples.select("id", "text", "label").mapInArrow(job, f"id {kind}, text string, label int, k1 long, k2 long")
+    for key in ("k1", "k2"):
+        out = out.groupBy(key).agg(F.min_by(F.struct("id", "text", "label", "k1", "k2"), "id").alias("x")).select("x.*")
+    return out.select("id", "text", "label")
+
+
 def fit_isotonic(scores: np.ndarray, labels: np.ndarray, prior: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """A rising step curve from score to the share of label 1, drawn a little towards the overall share.
 
