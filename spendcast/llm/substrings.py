@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for row, _, words in word_chunks(batch.column(1), size=1 << 22):
+            for row, _, words in word_chunks(batch.column(1)):
                 text = words.text_of()
                 at, hashes = run_hashes(words, run)
                 _, place = _chosen_runs(hashes, at, text, window, run)
@@ -183,7 +183,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
         texts = texts.filter(pa.array(np.isin(texts["id"].to_numpy(), ids)))
         out = []
         names = texts["id"].to_numpy()
-        for row, stop, words in word_chunks(texts["text"], size=1 << 22):
+        for row, stop, words in word_chunks(texts["text"]):
             text = words.text_of()
             at, hashes = run_hashes(words, run)
             whole, place = _chosen_runs(hashes, at, text, window, run)
