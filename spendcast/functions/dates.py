@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date field must be exactly eight ASCII digits (yyyyMMdd).
-EIGHT_DIGITS = r"^[0-9]{8}$"
+EIGHT_DIGITS = r"\A[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -40,7 +40,7 @@ class TreeSettings:
 
     trees: int = 100
     depth: int = 6
-    bins: int = 32
+    bins: int = 256
     seed: int = 123
 
     @property

@@ -8,7 +8,7 @@ wins, the earliest listed on ties, and is refitted on all rows.
 
 The fits are independent Spark jobs, so they are submitted from a pool of
 driver threads and share the executors, as ``CrossValidator`` does with its
-``parallelism``; the training table is cached once for all of them. Per-fold
+``parallelism``; the written training table is cached once for all of them. Per-fold
 scores are kept (``CrossValidator`` only keeps their mean) because the fold
 scores are a result of their own.
 """
@@ -25,13 +25,15 @@ from spendcast.modeling import boosted
 from spendcast.modeling.boosted import FLAG_LABEL, PROPENSITY, SPEND, SPEND_LABEL, TreeSettings
 from spendcast.modeling.folds import assign_folds
 from spendcast.operators.segments import roc_auc_value
+from spendcast.session import table_written
 
 FOLD_SCORE_SCHEMA = "model string, learning_rate double, fold int, test_rows long, score double"
 TUNING_SCHEMA = "learning_rate double, mean_score double, is_best boolean"
 
 
 def default_parallelism(spark) -> int:
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
+    """Concurrent fits: two per core, as a fit waits for the driver about as long as it computes."""
+    return max(2, 2 * spark.sparkContext.defaultParallelism)
 
 
 def _held_out_score(kind: str, model, test: DataFrame) -> float | None:
@@ -45,18 +47,29 @@ def _held_out_score(kind: str, model, test: DataFrame) -> float | None:
 
 def fold_scores(
     training: DataFrame,
+    folder: str,
     models: Sequence[str] = (SPEND, PROPENSITY),
     rates: Sequence[float] = boosted.LEARNING_RATES,
     settings: TreeSettings = TreeSettings(),
     k: int = 5,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Held-out score per model, learning rate and fold."""
+    """Held-out score per model, learning rate and fold.
+
+    The training table with its folds is written to ``folder`` and read back,
+    so its partitions follow its size and not the shuffles before it: a fit
+    runs hundreds of jobs over them. Each score is written there too as soon
+    as it is known, and a search that was stopped goes on with the others.
+    """
     spark = training.sparkSession
     if training.limit(1).count() == 0:
         raise boosted.EmptyTrainingTable("the training table is empty; there is nothing to train on")
-    folds = assign_folds(training, k)
-    data = boosted.training_frame(training).join(folds.drop(FLAG_LABEL), "customer_id").cache()
+    table = f"{folder}/table"
+    if not table_written(spark, table):
+        folds = assign_folds(training, k).drop(FLAG_LABEL)
+        with_folds = boosted.training_frame(training).join(folds, "customer_id")
+        with_folds.repartition("customer_id").write.mode("overwrite").parquet(table)
+    data = spark.read.parquet(table).cache()
     fold_col = {SPEND: "fold", PROPENSITY: "fold_stratified"}
     sizes = {
         (kind, int(r[0])): int(r[1])
@@ -66,10 +79,15 @@ def fold_scores(
 
     def run(task):
         kind, rate, fold = task
+        done = f"{folder}/scores/{kind}-{float(rate)!r}-{fold}"
+        if table_written(spark, done):
+            return tuple(spark.read.parquet(done).first())
         col = F.col(fold_col[kind])
         model = boosted.pipeline(kind, rate, settings).fit(data.where(col != fold))
         score = _held_out_score(kind, model, data.where(col == fold))
-        return (kind, float(rate), int(fold), sizes.get((kind, fold), 0), score)
+        result = (kind, float(rate), int(fold), sizes.get((kind, fold), 0), score)
+        spark.createDataFrame([result], FOLD_SCORE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(done)
+        return result
 
     tasks = [(kind, rate, fold) for kind in models for rate in rates for fold in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(spark)) as pool:

@@ -57,11 +57,13 @@ def global_rank(
         rank_col, F.col("_offset") + local + F.lit(1)
     )
     if group:
-        # One row per group value; the planner broadcasts it when it is small.
-        starts = ranked.groupBy(group).agg(F.min(rank_col).alias("_start"))
-        ranked = ranked.join(starts, group).withColumn(
-            rank_col, F.col(rank_col) - F.col("_start") + F.lit(1)
-        )
+        # A literal per group value: a join would shuffle all rows by these few values.
+        before = None
+        for value, first in ranked.groupBy(group).agg(F.min(rank_col)).collect():
+            same = F.col(group).eqNullSafe(F.lit(value))
+            before = F.when(same, first - 1) if before is None else before.when(same, first - 1)
+        if before is not None:
+            ranked = ranked.withColumn(rank_col, F.col(rank_col) - before)
     return ranked.select(*df.columns, F.col(rank_col).cast("long").alias(rank_col))
 
 

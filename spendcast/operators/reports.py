@@ -45,15 +45,18 @@ def cohort_range(tx: DataFrame) -> DataFrame:
     )
 
 
-def month_spine(monthly: DataFrame, month_col: str = "month") -> DataFrame:
-    """Every month start from the first to the last month in ``monthly``.
+def fill_months(monthly: DataFrame) -> DataFrame:
+    """Add the months missing between those of ``monthly``, with zeros.
 
-    Built from the already aggregated months, so it costs no extra scan.
+    Works on the few aggregated rows, so the log is scanned once.
     """
-    bounds = monthly.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias(month_col)
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = monthly.withColumn("_until", until).withColumn(
+        "_each", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))
     )
+    values = [F.when(F.col("_each") == F.col("month"), F.col(c)).otherwise(0).alias(c) for c in monthly.columns if c != "month"]
+    return months.select(F.col("_each").alias("month"), *values)
 
 
 def monthly_revenue(tx: DataFrame) -> DataFrame:
@@ -61,9 +64,7 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
     monthly = tx.groupBy(month_start("purchase_date").alias("month")).agg(
         F.sum(cents("trans_amount")).alias("revenue")
     )
-    return month_spine(monthly).join(monthly, "month", "left").select(
-        "month", F.coalesce(to_amount("revenue"), F.lit(0.0)).alias("revenue")
-    )
+    return fill_months(monthly).select("month", to_amount("revenue").alias("revenue"))
 
 
 def first_customers(tx: DataFrame, n: int = 10) -> DataFrame:
@@ -247,10 +248,8 @@ def monthly_active_customers(tx: DataFrame) -> DataFrame:
     monthly = tx.groupBy(month_start("purchase_date").alias("month")).agg(
         F.count_distinct("customer_id").alias("active_customers"), F.count(F.lit(1)).alias("transactions")
     )
-    return month_spine(monthly).join(monthly, "month", "left").select(
-        "month",
-        F.coalesce("active_customers", F.lit(0)).cast("long").alias("active_customers"),
-        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+    return fill_months(monthly).select(
+        "month", F.col("active_customers").cast("long"), F.col("transactions").cast("long")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators.cleaning import complete_transactions
-from spendcast.session import job_dir
+from spendcast.session import job_dir, state_dir
 from spendcast.sources import tables
 
 
@@ -15,9 +15,13 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Output folder for jobs over the given tables of ``data_dir``."""
-    frames = [tables.read_table(spark, data_dir, n) for n in (names or (tables.PURCHASES,))]
-    return job_dir(spark, *frames)
+    """Folder for finished results over the given tables of ``data_dir``, which change with the tables."""
+    return job_dir(spark, *(tables.table_path(data_dir, n) for n in names or (tables.PURCHASES,)))
+
+
+def memory_dir(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Folder for what incremental jobs over the given tables remember; it stays while files arrive."""
+    return state_dir(spark, *(tables.table_path(data_dir, n) for n in names or (tables.PURCHASES,)))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcast.operators import incremental, ingest
-from spendcast.plans.common import output_dir
+from spendcast.modeling.boosted import EmptyTrainingTable
+from spendcast.operators import holdout, incremental, ingest
+from spendcast.plans.common import memory_dir, output_dir
 from spendcast.sources import tables
 from spendcast.sources.logtext import classify_lines, read_text_log
 
@@ -46,16 +48,25 @@ def ingest_text_files(spark: SparkSession, path: str, out_dir: str, strict: bool
 
 
 def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads log files not loaded before; returns the whole table afterwards.
+    """Loads log files not loaded before; returns the whole table afterwards."""
+    table_dir = f"{memory_dir(spark, data_dir, tables.LOG_LINES)}/appended"
+    incremental.append_new_files(tables.log_lines(spark, data_dir), table_dir)
+    return incremental.read_loaded(spark, table_dir)
+
 
-    The job is run twice here: the second run finds every file recorded and
-    adds nothing, as a rerun or a restart after a stop would.
+def ingest_then_train(spark: SparkSession, data_dir: str, n_days: int = 90) -> DataFrame:
+    """The customer training table of the log as parsed, files that arrived since the last run included.
+
+    Keeps the transactions and the rejected lines as :func:`append_new_log_files`
+    does, and writes the training table, which must not be empty.
     """
-    table_dir = f"{output_dir(spark, data_dir, tables.LOG_LINES)}/appended"
-    lines = tables.log_lines(spark, data_dir)
-    incremental.append_new_files(lines, table_dir)
-    incremental.append_new_files(lines, table_dir)
-    return incremental.read_loaded(spark, table_dir)
+    transactions = append_new_log_files(spark, data_dir).withColumn("trans_amount", F.col("trans_amount").cast("double"))
+    path = f"{output_dir(spark, data_dir, tables.LOG_LINES)}/training_table_{n_days}d"
+    holdout.training_table(transactions, n_days).write.mode("overwrite").parquet(path)
+    training = spark.read.parquet(path)
+    if training.isEmpty():
+        raise EmptyTrainingTable("the ingested log gives no training rows")
+    return training
 
 
 _FIELDS = r"""

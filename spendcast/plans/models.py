@@ -91,62 +91,48 @@ def fit_propensity_model(spark: SparkSession, data_dir: str, learning_rate: floa
     return _fit_and_score(spark, data_dir, PROPENSITY, learning_rate)
 
 
-def cross_validation_fold_scores(
-    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Held-out score per model, learning rate and fold (written once, then reused)."""
-    path = f"{model_dir(spark, data_dir, settings)}/fold_scores"
+def _fold_scores(spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings) -> DataFrame:
+    """Fold scores of one kind of model (written once, then reused)."""
+    root = model_dir(spark, data_dir, settings)
+    path = f"{root}/{kind}_fold_scores"
     with _lock:
         if not table_written(spark, path):
-            scores = search.fold_scores(build_training_table(spark, data_dir), settings=settings)
+            training = build_training_table(spark, data_dir)
+            scores = search.fold_scores(training, f"{root}/{kind}_search", [kind], settings=settings)
             scores.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def cross_validation_fold_scores(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Held-out score per model, learning rate and fold."""
+    spend, propensity = (_fold_scores(spark, data_dir, kind, settings) for kind in (SPEND, PROPENSITY))
+    return spend.unionByName(propensity)
+
+
 def tuned_model(
     spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> PipelineModel:
     """The tuned model of ``kind``: from memory, from its saved copy, or tuned now.
 
-    Tuning refits the best rate of both models at once (two concurrent
-    fits) after the shared fold search. The tuning table is written after
-    its model, so its presence marks a finished stage.
+    The tuning table is written after its model, so its presence marks a
+    finished stage.
     """
     root = model_dir(spark, data_dir, settings)
+    path = f"{root}/{kind}_model"
     with _lock:
-        path = f"{root}/{kind}_model"
         if path not in _models:
-            missing = []
-            for k in (SPEND, PROPENSITY):
-                p = f"{root}/{k}_model"
-                if p in _models:
-                    continue
-                model = _load(p) if table_written(spark, f"{root}/{k}_tuning") else None
-                if model is None:
-                    missing.append(k)
-                else:
-                    _models[p] = model
-            if missing:
-                _tune(spark, data_dir, settings, missing)
+            model = _load(path) if table_written(spark, f"{root}/{kind}_tuning") else None
+            if model is None:
+                tuning = search.tuning_results(_fold_scores(spark, data_dir, kind, settings), kind)
+                model = boosted.fit(kind, build_training_table(spark, data_dir), search.best_rate(tuning), settings)
+                model.write().overwrite().save(path)
+                tuning.coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
+            _models[path] = model
         return _models[path]
 
 
-def _tune(spark: SparkSession, data_dir: str, settings: TreeSettings, kinds: list[str]) -> None:
-    root = model_dir(spark, data_dir, settings)
-    scores = cross_validation_fold_scores(spark, data_dir, settings)
-    training = build_training_table(spark, data_dir)
-    tunings = {k: search.tuning_results(scores, k) for k in kinds}
-
-    def refit(kind: str) -> None:
-        model = boosted.fit(kind, training, search.best_rate(tunings[kind]), settings)
-        model.write().overwrite().save(f"{root}/{kind}_model")
-        tunings[kind].coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
-        _models[f"{root}/{kind}_model"] = model
-
-    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        list(pool.map(refit, kinds))
-
-
 def _load(path: str) -> PipelineModel | None:
     try:
         return PipelineModel.load(path)

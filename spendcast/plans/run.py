@@ -12,7 +12,7 @@ Stages, in order:
 6. ``lists``: top spenders, at-risk customers and missed opportunities.
 
 Each stage writes its output below the run folder and then a one-row marker
-table; a rerun after a stop skips every stage with a marker and continues
+table; a rerun after a stop skips every stage with a marker, unless new log files have arrived for the first, and continues
 from the first unfinished one. Stage outputs are written tables, so nothing
 depends on lineage or executor-local state from an earlier attempt.
 """
@@ -26,18 +26,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import incremental
 from spendcast.plans import features, models
-from spendcast.plans.common import output_dir
+from spendcast.plans.common import memory_dir, output_dir
 from spendcast.modeling.boosted import TreeSettings
 from spendcast.session import table_written
 from spendcast.sources import tables
 
 
+def _log_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{memory_dir(spark, data_dir, tables.LOG_LINES)}/log_transactions"
+
+
+def _load_new_files(spark: SparkSession, data_dir: str) -> int:
+    return incremental.append_new_files(tables.log_lines(spark, data_dir), _log_dir(spark, data_dir))
+
+
 def _stages(
     spark: SparkSession, data_dir: str, run_dir: str, settings: TreeSettings
 ) -> list[tuple[str, Callable[[], DataFrame]]]:
     def ingest() -> DataFrame:
-        incremental.append_new_files(tables.log_lines(spark, data_dir), f"{run_dir}/log_transactions")
-        return incremental.read_loaded(spark, f"{run_dir}/log_transactions")
+        _load_new_files(spark, data_dir)
+        return incremental.read_loaded(spark, _log_dir(spark, data_dir))
 
     return [
         ("ingest", ingest),
@@ -71,7 +79,8 @@ def clv_run(
     summary = []
     for position, (name, stage) in enumerate(stages, start=1):
         marker = f"{run_dir}/stages/{name}"
-        if table_written(spark, marker):
+        # Log files that arrived since are loaded even if the stage had finished.
+        if table_written(spark, marker) and not (name == "ingest" and _load_new_files(spark, data_dir)):
             row = spark.read.parquet(marker).first()
             summary.append((name, position, row["rows"], True, row["finished_at"]))
             if name == stop_after:

@@ -1,7 +1,7 @@
 """Jobs: the streaming pipelines run over a data folder's tables.
 
-Each job streams its table (``maxFilesPerTrigger`` bounds a micro-batch to
-one file), runs until it has caught up with all available input, folds the
+Each job streams its table (a micro-batch takes up to
+:data:`FILES_PER_BATCH` files), runs until it has caught up with all available input, folds the
 update batches into a snapshot once enough have piled up, and returns the
 resulting table. Rerunning resumes from the checkpoint and, with
 no new input, leaves the result unchanged.
@@ -11,20 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.plans.common import TRANSACTIONS_CTE, output_dir
+from spendcast.plans.common import TRANSACTIONS_CTE, memory_dir
 from spendcast.modeling.boosted import TreeSettings
 from spendcast.plans.models import DEFAULT_SETTINGS, tuned_models
 from spendcast.sources import tables
 from spendcast.streaming import logs, purchases, requests
 from spendcast.streaming.common import compact, parquet_stream, run_update_stream
 
+FILES_PER_BATCH = 1000
+
 
 def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, tables.table_path(data_dir, tables.PURCHASES), max_files_per_trigger=1)
+    return parquet_stream(spark, tables.table_path(data_dir, tables.PURCHASES), FILES_PER_BATCH)
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str, *table_names: str) -> str:
-    return f"{output_dir(spark, data_dir, *(table_names or (tables.PURCHASES,)))}/streams/{name}"
+    return f"{memory_dir(spark, data_dir, *(table_names or (tables.PURCHASES,)))}/streams/{name}"
 
 
 def monthly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def daily_revenue_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log files ingested as they land, into transactions and a quarantine."""
     out = _stream_dir(spark, data_dir, "log_ingest", tables.LOG_LINES)
-    lines = parquet_stream(spark, tables.table_path(data_dir, tables.LOG_LINES), max_files_per_trigger=1)
+    lines = parquet_stream(spark, tables.table_path(data_dir, tables.LOG_LINES), FILES_PER_BATCH)
     logs.run_log_ingest(lines, out)
     return logs.ingested(spark, out)
 
@@ -74,7 +76,7 @@ def score_requests_stream(
     spend, propensity = tuned_models(spark, data_dir, settings)
     name = f"score_requests-{settings.key}"
     out = _stream_dir(spark, data_dir, name, tables.SCORE_REQUESTS, tables.PURCHASES)
-    stream = parquet_stream(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), max_files_per_trigger=1)
+    stream = parquet_stream(spark, tables.table_path(data_dir, tables.SCORE_REQUESTS), FILES_PER_BATCH)
     requests.run_request_scoring(stream, spend, propensity, out)
     return spark.read.parquet(f"{out}/scored")
 

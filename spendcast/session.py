@@ -13,7 +13,8 @@ import hashlib
 import tempfile
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spendcast import __version__
 
@@ -68,21 +69,35 @@ def fingerprint(*parts: object) -> str:
     return h.hexdigest()[:16]
 
 
-def input_fingerprint(*frames: DataFrame) -> str:
-    """Hash of the files behind the given DataFrames (their paths)."""
-    files: list[str] = []
-    for df in frames:
-        files.extend(sorted(df.inputFiles()))
-    return fingerprint(*files)
+def content_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Hash of the files at ``paths``: names, sizes and times of change.
+
+    Spark lists and hashes them, without reading their contents.
+    """
+    parts = []
+    for path in paths:
+        files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+        total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        parts.append(tuple(files.agg(F.count("*"), total).first()))
+    return fingerprint(*parts)
+
+
+def job_dir(spark: SparkSession, *paths: str) -> str:
+    """Folder for finished results over the tables at ``paths``, below the shared folder.
+
+    Keyed by the tables' contents and the library version, so a result is
+    reused only while its input is the same.
+    """
+    return f"{shared_dir(spark)}/spendcast/jobs/{fingerprint(__version__, content_fingerprint(spark, *paths))}"
 
 
-def job_dir(spark: SparkSession, *frames: DataFrame, name: str = "jobs") -> str:
-    """Output folder for jobs over the given inputs, below the shared folder.
+def state_dir(spark: SparkSession, *paths: str) -> str:
+    """Folder for what a job has to remember between runs over the tables at ``paths``.
 
-    Keyed by the input files and the library version, so outputs written by
-    another version are never reused.
+    Keyed by where the tables are and the library version, so files that arrive
+    later are loaded on top of those loaded before.
     """
-    return f"{shared_dir(spark)}/spendcast/{name}/{fingerprint(__version__, input_fingerprint(*frames))}"
+    return f"{shared_dir(spark)}/spendcast/state/{fingerprint(__version__, *paths)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

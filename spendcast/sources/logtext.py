@@ -24,9 +24,9 @@ from spendcast.operators.ranking import global_rank
 REASONS = ("few_fields", "extra_fields", "bad_id", "bad_date", "bad_quantity", "bad_amount")
 
 FIELD = r"\S+"
-DIGITS = r"^[0-9]+$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"\A[0-9]+\z"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
+SIGNED_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Sign, integer digits and at most three decimals: enough to round half away
 # from zero to cents without rounding twice.
 DECIMAL_TO_MILLS = r"^([+-]?[0-9]+(\.[0-9]{1,3})?)"

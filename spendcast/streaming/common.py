@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.session import table_written
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``.
@@ -61,15 +64,27 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def run_update_stream(updates: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Runs an update-mode aggregation over all available input."""
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write_updates(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
+    """Runs an update-mode aggregation over all available input.
+
+    State is kept in RocksDB, as it grows with the keys and may exceed the
+    executors' memory.
+    """
+    conf, before = updates.sparkSession.conf, updates.sparkSession.conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(write_updates(out_dir))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_until_caught_up(query)
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def _partition_values(spark: SparkSession, path: str, name: str) -> list[int]:

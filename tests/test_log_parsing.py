@@ -37,6 +37,12 @@ CASES = [
     ("1 20190401 1 0.0049", None, 1, dt.date(2019, 4, 1), 1, Decimal("0.00")),
     ("1 20190401 1 +1.005", None, 1, dt.date(2019, 4, 1), 1, Decimal("1.01")),
     ("1 20190401 1 12345678901234567.00", "bad_amount", None, None, None, None),
+    *(
+        # A line terminator of another script after a field is no white space and makes the field invalid.
+        (" ".join(f + end * (i == at) for i, f in enumerate(("1", "20190401", "1", "12.50"))), reason, None, None, None, None)
+        for end in ("\x85", "\u2028", "\u2029")
+        for at, reason in enumerate(("bad_id", "bad_date", "bad_quantity", "bad_amount"))
+    ),
     ("1 20190401 1 1 extra", "extra_fields", None, None, None, None),
     ("1 20190401", "few_fields", None, None, None, None),
     ("  \t \r", "blank", None, None, None, None),

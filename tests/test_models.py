@@ -99,8 +99,8 @@ def test_scenarios(spark, fitted):
     assert got[1]["pred_trans_text"].startswith("$")
 
 
-def test_search_picks_the_best_mean_and_refuses_empty_input(spark, learnable):
-    scores = search.fold_scores(learnable, models=(PROPENSITY,), rates=(0.1, 0.5), settings=TreeSettings(3, 2))
+def test_search_picks_the_best_mean_and_refuses_empty_input(spark, learnable, tmp_path):
+    scores = search.fold_scores(learnable, str(tmp_path), models=(PROPENSITY,), rates=(0.1, 0.5), settings=TreeSettings(3, 2))
     assert scores.count() == 10
     tuning = {r["learning_rate"]: r for r in search.tuning_results(scores, PROPENSITY, (0.1, 0.5)).collect()}
     best = max(tuning.values(), key=lambda r: r["mean_score"])

@@ -45,3 +45,16 @@ def test_full_lists_do_not_funnel_through_one_task(spark, small_dir):
     for df in (segments.top_spenders(predictions), holdout.training_table(transactions(spark, small_dir))):
         text = plan_text(df)
         assert "SinglePartition" not in text
+
+
+def test_monthly_reports_scan_the_log_once(spark, small_dir):
+    tx = transactions(spark, small_dir)
+    for df in (reports.monthly_revenue(tx), reports.monthly_active_customers(tx)):
+        assert plan_text(df).count("Scan parquet") == 1
+
+
+def test_folds_are_not_shuffled_by_label(spark, small_dir):
+    from spendcast.modeling.folds import assign_folds
+
+    text = plan_text(assign_folds(holdout.training_table(transactions(spark, small_dir))))
+    assert "hashpartitioning(trans_90_flag" not in text
