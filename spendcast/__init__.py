@@ -14,6 +14,7 @@ Layout:
 * ``modeling``   MLlib boosted trees: folds, search, importance, scoring
 * ``plans``      jobs over a data folder: queries, writers, the full run
 * ``streaming``  Structured Streaming versions of the incremental jobs
+* ``llm``        preparation of text corpora, independent of the rest
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -12,8 +12,9 @@ Stages, in order:
 6. ``lists``: top spenders, at-risk customers and missed opportunities.
 
 Each stage writes its output below the run folder and then a one-row marker
-table; a rerun after a stop skips every stage with a marker, unless new log files have arrived for the first, and continues
-from the first unfinished one. Stage outputs are written tables, so nothing
+table; a rerun after a stop skips every stage with a marker and continues from
+the first unfinished one. Log files that have arrived since are always
+loaded. Stage outputs are written tables, so nothing
 depends on lineage or executor-local state from an earlier attempt.
 """
 
