@@ -25,7 +25,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.session import fingerprint
+from spendcast.session import ensure_checkpoint_dir, fingerprint
 
 FEATURES = ("recency", "frequency", "transAmount_sum", "transAmount_mean")
 SPEND_LABEL = "trans_90_total"
@@ -33,6 +33,11 @@ FLAG_LABEL = "trans_90_flag"
 SPEND, PROPENSITY = "spend", "propensity"
 LEARNING_RATES = (0.01, 0.1, 0.3, 0.5)
 
+# Trees between two checkpoints of the running predictions. The driver sends all
+# trees since the last checkpoint with every stage, which is what a fit on a table
+# of ordinary size waits for; the result does not depend on it.
+CHECKPOINT_INTERVAL = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -69,6 +74,7 @@ def spend_pipeline(learning_rate: float, settings: TreeSettings = TreeSettings()
         maxBins=settings.bins,
         stepSize=learning_rate / 2.0,
         seed=settings.seed,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
     return Pipeline(stages=[_assembler(SPEND), gbt])
 
@@ -85,6 +91,7 @@ def propensity_pipeline(learning_rate: float, settings: TreeSettings = TreeSetti
         maxBins=settings.bins,
         stepSize=learning_rate,
         seed=settings.seed,
+        checkpointInterval=CHECKPOINT_INTERVAL,
     )
     gbt.setProbabilityCol("_flag_probability").setRawPredictionCol("_flag_raw")
     return Pipeline(stages=[_assembler(PROPENSITY), gbt])
@@ -110,6 +117,7 @@ def fit(kind: str, training: DataFrame, learning_rate: float, settings: TreeSett
     data = training_frame(training)
     if data.limit(1).count() == 0:
         raise EmptyTrainingTable("the training table is empty; there is nothing to train on")
+    ensure_checkpoint_dir(training.sparkSession)
     return pipeline(kind, learning_rate, settings).fit(data)
 
 

@@ -38,7 +38,7 @@ def stratified_fold_sizes(counts: dict[int, int], k: int = 5) -> dict[int, list[
     return sizes
 
 
-def _fold_of(position: Column, sizes: list[int]) -> Column:
+def fold_of(position: Column, sizes: list[int]) -> Column:
     """Fold whose cumulative range holds the 1-based ``position``."""
     expr = None
     bound = 0
@@ -60,9 +60,9 @@ def assign_folds(training: DataFrame, k: int = 5, label: str = "trans_90_flag")
     strat_expr = None
     for lab, sizes in strat.items():
         cond = F.col(label) == F.lit(lab)
-        fold = _fold_of(F.col("_pos_in_label"), sizes)
+        fold = fold_of(F.col("_pos_in_label"), sizes)
         strat_expr = F.when(cond, fold) if strat_expr is None else strat_expr.when(cond, fold)
-    plain = by_id.select("customer_id", _fold_of(F.col("_pos"), plain_fold_sizes(n, k)).alias("fold"))
+    plain = by_id.select("customer_id", fold_of(F.col("_pos"), plain_fold_sizes(n, k)).alias("fold"))
     stratified = by_label.select(
         "customer_id", label, (strat_expr if strat_expr is not None else F.lit(0)).alias("fold_stratified")
     )

@@ -31,7 +31,7 @@ def _missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def request_error(df: DataFrame) -> Column:
+def request_error() -> Column:
     """'missing_feature', else 'positive_recency', else null."""
     missing = None
     for src in REQUEST_FEATURES.values():
@@ -44,14 +44,14 @@ def request_error(df: DataFrame) -> Column:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """``request_id, error, is_valid`` for every request."""
-    return requests.select("request_id", request_error(requests).alias("error")).withColumn(
+    return requests.select("request_id", request_error().alias("error")).withColumn(
         "is_valid", F.col("error").isNull()
     )
 
 
 def score_requests(requests: DataFrame, spend: PipelineModel, propensity: PipelineModel) -> DataFrame:
     """Validates and scores every request; adds display text of both scores."""
-    checked = requests.withColumn("error", request_error(requests))
+    checked = requests.withColumn("error", request_error())
     ok = F.col("error").isNull()
     inputs = checked.select(
         "request_id",

@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.money import cents, to_amount
+from spendcast.operators.ranking import values_at
+from spendcast.session import ensure_checkpoint_dir
 
 TRAINING_COLUMNS = (
     "customer_id",
@@ -312,6 +314,45 @@ def rfm_full_history(tx: DataFrame) -> DataFrame:
     )
 
 
+def rfm_scores(features: DataFrame, scores: int = 5) -> DataFrame:
+    """Scores every customer from 1 to ``scores`` on each RFM feature, equal values alike.
+
+    A value scores ``1 + floor(scores * s / n)`` with ``s`` of the ``n`` customers
+    below it. That is one more than the number of bounds it exceeds, where the bounds
+    are the values at a few fixed positions of the column's order.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.select("customer_id", "recency", "frequency", "transAmount_sum").checkpoint()
+    n = features.count()
+    positions = [-(-i * n // scores) for i in range(1, scores)] if n else []
+
+    def score(column: str) -> Column:
+        bounds = values_at(features, column, "customer_id", positions)
+        return sum(((F.col(column) > F.lit(v)).cast("int") for v in bounds), F.lit(1))
+
+    names = {"recency_score": "recency", "frequency_score": "frequency", "monetary_score": "transAmount_sum"}
+    return features.select("customer_id", *[score(c).alias(name) for name, c in names.items()]).withColumn(
+        "rfm_cell", F.concat(*[F.col(name).cast("string") for name in names])
+    )
+
+
+def training_differences(one: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Every value that differs between two training tables, as ``customer_id, column_name`` and both values.
+
+    A customer missing from one table differs in all columns, with nulls on that side.
+    """
+    compared = [c for c in TRAINING_COLUMNS if c != "customer_id"]
+    sides = [
+        df.select("customer_id", F.struct(*[F.col(c).cast("double").alias(c) for c in compared]).alias(name))
+        for df, name in zip((one, other), names, strict=True)
+    ]
+    values = [
+        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}.{c}").alias(name) for name in names]) for c in compared
+    ]
+    pairs = sides[0].join(sides[1], "customer_id", "full").select("customer_id", F.inline(F.array(*values)))
+    return pairs.where(~F.col(names[0]).eqNullSafe(F.col(names[1])))
+
+
 def model_inputs(training: DataFrame) -> DataFrame:
     """Model-ready rows: the four features as one ordered array plus both labels."""
     return training.select(

@@ -76,3 +76,30 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def running_totals(df: DataFrame, columns: Sequence[str], group: Sequence[str], order: str) -> DataFrame:
+    """Adds ``<column>_upto``: the sum of each column over its group up to and including the row.
+
+    ``order`` must not repeat within a group. The table is sorted over all
+    partitions and checkpointed; each partition sums its own rows, and the totals
+    of the partitions before it, a few rows per partition, are added.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = placed.groupBy("_part", *group).agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_part", *group, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy("_part", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = [(F.sum(c).over(within) + F.col(f"_{c}")).alias(f"{c}_upto") for c in columns]
+    return placed.join(F.broadcast(before), ["_part", *group]).select(*df.columns, *totals)
+
+
+def values_at(df: DataFrame, column: str, key: str, positions: Sequence[int]) -> list:
+    """The values of ``column`` at the given 1-based positions of its ascending order.
+
+    ``key`` is unique, which lets the sort spread rows of equal value.
+    """
+    ranked = global_rank(df.select(column, key), [F.col(column), F.col(key)], "_position")
+    found = {r["_position"]: r[column] for r in ranked.where(F.col("_position").isin(list(positions))).collect()}
+    return [found[p] for p in positions]

@@ -57,6 +57,20 @@ def action_lists(predictions: DataFrame, k: int | None = None) -> dict[str, Data
     }
 
 
+def with_list_ranks(customers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Adds ``in_<list>`` and ``<list>_rank`` for each of the three lists to every row of ``customers``.
+
+    ``lists`` holds all of them, one row per ``list`` and ``customer_id``. It is
+    brought to one row per customer first, so there is a single join.
+    """
+    names = ("top_spenders", "at_risk", "missed_opportunities")
+    ranks = lists.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("list") == name, F.col("rank"))).alias(f"{name}_rank") for name in names]
+    )
+    flags = [c for n in names for c in (F.col(f"{n}_rank").isNotNull().alias(f"in_{n}"), F.col(f"{n}_rank"))]
+    return customers.join(ranks, "customer_id", "left").select(*customers.columns, *flags)
+
+
 def spend_error(predictions: DataFrame, label: str = "trans_90_total", score: str = "pred_trans") -> DataFrame:
     """Negated mean absolute error and row count (null error on no rows)."""
     return predictions.agg(

@@ -59,6 +59,11 @@ def rfm_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.rfm_full_history(transactions(spark, data_dir))
 
 
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spend over the whole log."""
+    return holdout.rfm_scores(holdout.rfm_full_history(transactions(spark, data_dir)))
+
+
 def training_table_path(spark: SparkSession, data_dir: str, n_days: int = 90) -> str:
     return f"{output_dir(spark, data_dir)}/training_table_{n_days}d"
 
@@ -82,7 +87,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.model_inputs(build_training_table(spark, data_dir))
 
 
-_BOUNDS = f"""{TRANSACTIONS_CTE},
+HOLDOUT_CTES = """
 b AS (SELECT max(purchase_date) - 90 AS cutoff FROM tx),
 hist AS (SELECT tx.* FROM tx, b WHERE purchase_date <= cutoff),
 anchor AS (SELECT max(purchase_date) AS anchor FROM hist),
@@ -97,6 +102,8 @@ targets AS (
   SELECT customer_id, sum(amt) AS total, count(*) AS n
   FROM tx, b WHERE purchase_date > cutoff GROUP BY customer_id)"""
 
+_BOUNDS = f"{TRANSACTIONS_CTE},{HOLDOUT_CTES}"
+
 HOLDOUT_SPLIT_SQL = f"""
 WITH {_BOUNDS}
 SELECT purchase_id, customer_id, purchase_date,
@@ -124,12 +131,14 @@ MONETARY_FEATURES_SQL = f"""
 WITH {_BOUNDS}
 SELECT customer_id, transAmount_sum, transAmount_mean FROM rfm"""
 
-TRAINING_TABLE_SQL = f"""
-WITH {_BOUNDS}
+TRAINING_ROWS = """
 SELECT rfm.*, CAST(coalesce(total, 0) AS DOUBLE) AS trans_90_total,
        CAST(total IS NOT NULL AS INTEGER) AS trans_90_flag
 FROM rfm LEFT JOIN targets USING (customer_id)"""
 
+TRAINING_TABLE_SQL = f"""
+WITH {_BOUNDS}{TRAINING_ROWS}"""
+
 MODEL_INPUTS_SQL = f"""
 WITH {_BOUNDS}
 SELECT customer_id,
@@ -188,3 +197,13 @@ SELECT customer_id,
        count(*) AS frequency, CAST(sum(amt) AS DOUBLE) AS transAmount_sum,
        CAST(sum(amt) AS DOUBLE) / count(*) AS transAmount_mean
 FROM tx GROUP BY customer_id"""
+
+RFM_SCORES_SQL = f"""
+WITH r AS ({RFM_FULL_HISTORY_SQL}),
+s AS (
+  SELECT customer_id,
+         CAST(1 + (5 * (rank() OVER (ORDER BY recency) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+         CAST(1 + (5 * (rank() OVER (ORDER BY frequency) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+         CAST(1 + (5 * (rank() OVER (ORDER BY transAmount_sum) - 1)) // count(*) OVER () AS INTEGER) AS monetary_score
+  FROM r)
+SELECT *, concat(recency_score, frequency_score, monetary_score) AS rfm_cell FROM s"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.modeling.boosted import EmptyTrainingTable
 from spendcast.operators import holdout, incremental, ingest
 from spendcast.plans.common import memory_dir, output_dir
+from spendcast.plans.features import HOLDOUT_CTES, TRAINING_ROWS, TRAINING_TABLE_SQL, build_training_table
 from spendcast.sources import tables
 from spendcast.sources.logtext import classify_lines, read_text_log
 
@@ -69,6 +70,12 @@ def ingest_then_train(spark: SparkSession, data_dir: str, n_days: int = 90) -> D
     return training
 
 
+def compare_landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in which the training tables of the raw log and of the typed purchases differ."""
+    from_log, from_purchases = ingest_then_train(spark, data_dir), build_training_table(spark, data_dir)
+    return holdout.training_differences(from_log, from_purchases, ("from_log", "from_purchases"))
+
+
 _FIELDS = r"""
 f AS (
   SELECT line_id, file_name, line, regexp_extract_all(line, '[^ \t\n\r\f\x0B]+') AS fs
@@ -113,3 +120,22 @@ INGEST_PURCHASE_LOG_SQL = f"""
 WITH {_FIELDS}
 SELECT line_id, cid AS customer_id, d AS purchase_date, qty AS trans_number, amt AS trans_amount
 FROM c WHERE reason IS NULL"""
+
+INGEST_THEN_TRAIN_SQL = f"""
+WITH {_FIELDS},
+tx AS (SELECT cid AS customer_id, d AS purchase_date, amt FROM c WHERE reason IS NULL),{HOLDOUT_CTES}{TRAINING_ROWS}"""
+
+COMPARE_LANDING_PATHS_SQL = f"""
+WITH one AS (SELECT * FROM ({INGEST_THEN_TRAIN_SQL})), other AS (SELECT * FROM ({TRAINING_TABLE_SQL})),
+names AS (SELECT unnest(['recency', 'frequency', 'transAmount_sum', 'transAmount_mean',
+                         'trans_90_total', 'trans_90_flag']) AS column_name),
+both_sides AS (
+  SELECT customer_id, column_name,
+         CAST(CASE column_name WHEN 'recency' THEN one.recency WHEN 'frequency' THEN one.frequency
+              WHEN 'transAmount_sum' THEN one.transAmount_sum WHEN 'transAmount_mean' THEN one.transAmount_mean
+              WHEN 'trans_90_total' THEN one.trans_90_total ELSE one.trans_90_flag END AS DOUBLE) AS from_log,
+         CAST(CASE column_name WHEN 'recency' THEN other.recency WHEN 'frequency' THEN other.frequency
+              WHEN 'transAmount_sum' THEN other.transAmount_sum WHEN 'transAmount_mean' THEN other.transAmount_mean
+              WHEN 'trans_90_total' THEN other.trans_90_total ELSE other.trans_90_flag END AS DOUBLE) AS from_purchases
+  FROM one FULL JOIN other USING (customer_id), names)
+SELECT * FROM both_sides WHERE from_log IS DISTINCT FROM from_purchases"""

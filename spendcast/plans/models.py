@@ -10,21 +10,24 @@ what-if requests) tunes them only when no saved copy exists.
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.modeling import boosted, folds, importance, scoring, search
+from spendcast.modeling import boosted, drift, folds, importance, lift, scoring, search
 from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
-from spendcast.plans.features import TRAINING_TABLE_SQL, build_training_table
-from spendcast.session import table_written
+from spendcast.plans.features import RFM_FULL_HISTORY_SQL, TRAINING_TABLE_SQL, build_training_table
+from spendcast.session import path_lock, table_written
 from spendcast.sources import artifacts, tables
 
+T = TypeVar("T")
+
 DEFAULT_SETTINGS = TreeSettings()
 PREDICTION_COLUMNS = (
     "customer_id",
@@ -39,7 +42,6 @@ PREDICTION_COLUMNS = (
 )
 
 _models: dict[str, PipelineModel] = {}
-_lock = threading.RLock()
 
 
 def model_dir(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> str:
@@ -59,7 +61,7 @@ def fitted_model(
     Saved below the model folder and reloaded by later calls.
     """
     path = f"{model_dir(spark, data_dir, settings)}/fits/{kind}-{learning_rate!r}"
-    with _lock:
+    with path_lock(path):
         if path not in _models:
             model = _load(path) if table_written(spark, f"{path}-done") else None
             if model is None:
@@ -73,8 +75,10 @@ def fitted_model(
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, learning_rate: float) -> DataFrame:
-    training = build_training_table(spark, data_dir)
-    model = fitted_model(spark, data_dir, kind, learning_rate)
+    return _score_with(kind, fitted_model(spark, data_dir, kind, learning_rate), build_training_table(spark, data_dir))
+
+
+def _score_with(kind: str, model: PipelineModel, training: DataFrame) -> DataFrame:
     data = boosted.training_frame(training)
     if kind == SPEND:
         return boosted.predict_spend(model, data).select("customer_id", "pred_trans")
@@ -95,7 +99,7 @@ def _fold_scores(spark: SparkSession, data_dir: str, kind: str, settings: TreeSe
     """Fold scores of one kind of model (written once, then reused)."""
     root = model_dir(spark, data_dir, settings)
     path = f"{root}/{kind}_fold_scores"
-    with _lock:
+    with path_lock(path):
         if not table_written(spark, path):
             training = build_training_table(spark, data_dir)
             scores = search.fold_scores(training, f"{root}/{kind}_search", [kind], settings=settings)
@@ -103,11 +107,18 @@ def _fold_scores(spark: SparkSession, data_dir: str, kind: str, settings: TreeSe
     return spark.read.parquet(path)
 
 
+def _for_both(job: Callable[[str], T]) -> tuple[T, T]:
+    """``job`` for both kinds of model at once, so that one's last fits overlap with the other's."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        spend, propensity = pool.map(job, (SPEND, PROPENSITY))
+    return spend, propensity
+
+
 def cross_validation_fold_scores(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Held-out score per model, learning rate and fold."""
-    spend, propensity = (_fold_scores(spark, data_dir, kind, settings) for kind in (SPEND, PROPENSITY))
+    spend, propensity = _for_both(lambda kind: _fold_scores(spark, data_dir, kind, settings))
     return spend.unionByName(propensity)
 
 
@@ -116,17 +127,19 @@ def tuned_model(
 ) -> PipelineModel:
     """The tuned model of ``kind``: from memory, from its saved copy, or tuned now.
 
-    The tuning table is written after its model, so its presence marks a
-    finished stage.
+    The training rows are scored with the model as fitted, before it is saved.
+    The tuning table is written last, so its presence marks a finished stage.
     """
     root = model_dir(spark, data_dir, settings)
     path = f"{root}/{kind}_model"
-    with _lock:
+    with path_lock(path):
         if path not in _models:
             model = _load(path) if table_written(spark, f"{root}/{kind}_tuning") else None
             if model is None:
                 tuning = search.tuning_results(_fold_scores(spark, data_dir, kind, settings), kind)
-                model = boosted.fit(kind, build_training_table(spark, data_dir), search.best_rate(tuning), settings)
+                training = build_training_table(spark, data_dir)
+                model = boosted.fit(kind, training, search.best_rate(tuning), settings)
+                _score_with(kind, model, training).write.mode("overwrite").parquet(f"{root}/{kind}_fitted_scores")
                 model.write().overwrite().save(path)
                 tuning.coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
             _models[path] = model
@@ -158,7 +171,7 @@ def tune_propensity_model(spark: SparkSession, data_dir: str, settings: TreeSett
 def tuned_models(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> tuple[PipelineModel, PipelineModel]:
-    return tuned_model(spark, data_dir, SPEND, settings), tuned_model(spark, data_dir, PROPENSITY, settings)
+    return _for_both(lambda kind: tuned_model(spark, data_dir, kind, settings))
 
 
 def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -209,6 +222,31 @@ def forecast_next_90_days(spark: SparkSession, data_dir: str, settings: TreeSett
     )
 
 
+def _backtest_tables(
+    spark: SparkSession, data_dir: str, train_k: int, learning_rate: float, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The training table of an earlier cutoff, and the latest one scored by the models fitted on it.
+
+    Both split tables come from one pass over the log; the two models are fitted
+    concurrently. All is written and reused.
+    """
+    root = f"{model_dir(spark, data_dir, settings)}/backtest-{train_k}-{learning_rate!r}"
+    path, scored_path = f"{root}/tables", f"{root}/scored"
+    with path_lock(root):
+        if not table_written(spark, path):
+            tx = transactions(spark, data_dir)
+            splits = [h for h in holdout.rolling_cutoffs(holdout.purchase_days(tx)) if h.key in (0, train_k)]
+            aggs = holdout.period_aggregates(tx, splits, holdout.TRAINING_FIELDS)
+            holdout.training_rows(aggs, splits).write.mode("overwrite").parquet(path)
+        tables_ = spark.read.parquet(path)
+        train = tables_.where(F.col("key") == train_k).drop("key")
+        if not table_written(spark, scored_path):
+            spend, propensity = _for_both(lambda kind: boosted.fit(kind, train, learning_rate, settings))
+            test = boosted.training_frame(tables_.where(F.col("key") == 0))
+            boosted.score(spend, propensity, test).write.mode("overwrite").parquet(scored_path)
+    return train, spark.read.parquet(scored_path)
+
+
 def holdout_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -216,59 +254,64 @@ def holdout_backtest(
     learning_rate: float = 0.1,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Trains at an earlier cutoff and measures error and AUC on the latest split.
-
-    Both split tables come from one pass (written, to cut lineage); the two
-    models are fitted concurrently; the one-row result is written and reused.
-    """
-    root = f"{model_dir(spark, data_dir, settings)}/backtest-{train_k}-{learning_rate!r}"
-    result_path = f"{root}/result"
-    if table_written(spark, result_path):
-        return spark.read.parquet(result_path)
-    path = f"{root}/tables"
-    if not table_written(spark, path):
-        tx = transactions(spark, data_dir)
-        splits = [h for h in holdout.rolling_cutoffs(holdout.purchase_days(tx)) if h.key in (0, train_k)]
-        aggs = holdout.period_aggregates(tx, splits, holdout.TRAINING_FIELDS)
-        holdout.training_rows(aggs, splits).write.mode("overwrite").parquet(path)
-    tables_ = spark.read.parquet(path)
-    train = tables_.where(F.col("key") == train_k).drop("key")
-    test = tables_.where(F.col("key") == 0).drop("key")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        spend, propensity = pool.map(
-            lambda kind: boosted.fit(kind, train, learning_rate, settings), (SPEND, PROPENSITY)
-        )
-    scored = boosted.score(spend, propensity, boosted.training_frame(test)).cache()
-    train_mean = train.agg(F.avg("trans_90_total")).first()[0]
+    """Trains at an earlier cutoff and measures error and AUC on the latest split."""
+    train, scored = _backtest_tables(spark, data_dir, train_k, learning_rate, settings)
+    known = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("trans_90_total").alias("mean")).first()
     auc = segments.roc_auc_value(scored, "pred_prob", "trans_90_flag")
-    errors = scored.agg(
+    return scored.agg(
+        F.lit(known["rows"]).cast("long").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("pred_trans") - F.col("trans_90_total"))).alias("mae"),
-        F.avg(F.abs(F.lit(train_mean) - F.col("trans_90_total"))).alias("baseline_mae"),
-    ).first()
-    result = spark.createDataFrame(
-        [(train.count(), errors["test_rows"], errors["mae"], errors["baseline_mae"], auc)],
-        "train_rows long, test_rows long, mae double, baseline_mae double, auc double",
-    )
-    scored.unpersist()
-    result.coalesce(1).write.mode("overwrite").parquet(result_path)
-    return spark.read.parquet(result_path)
-
-
-def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saves and reloads both tuned models and scores with both copies side by side."""
-    spend, propensity = tuned_models(spark, data_dir)
-    root = f"{model_dir(spark, data_dir)}/reload_check"
-    spend.write().overwrite().save(f"{root}/spend")
-    propensity.write().overwrite().save(f"{root}/propensity")
-    spend2, propensity2 = PipelineModel.load(f"{root}/spend"), PipelineModel.load(f"{root}/propensity")
-    data = boosted.training_frame(build_training_table(spark, data_dir))
-    before = boosted.score(spend, propensity, data).select(
-        "customer_id", "recency", "frequency", "transAmount_sum", "transAmount_mean", "trans_90_total",
-        F.col("pred_trans").alias("pred_trans_before"), F.col("pred_prob").alias("pred_prob_before"),
+        F.avg(F.abs(F.lit(known["mean"]) - F.col("trans_90_total"))).alias("baseline_mae"),
+        F.lit(auc).cast("double").alias("auc"),
     )
-    after = boosted.score(spend2, propensity2, before)
-    return after.select("customer_id", "pred_trans", "pred_prob", "pred_trans_before", "pred_prob_before")
+
+
+def backtest_lift_by_decile(
+    spark: SparkSession,
+    data_dir: str,
+    train_k: int = 3,
+    learning_rate: float = 0.1,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Actual buyers and spend per tenth of the customers by predicted purchase chance, out of sample."""
+    return lift.lift_by_group(_backtest_tables(spark, data_dir, train_k, learning_rate, settings)[1])
+
+
+def customer_value_segments(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every customer's forecast with the action lists they are on and their ranks there; written for campaigns."""
+    forecast = forecast_next_90_days(spark, data_dir, settings).select("customer_id", "pred_trans", "pred_prob")
+    joined = segments.with_list_ranks(forecast, customer_action_lists(spark, data_dir, settings))
+    path = f"{model_dir(spark, data_dir, settings)}/segments"
+    joined.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of the customers and requests being scored are from the training data."""
+    usable = tables.score_requests(spark, data_dir).where(scoring.request_error().isNull())
+    scored = {
+        "forecast": holdout.rfm_full_history(transactions(spark, data_dir)),
+        "requests": usable.select(*[F.col(src).alias(f) for f, src in scoring.REQUEST_FEATURES.items()]),
+    }
+    return drift.input_drift(build_training_table(spark, data_dir), scored)
+
+
+def model_reload_rescore(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Scores of both saved models, loaded again, beside those the models gave when they were fitted."""
+    tuned_models(spark, data_dir, settings)
+    root = model_dir(spark, data_dir, settings)
+    spend, propensity = (PipelineModel.load(f"{root}/{kind}_model") for kind in (SPEND, PROPENSITY))
+    training = boosted.training_frame(build_training_table(spark, data_dir))
+    after = boosted.score(spend, propensity, training).select("customer_id", "pred_trans", "pred_prob")
+    for kind, score in ((SPEND, "pred_trans"), (PROPENSITY, "pred_prob")):
+        before = spark.read.parquet(f"{root}/{kind}_fitted_scores").withColumnRenamed(score, f"{score}_before")
+        after = after.join(before, "customer_id")
+    return after
 
 
 def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,3 +360,28 @@ SELECT customer_id, trans_90_flag,
        CAST((SELECT min(i) FROM bounds WHERE lab = -1 AND pos < upto) AS INTEGER) AS fold,
        CAST((SELECT min(i) FROM bounds WHERE lab = trans_90_flag AND lpos < upto) AS INTEGER) AS fold_stratified
 FROM r"""
+
+SCORING_INPUT_DRIFT_SQL = f"""
+WITH train AS ({TRAINING_TABLE_SQL}), forecast AS ({RFM_FULL_HISTORY_SQL}),
+valid AS (SELECT * FROM score_requests JOIN ({SCENARIO_VALIDATION_SQL}) USING (request_id) WHERE is_valid),
+t AS (UNPIVOT (SELECT recency, CAST(frequency AS DOUBLE) AS frequency, transAmount_sum, transAmount_mean FROM train)
+      ON COLUMNS(*) INTO NAME feature VALUE v),
+s AS (
+  SELECT 'forecast' AS scored_set, * FROM (
+    UNPIVOT (SELECT recency, CAST(frequency AS DOUBLE) AS frequency, transAmount_sum, transAmount_mean FROM forecast)
+    ON COLUMNS(*) INTO NAME feature VALUE v)
+  UNION ALL
+  SELECT 'requests', * FROM (
+    UNPIVOT (SELECT recency, frequency, trans_amount_sum AS transAmount_sum, trans_amount_mean AS transAmount_mean
+             FROM valid) ON COLUMNS(*) INTO NAME feature VALUE v)),
+keys AS (SELECT * FROM (VALUES ('forecast'), ('requests')) a(scored_set),
+         (VALUES ('recency'), ('frequency'), ('transAmount_sum'), ('transAmount_mean')) b(feature)),
+u AS (SELECT scored_set, feature, v, 1 AS a, 0 AS b FROM t JOIN keys USING (feature)
+      UNION ALL SELECT scored_set, feature, v, 0, 1 FROM s),
+r AS (SELECT *, sum(a) OVER w AS ca, sum(b) OVER w AS cb, sum(a) OVER g AS na, sum(b) OVER g AS nb,
+             min(v) FILTER (WHERE a = 1) OVER g AS lo, max(v) FILTER (WHERE a = 1) OVER g AS hi
+      FROM u WINDOW w AS (PARTITION BY scored_set, feature ORDER BY v), g AS (PARTITION BY scored_set, feature))
+SELECT scored_set, feature, CAST(coalesce(sum(b), 0) AS BIGINT) AS scored_rows,
+       max(CASE WHEN na > 0 AND nb > 0 THEN abs(ca / na - cb / nb) END) AS distance,
+       CAST(CASE WHEN max(na) > 0 THEN coalesce(sum(b) FILTER (WHERE v < lo OR v > hi), 0) END AS BIGINT) AS outside_rows
+FROM keys LEFT JOIN r USING (scored_set, feature) GROUP BY scored_set, feature"""

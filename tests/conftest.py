@@ -26,7 +26,6 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("spendcast-tests")
-        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
