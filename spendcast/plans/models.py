@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.modeling import boosted, drift, folds, importance, lift, scoring, search
+from spendcast.modeling import boosted, drift, folds, importance, lifetimes, lift, scoring, search
 from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
@@ -289,6 +289,11 @@ def customer_value_segments(
     return spark.read.parquet(path)
 
 
+def customer_active_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is still active, over their whole lifetime, from purchase dates alone."""
+    return lifetimes.active_probability(lifetimes.purchase_timing(transactions(spark, data_dir)))
+
+
 def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the features of the customers and requests being scored are from the training data."""
     usable = tables.score_requests(spark, data_dir).where(scoring.request_error().isNull())
