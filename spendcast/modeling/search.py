@@ -15,6 +15,8 @@ scores are a result of their own.
 
 from __future__ import annotations
 
+import functools
+import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,6 +38,12 @@ def default_parallelism(spark) -> int:
     return max(2, 2 * spark.sparkContext.defaultParallelism)
 
 
+@functools.cache
+def _slots(fits: int) -> threading.Semaphore:
+    """Lets ``fits`` run at once over all searches of this application."""
+    return threading.Semaphore(fits)
+
+
 def _held_out_score(kind: str, model, test: DataFrame) -> float | None:
     if kind == SPEND:
         scored = boosted.predict_spend(model, test)
@@ -77,20 +85,23 @@ def fold_scores(
         for r in data.groupBy(fold_col[kind]).count().collect()
     }
 
+    at_once = parallelism or default_parallelism(spark)
+
     def run(task):
         kind, rate, fold = task
         done = f"{folder}/scores/{kind}-{float(rate)!r}-{fold}"
         if table_written(spark, done):
             return tuple(spark.read.parquet(done).first())
         col = F.col(fold_col[kind])
-        model = boosted.pipeline(kind, rate, settings).fit(data.where(col != fold))
+        with _slots(at_once):
+            model = boosted.pipeline(kind, rate, settings).fit(data.where(col != fold))
         score = _held_out_score(kind, model, data.where(col == fold))
         result = (kind, float(rate), int(fold), sizes.get((kind, fold), 0), score)
         spark.createDataFrame([result], FOLD_SCORE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(done)
         return result
 
     tasks = [(kind, rate, fold) for kind in models for rate in rates for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(spark)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         results = list(pool.map(run, tasks))
     data.unpersist()
     return spark.createDataFrame(results, FOLD_SCORE_SCHEMA)
