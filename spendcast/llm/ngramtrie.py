@@ -1,8 +1,8 @@
 """Language-model scores from an n-gram trie in Elias-Fano levels.
 
 The first level holds the hash and count of every word of the training texts.
-Each further level holds, for every context of the level above, the words seen
-after it at least twice: monotone pointers say where a context's successors
+Each further level holds, for every context of the level above, all words seen
+after it: monotone pointers say where a context's successors
 begin, and a successor is searched relative to its context. Its probability is
 discounted and quantised to a byte, as is the weight with which a context falls
 back on the shorter one. The trie is split by hash into files in the folder
@@ -28,8 +28,7 @@ from spendcast.session import ensure_checkpoint_dir, shared_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text among the hashes of words
 DISCOUNT = 0.75
-LEAST = 2  # times that an n-gram must be seen to get an entry of its own
-RARE = np.uint32(0xFFFFFFFF)
+UNKNOWN = np.uint32(0xFFFFFFFF)  # stands for a word that the training texts don't have
 CHUNK = 1 << 22
 #: Decimal places that a byte's 255 steps cover, for successors and for fallback weights.
 SPAN = {"chance": 9.0, "fallback": 5.0}
@@ -77,7 +76,7 @@ class Trie:
             own = context[part] - self.starts[level][s]
             code = fallbacks[own]
             fallback[part] = _from_byte(code, "fallback")
-            asked = (code > 0) & (word[part] != RARE)  # a context with successors has a code above 0
+            asked = (code > 0) & (word[part] != UNKNOWN)  # a context with successors has a code above 0
             part, own = part[asked], own[asked]
             if not len(part):
                 continue
@@ -118,7 +117,7 @@ def _walk(trie: Trie, tokens: np.ndarray, first: np.ndarray, order: int) -> tupl
     distinct, back = np.unique(tokens, return_inverse=True)
     found, times = trie.find_words(distinct)
     word, count = found[back], times[back]
-    nodes, steps = [np.where(count >= LEAST, word, -1)], []
+    nodes, steps = [word], []
     start = np.zeros(len(tokens), dtype=bool)
     start[first[:-1]] = True
     for level in range(min(order - 1, len(trie.levels))):
@@ -127,7 +126,7 @@ def _walk(trie: Trie, tokens: np.ndarray, first: np.ndarray, order: int) -> tupl
         node, chance, fallback = np.full(len(tokens), -1), np.zeros(len(tokens)), np.ones(len(tokens))
         at = np.flatnonzero(context >= 0)
         if len(at):
-            after = np.where(nodes[0][at] >= 0, nodes[0][at], int(RARE))
+            after = np.where(nodes[0][at] >= 0, nodes[0][at], int(UNKNOWN))
             node[at], chance[at], fallback[at] = _per_pair(lambda c, w, level=level: trie.follow(level, c, w), context[at], after)
         nodes.append(node)
         steps.append((chance, fallback))
@@ -192,7 +191,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_level(source: DataFrame, level: int, shards: int, levels: tuple, starts: tuple) -> DataFrame:
-    """How often each word follows each context of ``level`` words; rare words count as one."""
+    """How often each word follows each context of ``level`` words."""
 
     def job(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = _trie(levels, starts)
@@ -210,8 +209,7 @@ def _count_level(source: DataFrame, level: int, shards: int, levels: tuple, star
                 context = np.concatenate([[-1], nodes[-1][:-1]]) if len(tokens) else nodes[-1]
                 context[first[:-1]] = -1
                 at = np.flatnonzero(context >= 0)
-                after = np.where(nodes[0][at] >= 0, nodes[0][at], int(RARE)).astype(np.uint64)
-                keys, counts = np.unique((context[at].astype(np.uint64) << np.uint64(32)) | after, return_counts=True)
+                keys, counts = np.unique((context[at].astype(np.uint64) << np.uint64(32)) | nodes[0][at].astype(np.uint64), return_counts=True)
                 held = _summed(np.append(held[0], keys), np.append(held[1], counts))
                 if len(held[0]) > 4_000_000:
                     yield send(*held)
@@ -229,8 +227,7 @@ def _level_writer(folder: str, level: int, starts: tuple, written: pa.Schema):
         keys, counts = _summed(keys, unpack(table["counts"], np.uint32).astype(np.int64))
         context = (keys >> np.uint64(32)).astype(np.int64)
         total = np.bincount(context, weights=counts, minlength=size)
-        kept = (counts >= LEAST) & (keys.astype(np.uint32) != RARE)
-        context, word, counts = context[kept], keys[kept].astype(np.uint32), counts[kept]
+        word = keys.astype(np.uint32)
         chance = (counts - DISCOUNT) / total[context]
         code = _to_byte(chance, "chance")
         fallback = 1 - np.bincount(context, weights=_from_byte(code, "chance"), minlength=size)

@@ -109,6 +109,26 @@ def test_language_model_counts_and_base_score(spark):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_language_model_knows_word_sequences_seen_once(spark):
+    rows = texts(letters="abcdefghijklmnop")
+    docs = documents(spark, rows)
+    tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None] for i, text, *_ in rows}
+    seen = Counter(tuple(words[k : k + n]) for i, words in tokens.items() if i % 3 for n in (1, 2, 3) for k in range(len(words) - n + 1))
+    after: dict[tuple, list[int]] = {}
+    for run, times in seen.items():
+        after.setdefault(run[:-1], []).append(times)
+    norm = sum(after[()]) + len(after[()]) + 1
+    for r in score_texts(docs, docs.where("doc_id % 3 > 0")).collect():
+        words, expected = tokens[r.doc_id], 0.0
+        for k in range(len(words)):
+            chance = (seen[(words[k],)] + 1) / norm
+            for context in (tuple(words[k - n : k]) for n in (1, 2) if n <= k):
+                if times := after.get(context):
+                    chance = max(seen[(*context, words[k])] - 0.75, 0) / sum(times) + 0.75 * len(times) / sum(times) * chance
+            expected += log10(chance)
+        assert r.score == pytest.approx(expected, abs=0.03 * len(words))  # probabilities are kept in steps of 8 %
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary file in TOKENIZER_DIR")
 def test_token_counts_of_all_prefixes_match_the_library(spark):
     from tokenizers import Tokenizer
