@@ -1,10 +1,10 @@
 """Find copies of benchmark items in training documents, edited ones too.
 
-Runs of a few words of an item are seeds. Those that are common in the corpus
-for their item say little and are left out, so at least the rarer half of each
-item's seeds remains. Where a document has a seed, the item is aligned with the
-words around it by Smith-Waterman, and the share of the item that the alignment
-recovers is the score.
+Runs of a few words of an item are seeds. Where a document has one, the item is
+aligned with the words around it by Smith-Waterman, and the share of the item
+that the alignment recovers is the score. Common seeds count like rare ones, as
+an edited copy may have no others; where the words around a seed have too few
+of the item's words for the least score, the alignment is saved.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from spendcast.llm.words import Words, find_words, run_hashes, text_chunks
 
 SEED_WORDS = 3
-#: A seed is common if it is in over this many times as many documents as its item's median seed.
-COMMON = 10
 
 
 @dataclass
@@ -121,37 +119,14 @@ def find_leaks(
 
 def _find_block(source: DataFrame, items: Items, least_score: float, result: str) -> DataFrame:
     lengths = sorted({min(SEED_WORDS, len(w)) for w in items.words if len(w)})
-    seeds = items.seeds
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(len(seeds), dtype=np.int64)
-        for batch in batches:
-            for _, words in _words(batch.column(1)):
-                at, seed = _hits(words, seeds, lengths)
-                text = np.searchsorted(words.first, at, side="right")
-                documents += np.bincount(np.unique(text * len(seeds) + seed) % len(seeds), minlength=len(seeds))
-        full = np.flatnonzero(documents)
-        yield pa.RecordBatch.from_pydict({"seed": full, "n": documents[full]})
-
-    frequency = np.zeros(len(seeds))
-    if len(seeds):
-        for r in source.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-            frequency[r.seed] = r.n
-    uses = items.uses
-    if len(uses):
-        by_item = uses[np.argsort(uses[:, 1], kind="stable")]
-        item, first = np.unique(by_item[:, 1], return_index=True)
-        median = np.zeros(len(items.words))
-        median[item] = [np.median(x) for x in np.split(frequency[by_item[:, 0]], first[1:])]
-        uses = uses[frequency[uses[:, 0]] <= COMMON * np.maximum(median[uses[:, 1]], 1)]
-    kept = np.unique(uses[:, 0])
-    rare, first_use = seeds[kept], np.searchsorted(uses[:, 0], np.append(kept, len(seeds)))
+    seeds, uses = items.seeds, items.uses
+    first_use = np.searchsorted(uses[:, 0], np.arange(len(seeds) + 1))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, words in _words(batch.column(1)) if len(rare) else ():
-                at, seed = _hits(words, rare, lengths)
+            for row, words in _words(batch.column(1)) if len(seeds) else ():
+                at, seed = _hits(words, seeds, lengths)
                 n = first_use[seed + 1] - first_use[seed]
                 place = np.repeat(at, n)
                 item = uses[np.repeat(first_use[seed] + n - np.cumsum(n), n) + np.arange(n.sum()), 1]
@@ -182,6 +157,8 @@ def _aligned(words: Words, items: Items, text: np.ndarray, item: np.ndarray, pla
         t, i, n = int(text[a]), int(item[a]), int(size[a])
         low = max(int(words.first[t]), int(place[a]) - 2 * n)
         region = words.hashes[low : min(int(words.first[t + 1]), int(place[b - 1]) + 2 * n + SEED_WORDS)]
+        if np.isin(items.words[i], region).sum() / n < least_score:  # no alignment has more matches
+            continue
         points, end = align(items.words[i], region)
         score = points / n
         if score >= least_score and score > best.get((t, i), (0.0,))[0]:

@@ -180,6 +180,14 @@ def test_leaks_are_found_exact_and_edited_but_not_by_common_words(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_many_equal_edited_copies(spark):
+    words = [f"w{k}" for k in range(1, 21)]
+    edited = " ".join("other" if k in (4, 8, 12, 16) else f"w{k}" for k in range(1, 21))
+    docs = spark.createDataFrame([(i, f"before {edited} after") for i in range(40)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_leaks(docs, items).collect()) == [(i, 7, 0.6, 1, 20) for i in range(40)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = texts(count=400)
     out = mix_sources(documents(spark, rows), shard_words=500).collect()
