@@ -2,13 +2,15 @@
 
 Every paragraph passes points for its length and commas on to the elements
 around it, the further away the fewer, and an element loses points for text
-that is links. The element with most points holds the article; what stands
-beside it and scores well belongs to it too.
+that is links. The element with most points holds the article. If the page marks
+its article, what stands beside it must score well to belong to it too; if not,
+titles, short sections and all else outside furniture stay, except lists of links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -140,6 +142,27 @@ def _in_article(element: _Element | None) -> bool:
     return False
 
 
+def _without_link_lists(blocks: list[tuple[_Element, str, int]], best: _Element) -> list[str]:
+    """The texts in ``best``, and those beside it or its ancestors in elements that are not mostly links."""
+    around: set[int] = set()
+    up: _Element | None = best
+    while up is not None:
+        around.add(id(up))
+        up = up.parent
+    places = []
+    size: Counter[int] = Counter()
+    links: Counter[int] = Counter()
+    for i, (element, text, linked) in enumerate(blocks):
+        beside = element
+        while id(beside) not in around and beside.parent is not None and id(beside.parent) not in around:
+            beside = beside.parent
+        place = -i - 1 if id(beside) in around else id(beside)  # loose text is judged by itself
+        places.append(place)
+        size[place] += len(text)
+        links[place] += linked
+    return [text for (element, text, _), place in zip(blocks, places, strict=True) if element.within(best) or 2 * links[place] < size[place]]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one a line. Empty if the page has none."""
     blocks, root = _blocks(html)
@@ -161,7 +184,9 @@ def main_text(html: str) -> str:
     article = best
     while article is not None and article.tag not in ("article", "main"):
         article = article.parent
-    best = article or best
+    if article is None:
+        return "\n".join(_without_link_lists(blocks, best))
+    best = article
     least = max(10.0, 0.2 * best.score())
     kept: dict[int, bool] = {}
 

@@ -245,6 +245,17 @@ def test_article_is_kept_and_furniture_dropped(spark):
     }
 
 
+def test_pages_of_plain_elements_keep_titles_and_short_sections():
+    long = "A long paragraph, with commas, and more words than any other part of the page has to offer."
+    links = '<div><a href="/1">One page</a> <a href="/2">Another page</a></div>'
+    page = (
+        f"<body>{links}<div><h1>Title</h1><p>Short lead.</p><div><h2>First</h2><div>{f'<p>{long}</p>' * 4}</div></div>"
+        f"<pre>x = 1</pre><blockquote>Quoted.</blockquote><div><h2>Second</h2><div>Brief.</div></div>{links}</div>"
+    )
+    assert main_text(page).split("\n") == ["Title", "Short lead.", "First", *[long] * 4, "x = 1", "Quoted.", "Second", "Brief."]
+    assert main_text(f"<div><h1>Title</h1><div>{long}</div></div>") == f"Title\n{long}"
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert remove_repeats(docs).count() == near_duplicate_groups(docs).count() == mix_sources(docs).count() == 0
