@@ -27,9 +27,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
 
 
 def without_copies(examples: DataFrame, run: int = 5) -> DataFrame:
-    """One example (id, text, label) of each group of near copies, the one with the smallest id.
+    """One example (id, text, label) of each group of near copies with one label, the one with the smallest id.
 
-    Copies would make any word of theirs look like a sign of their label. Two
+    Copies would make any word of theirs look like a sign of their label. Those
+    with different labels all stay, as what they differ in tells the labels apart. Two
     texts count as copies if they agree in the smallest hash of their runs of
     words, under either of two orders of the hashes.
     """
@@ -50,7 +51,7 @@ def without_copies(examples: DataFrame, run: int = 5) -> DataFrame:
     kind = examples.schema["id"].dataType.simpleString()
     out = examples.select("id", "text", "label").mapInArrow(job, f"id {kind}, text string, label int, k1 long, k2 long")
     for key in ("k1", "k2"):
-        out = out.groupBy(key).agg(F.min_by(F.struct("id", "text", "label", "k1", "k2"), "id").alias("x")).select("x.*")
+        out = out.groupBy(key, F.col("label").alias("_label")).agg(F.min_by(F.struct("id", "text", "label", "k1", "k2"), "id").alias("x")).select("x.*")
     return out.select("id", "text", "label")
 
 

@@ -157,8 +157,8 @@ def choose_features(examples: DataFrame, least_count: int = 5, least_z: float =
 def score_toxicity(docs: DataFrame, examples: DataFrame, k: int = 15, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probability that a text has label 1, with the examples that say so.
 
-    ``examples`` (id, text, label) is a bounded sample, of which near copies count
-    once; its index goes to every task. Returns (id, score, evidence) for each row, the evidence being the ids
+    ``examples`` (id, text, label) is a bounded sample, of which near copies with
+    one label count once; its index goes to every task. Returns (id, score, evidence) for each row, the evidence being the ids
     of the nearest examples, nearest first. A text without any feature, such as
     a null or empty one, has no neighbours and scores as such examples do.
     Without examples of both labels every text scores alike.

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from spendcast.llm.calibration import labelled_sample
+from spendcast.llm.calibration import labelled_sample, without_copies
 from spendcast.llm.decontamination import find_leaks
 from spendcast.llm.htmltext import extract_text, main_text
 from spendcast.llm.mixing import mix_sources
@@ -226,6 +226,13 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.score for r in score_toxicity(docs, examples.limit(0)).collect()} == {0.25}
 
 
+def test_near_copies_with_different_labels_both_teach(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text, 0), (2, text, 0), (3, text, 1), (4, text, 1), (5, "another text of a few words", 0)]
+    examples = spark.createDataFrame(rows, "id long, text string, label int")
+    assert sorted((r.id, r.label) for r in without_copies(examples).collect()) == [(1, 0), (3, 1), (5, 0)]
+
+
 def test_quality_of_held_out_texts(spark):
     docs, examples = _labelled(spark, lambda t: "A good line comes first.\n" + t.replace(" ", " | "))
     assert _held_out_accuracy(score_quality(docs, examples)) > 0.97
