@@ -11,10 +11,10 @@ Layout:
 * ``sources``    readers for typed purchase tables and raw text logs
 * ``functions``  column expressions (money, dates, display text)
 * ``operators``  DataFrame -> DataFrame building blocks
-* ``modeling``   MLlib boosted trees: folds, search, importance, scoring
+* ``modeling``   boosted trees: growing, folds, search, importance, scoring
 * ``plans``      jobs over a data folder: queries, writers, the full run
 * ``streaming``  Structured Streaming versions of the incremental jobs
 * ``llm``        preparation of text corpora, independent of the rest
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

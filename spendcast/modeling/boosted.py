@@ -1,47 +1,37 @@
 """The two models: a spend regressor and a purchase classifier.
 
-Both are MLlib gradient-boosted trees over the four RFM features in a fixed
-order (recency, frequency, transAmount_sum, transAmount_mean), wrapped with
-their feature assembler in a ``PipelineModel`` so a saved model scores any
-table with those columns. Training is distributed: each tree level is one
-pass that aggregates split statistics per partition.
-
-Learning rate. MLlib fits each regression tree to the negative gradient of
-its squared error, which is twice the residual, so ``stepSize`` is set to
-half the learning rate: one step then moves a prediction by
-``learning_rate x residual``. The classifier passes the rate unchanged.
-Its ``probability`` column is the class-1 probability.
+Both are boosted trees over the four RFM features in a fixed order (recency,
+frequency, transAmount_sum, transAmount_mean), grown by
+:func:`spendcast.modeling.growing.fit_together`. The regressor fits trans_90_total
+by squared error, the classifier trans_90_flag by logistic loss.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.session import ensure_checkpoint_dir, fingerprint
+from spendcast.modeling.growing import Fit, fit_together
+from spendcast.modeling.trees import Ensemble
+from spendcast.session import fingerprint
 
 FEATURES = ("recency", "frequency", "transAmount_sum", "transAmount_mean")
 SPEND_LABEL = "trans_90_total"
 FLAG_LABEL = "trans_90_flag"
 SPEND, PROPENSITY = "spend", "propensity"
+KINDS = (SPEND, PROPENSITY)
 LEARNING_RATES = (0.01, 0.1, 0.3, 0.5)
 
-# Trees between two checkpoints of the running predictions. The driver sends all
-# trees since the last checkpoint with every stage, which is what a fit on a table
-# of ordinary size waits for; the result does not depend on it.
-CHECKPOINT_INTERVAL = 2
-
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Size of the boosted ensembles; defaults are 100 trees of depth 6."""
+    """Size of the boosted ensembles; defaults are 100 trees of depth 6.
+
+    Growing uses no random numbers; ``seed`` only tells apart the outputs of runs.
+    """
 
     trees: int = 100
     depth: int = 6
@@ -58,80 +48,58 @@ class EmptyTrainingTable(ValueError):
     """Raised when there is nothing to train on."""
 
 
-def _assembler(kind: str) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol=f"{kind}_features", handleInvalid="error")
-
-
-def spend_pipeline(learning_rate: float, settings: TreeSettings = TreeSettings()) -> Pipeline:
-    """Boosted regression trees of trans_90_total, squared error."""
-    gbt = GBTRegressor(
-        featuresCol=f"{SPEND}_features",
-        labelCol=SPEND_LABEL,
-        predictionCol="pred_trans",
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        stepSize=learning_rate / 2.0,
-        seed=settings.seed,
-        checkpointInterval=CHECKPOINT_INTERVAL,
-    )
-    return Pipeline(stages=[_assembler(SPEND), gbt])
-
-
-def propensity_pipeline(learning_rate: float, settings: TreeSettings = TreeSettings()) -> Pipeline:
-    """Boosted classification trees of trans_90_flag, logistic loss."""
-    gbt = GBTClassifier(
-        featuresCol=f"{PROPENSITY}_features",
-        labelCol="_flag_label",
-        predictionCol="_flag_prediction",
-        lossType="logistic",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        stepSize=learning_rate,
-        seed=settings.seed,
-        checkpointInterval=CHECKPOINT_INTERVAL,
-    )
-    gbt.setProbabilityCol("_flag_probability").setRawPredictionCol("_flag_raw")
-    return Pipeline(stages=[_assembler(PROPENSITY), gbt])
-
-
-def pipeline(kind: str, learning_rate: float, settings: TreeSettings = TreeSettings()) -> Pipeline:
-    return spend_pipeline(learning_rate, settings) if kind == SPEND else propensity_pipeline(learning_rate, settings)
+def fit_of(kind: str, learning_rate: float, fold: str | None = None, held_out: int | None = None) -> Fit:
+    """What to grow for a model of ``kind``, on all rows or without one fold."""
+    label = SPEND_LABEL if kind == SPEND else FLAG_LABEL
+    return Fit(kind, label, kind == PROPENSITY, float(learning_rate), fold, held_out)
 
 
-def training_frame(training: DataFrame) -> DataFrame:
-    """Feature and label columns typed for MLlib (doubles)."""
+def training_frame(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Feature and label columns as numbers."""
     return training.select(
         "customer_id",
-        *[F.col(c).cast("double").alias(c) for c in FEATURES],
+        *[F.col(c).cast("double").alias(c) for c in features],
         F.col(SPEND_LABEL).cast("double").alias(SPEND_LABEL),
         F.col(FLAG_LABEL).cast("int").alias(FLAG_LABEL),
-        F.col(FLAG_LABEL).cast("double").alias("_flag_label"),
     )
 
 
-def fit(kind: str, training: DataFrame, learning_rate: float, settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fits one model on a training table (refuses an empty table)."""
-    data = training_frame(training)
-    if data.limit(1).count() == 0:
+def fit_kinds(
+    training: DataFrame,
+    learning_rate: float,
+    settings: TreeSettings = TreeSettings(),
+    kinds: Sequence[str] = KINDS,
+    features: Sequence[str] = FEATURES,
+) -> dict[str, Ensemble]:
+    """One model per kind on the whole training table, grown together (refuses an empty table)."""
+    data = training_frame(training, features)
+    if data.isEmpty():
         raise EmptyTrainingTable("the training table is empty; there is nothing to train on")
-    ensure_checkpoint_dir(training.sparkSession)
-    return pipeline(kind, learning_rate, settings).fit(data)
+    fits = [fit_of(kind, learning_rate) for kind in kinds]
+    grown, _ = fit_together(data, fits, features, settings.trees, settings.depth, settings.bins)
+    return {fit.kind: grown[fit] for fit in fits}
+
+
+def fit(kind: str, training: DataFrame, learning_rate: float, settings: TreeSettings = TreeSettings()) -> Ensemble:
+    """One model of ``kind`` on the whole training table."""
+    return fit_kinds(training, learning_rate, settings, (kind,))[kind]
+
+
+def chance(log_odds: Column) -> Column:
+    """The probability that belongs to the classifier's raw score."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_spend(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``pred_trans`` (unclipped; may be negative)."""
-    return model.transform(df).drop(f"{SPEND}_features")
+def predict_spend(model: Ensemble, df: DataFrame) -> DataFrame:
+    """Adds ``pred_trans`` (unclipped; may be negative; null if a feature is missing)."""
+    return df.withColumn("pred_trans", model.score_column())
 
 
-def predict_propensity(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``pred_prob``, the class-1 probability."""
-    out = model.transform(df).withColumn("pred_prob", vector_to_array("_flag_probability")[1])
-    return out.drop(f"{PROPENSITY}_features", "_flag_probability", "_flag_raw", "_flag_prediction")
+def predict_propensity(model: Ensemble, df: DataFrame) -> DataFrame:
+    """Adds ``pred_prob``, the probability of a purchase (null if a feature is missing)."""
+    return df.withColumn("pred_prob", chance(model.score_column()))
 
 
-def score(spend: PipelineModel, propensity: PipelineModel, df: DataFrame) -> DataFrame:
+def score(spend: Ensemble, propensity: Ensemble, df: DataFrame) -> DataFrame:
     """Adds both predictions to every row; other columns pass through."""
     return predict_propensity(propensity, predict_spend(spend, df))

@@ -6,9 +6,9 @@ mix: with all labels sorted ascending, fold i gets as many 0s and 1s as
 positions i, i+k, i+2k, ... of that list hold, and within each label the
 customers fill fold 0, then 1, and so on in customer_id order.
 
-Positions come from the distributed :func:`global_rank`; fold boundaries are
-computed from two or three counts on the driver and applied as a ``CASE``
-expression, so assigning folds is a narrow projection.
+One distributed sort counts the rows of each label up to every customer, which gives
+both positions; fold boundaries are computed from two or three counts on the driver
+and applied as a ``CASE`` expression.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.ranking import global_rank
+from spendcast.operators.ranking import running_totals
 
 
 def plain_fold_sizes(n: int, k: int = 5) -> list[int]:
@@ -53,19 +53,14 @@ def assign_folds(training: DataFrame, k: int = 5, label: str = "trans_90_flag")
     """Adds ``fold`` (plain) and ``fold_stratified`` (on ``label``), 0..k-1."""
     base = training.select("customer_id", F.col(label).cast("int").alias(label))
     counts = {int(r[0]): int(r[1]) for r in base.groupBy(label).count().collect()}
-    n = sum(counts.values())
-    by_id = global_rank(base, [F.col("customer_id")], "_pos")
-    by_label = global_rank(base, [F.col("customer_id")], "_pos_in_label", group=label)
-    strat = stratified_fold_sizes(counts, k)
-    strat_expr = None
-    for lab, sizes in strat.items():
-        cond = F.col(label) == F.lit(lab)
-        fold = fold_of(F.col("_pos_in_label"), sizes)
-        strat_expr = F.when(cond, fold) if strat_expr is None else strat_expr.when(cond, fold)
-    plain = by_id.select("customer_id", fold_of(F.col("_pos"), plain_fold_sizes(n, k)).alias("fold"))
-    stratified = by_label.select(
-        "customer_id", label, (strat_expr if strat_expr is not None else F.lit(0)).alias("fold_stratified")
-    )
-    return stratified.join(plain, "customer_id").select(
-        "customer_id", label, F.col("fold").cast("int"), F.col("fold_stratified").cast("int")
-    )
+    seen = {lab: f"_seen_{i}" for i, lab in enumerate(sorted(counts))}
+    marks = [(F.col(label) == lab).cast("long").alias(c) for lab, c in seen.items()]
+    placed = running_totals(base.select("*", *marks), list(seen.values()), [], "customer_id")
+    position, stratified = F.lit(0), F.lit(0)
+    for lab, sizes in stratified_fold_sizes(counts, k).items():
+        upto = F.col(f"{seen[lab]}_upto")
+        position = position + upto
+        stratified = F.when(F.col(label) == lab, fold_of(upto, sizes)).otherwise(stratified)
+    plain = fold_of(position, plain_fold_sizes(sum(counts.values()), k))
+    folds = [plain.cast("int").alias("fold"), stratified.cast("int").alias("fold_stratified")]
+    return placed.select("customer_id", label, *folds)

@@ -1,11 +1,7 @@
-"""Feature importance of saved boosted-tree models: average gain per split.
+"""Feature importance of saved models: average gain per split.
 
-A saved MLlib tree ensemble stores its nodes as Parquet under the model
-stage's ``data`` folder (``treeID`` and ``nodeData`` with ``gain``,
-``rawCount``, ``leftChild`` and ``split.featureIndex``). The importance of a
-feature is the mean, over the internal nodes that split on it, of the node's
-loss reduction: its impurity gain (a per-row reduction) times the rows it
-splits. Features a model never splits on are absent. The values are not
+The importance of a feature is the mean loss reduction over the tree nodes that
+split on it. Features a model never splits on are absent. The values are not
 normalised.
 """
 
@@ -15,24 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendcast.modeling.boosted import FEATURES
-
-
-def split_gains(spark: SparkSession, model_path: str) -> DataFrame:
-    """One row per split node of the saved model: feature index and loss reduction."""
-    nodes = spark.read.parquet(f"{model_path}/stages/*GBT*/data")
-    return nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"),
-    )
+from spendcast.modeling.trees import feature_gains
 
 
 def feature_importance(spark: SparkSession, model_path: str, model_name: str) -> DataFrame:
     """``model, feature, value, rank``: average gain per used feature, rank 1 highest."""
-    names = F.element_at(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature_index") + 1)
-    per_feature = split_gains(spark, model_path).groupBy("feature_index").agg(F.avg("gain").alias("value"))
     w = Window.partitionBy("model").orderBy(F.col("value").desc(), F.col("feature").asc())
-    return (
-        per_feature.select(F.lit(model_name).alias("model"), names.alias("feature"), "value")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-    )
+    gains = feature_gains(spark.read.parquet(model_path))
+    ranked = gains.select(F.lit(model_name).alias("model"), "feature", "value")
+    return ranked.withColumn("rank", F.row_number().over(w).cast("int"))

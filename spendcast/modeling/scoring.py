@@ -4,19 +4,18 @@ Requests carry the four model inputs. A request is usable when all four are
 present (not null, not NaN) and recency is at most 0 (recency counts days
 back from the reference day). Zero or fractional frequency, negative amounts
 and sums that disagree with the mean are accepted as given. Unusable rows
-get null scores and an ``error``; only usable values ever reach a model,
-because the assembler would either fail on nulls or silently score them.
+get null scores and an ``error``; only usable values ever reach a model.
 Scoring is a narrow ``transform``: no shuffle, any number of requests.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.display import money_text, percent_text
 from spendcast.modeling import boosted
+from spendcast.modeling.trees import Ensemble
 
 # Request columns holding the model inputs, in model order.
 REQUEST_FEATURES = {
@@ -49,7 +48,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, spend: PipelineModel, propensity: PipelineModel) -> DataFrame:
+def score_requests(requests: DataFrame, spend: Ensemble, propensity: Ensemble) -> DataFrame:
     """Validates and scores every request; adds display text of both scores."""
     checked = requests.withColumn("error", request_error())
     ok = F.col("error").isNull()
@@ -60,7 +59,6 @@ def score_requests(requests: DataFrame, spend: PipelineModel, propensity: Pipeli
             F.when(ok, F.col(src).cast("double")).otherwise(F.lit(0.0)).alias(feat)
             for feat, src in REQUEST_FEATURES.items()
         ],
-        F.lit(0.0).alias(boosted.SPEND_LABEL),
     )
     scored = boosted.score(spend, propensity, inputs)
     pred_trans = F.when(ok, F.col("pred_trans"))

@@ -4,107 +4,73 @@ For every model, learning rate and fold, a model is fitted on the other
 folds and scored on the held-out one: minus the mean absolute error for the
 spend regressor (plain folds), ROC AUC with ties as one half for the
 purchase classifier (stratified folds). The rate with the highest mean score
-wins, the earliest listed on ties, and is refitted on all rows.
+wins, the earliest listed on ties, and its model is the one fitted on all rows.
 
-The fits are independent Spark jobs, so they are submitted from a pool of
-driver threads and share the executors, as ``CrossValidator`` does with its
-``parallelism``; the written training table is cached once for all of them. Per-fold
-scores are kept (``CrossValidator`` only keeps their mean) because the fold
-scores are a result of their own.
+All these fits, those on all rows included, grow together (see
+:mod:`spendcast.modeling.growing`).
 """
 
 from __future__ import annotations
 
-import functools
-import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.modeling import boosted
-from spendcast.modeling.boosted import FLAG_LABEL, PROPENSITY, SPEND, SPEND_LABEL, TreeSettings
+from spendcast.modeling.boosted import FLAG_LABEL, KINDS, PROPENSITY, SPEND, TreeSettings
 from spendcast.modeling.folds import assign_folds
-from spendcast.operators.segments import roc_auc_value
+from spendcast.modeling.growing import Fit, fit_together
+from spendcast.modeling.trees import Ensemble
+from spendcast.operators.segments import grouped_roc_auc
 from spendcast.session import table_written
 
 FOLD_SCORE_SCHEMA = "model string, learning_rate double, fold int, test_rows long, score double"
 TUNING_SCHEMA = "learning_rate double, mean_score double, is_best boolean"
+FOLD_COLUMN = {SPEND: "fold", PROPENSITY: "fold_stratified"}
 
 
-def default_parallelism(spark) -> int:
-    """Concurrent fits: two per core, as a fit waits for the driver about as long as it computes."""
-    return max(2, 2 * spark.sparkContext.defaultParallelism)
+def _held_out_scores(held_out: DataFrame, fits: list[Fit]) -> dict[int, tuple[int, float | None]]:
+    """Rows and score per fit: minus the mean absolute error, or ROC AUC (None with one class)."""
+    held_out = held_out.persist()
+    error = F.avg(F.abs(F.col("score") - F.col("label")))
+    found = {r[0]: (r[1], -r[2]) for r in held_out.groupBy("fit").agg(F.count("*"), error).collect()}
+    logistic = [i for i, f in enumerate(fits) if f.logistic]
+    if logistic:
+        chances = held_out.where(F.col("fit").isin(logistic)).withColumn("score", boosted.chance(F.col("score")))
+        auc = {r["fit"]: r["auc"] for r in grouped_roc_auc(chances, "score", "label", "fit").collect()}
+        found |= {i: (found[i][0], auc.get(i)) for i in logistic if i in found}
+    held_out.unpersist()
+    return found
 
 
-@functools.cache
-def _slots(fits: int) -> threading.Semaphore:
-    """Lets ``fits`` run at once over all searches of this application."""
-    return threading.Semaphore(fits)
-
-
-def _held_out_score(kind: str, model, test: DataFrame) -> float | None:
-    if kind == SPEND:
-        scored = boosted.predict_spend(model, test)
-        mae = scored.agg(F.avg(F.abs(F.col("pred_trans") - F.col(SPEND_LABEL)))).first()[0]
-        return None if mae is None else -float(mae)
-    scored = boosted.predict_propensity(model, test)
-    return roc_auc_value(scored, "pred_prob", FLAG_LABEL)
-
-
-def fold_scores(
+def search_rates(
     training: DataFrame,
     folder: str,
-    models: Sequence[str] = (SPEND, PROPENSITY),
+    kinds: Sequence[str] = KINDS,
     rates: Sequence[float] = boosted.LEARNING_RATES,
     settings: TreeSettings = TreeSettings(),
     k: int = 5,
-    parallelism: int | None = None,
-) -> DataFrame:
-    """Held-out score per model, learning rate and fold.
-
-    The training table with its folds is written to ``folder`` and read back,
-    so its partitions follow its size and not the shuffles before it: a fit
-    runs hundreds of jobs over them. Each score is written there too as soon
-    as it is known, and a search that was stopped goes on with the others.
+) -> tuple[DataFrame, dict[tuple[str, float], Ensemble]]:
+    """Held-out score per model, learning rate and fold, and the models fitted on all rows.
+
+    The training table with its folds is written to ``folder`` first, so that all
+    fits see the same rows. Refuses an empty table.
     """
     spark = training.sparkSession
-    if training.limit(1).count() == 0:
-        raise boosted.EmptyTrainingTable("the training table is empty; there is nothing to train on")
     table = f"{folder}/table"
     if not table_written(spark, table):
         folds = assign_folds(training, k).drop(FLAG_LABEL)
-        with_folds = boosted.training_frame(training).join(folds, "customer_id")
-        with_folds.repartition("customer_id").write.mode("overwrite").parquet(table)
-    data = spark.read.parquet(table).cache()
-    fold_col = {SPEND: "fold", PROPENSITY: "fold_stratified"}
-    sizes = {
-        (kind, int(r[0])): int(r[1])
-        for kind in models
-        for r in data.groupBy(fold_col[kind]).count().collect()
-    }
-
-    at_once = parallelism or default_parallelism(spark)
-
-    def run(task):
-        kind, rate, fold = task
-        done = f"{folder}/scores/{kind}-{float(rate)!r}-{fold}"
-        if table_written(spark, done):
-            return tuple(spark.read.parquet(done).first())
-        col = F.col(fold_col[kind])
-        with _slots(at_once):
-            model = boosted.pipeline(kind, rate, settings).fit(data.where(col != fold))
-        score = _held_out_score(kind, model, data.where(col == fold))
-        result = (kind, float(rate), int(fold), sizes.get((kind, fold), 0), score)
-        spark.createDataFrame([result], FOLD_SCORE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(done)
-        return result
-
-    tasks = [(kind, rate, fold) for kind in models for rate in rates for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
-        results = list(pool.map(run, tasks))
-    data.unpersist()
-    return spark.createDataFrame(results, FOLD_SCORE_SCHEMA)
+        boosted.training_frame(training).join(folds, "customer_id").write.mode("overwrite").parquet(table)
+    data = spark.read.parquet(table)
+    if data.isEmpty():
+        raise boosted.EmptyTrainingTable("the training table is empty; there is nothing to train on")
+    held = [boosted.fit_of(kind, r, FOLD_COLUMN[kind], fold) for kind in kinds for r in rates for fold in range(k)]
+    whole = [boosted.fit_of(kind, r) for kind in kinds for r in rates]
+    grown, left = fit_together(data, held + whole, boosted.FEATURES, settings.trees, settings.depth, settings.bins)
+    found = _held_out_scores(left, held)
+    rows = [(f.kind, f.learning_rate, f.held_out, *found.get(i, (0, None))) for i, f in enumerate(held)]
+    return spark.createDataFrame(rows, FOLD_SCORE_SCHEMA), {(f.kind, f.learning_rate): grown[f] for f in whole}
 
 
 def tuning_results(scores: DataFrame, kind: str, rates: Sequence[float] = boosted.LEARNING_RATES) -> DataFrame:

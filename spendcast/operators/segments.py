@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.display import money_text, percent_text
-from spendcast.operators.ranking import global_rank, top_k
+from spendcast.operators.ranking import global_rank, running_totals, top_k
 
 LIST_COLUMNS = ("rank", "customer_id", "pred_trans", "pred_prob", "recency", "trans_90_total")
 
@@ -97,6 +97,21 @@ def roc_auc_value(df: DataFrame, score: str, label: str) -> float | None:
     return float(evaluator.evaluate(data))
 
 
+def grouped_roc_auc(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
+    """``group, auc``: exact ROC AUC of every group with both classes, by one distributed sort.
+
+    A pair of a positive and a negative counts 1 if the positive scores higher and
+    one half if both score the same.
+    """
+    counts = df.groupBy(group, score).agg(
+        F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
+    )
+    placed = running_totals(counts, ["_n"], [group], score)
+    won = F.sum((F.col("_p") * (2 * F.col("_n_upto") - F.col("_n"))).cast("decimal(38,0)"))
+    pairs = 2.0 * F.sum("_p") * F.sum("_n")
+    return placed.groupBy(group).agg((won / pairs).alias("auc"), pairs.alias("_pairs")).where("_pairs > 0").drop("_pairs")
+
+
 def propensity_auc(
     predictions: DataFrame, label: str = "trans_90_flag", score: str = "pred_prob"
 ) -> DataFrame:

@@ -10,24 +10,20 @@ what-if requests) tunes them only when no saved copy exists.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.modeling import boosted, drift, folds, importance, lifetimes, lift, scoring, search
-from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
+from spendcast.modeling import boosted, drift, folds, importance, lifetimes, lift, scoring, search, trees
+from spendcast.modeling.boosted import KINDS, PROPENSITY, SPEND, TreeSettings
+from spendcast.modeling.trees import Ensemble
 from spendcast.operators import holdout, segments
 from spendcast.plans.common import output_dir, transactions
 from spendcast.plans.features import RFM_FULL_HISTORY_SQL, TRAINING_TABLE_SQL, build_training_table
 from spendcast.session import path_lock, table_written
 from spendcast.sources import artifacts, tables
 
-T = TypeVar("T")
-
 DEFAULT_SETTINGS = TreeSettings()
 PREDICTION_COLUMNS = (
     "customer_id",
@@ -41,9 +37,6 @@ PREDICTION_COLUMNS = (
     "trans_90_flag",
 )
 
-_models: dict[str, PipelineModel] = {}
-
-
 def model_dir(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> str:
     return f"{output_dir(spark, data_dir)}/models-{settings.key}"
 
@@ -55,102 +48,85 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_model(
     spark: SparkSession, data_dir: str, kind: str, learning_rate: float, settings: TreeSettings = DEFAULT_SETTINGS
-) -> PipelineModel:
+) -> Ensemble:
     """One model of ``kind`` fitted on the whole training table at ``learning_rate``.
 
     Saved below the model folder and reloaded by later calls.
     """
     path = f"{model_dir(spark, data_dir, settings)}/fits/{kind}-{learning_rate!r}"
     with path_lock(path):
-        if path not in _models:
-            model = _load(path) if table_written(spark, f"{path}-done") else None
-            if model is None:
-                model = boosted.fit(kind, build_training_table(spark, data_dir), learning_rate, settings)
-                model.write().overwrite().save(path)
-                spark.createDataFrame([(kind, float(learning_rate))], "kind string, learning_rate double").write.mode(
-                    "overwrite"
-                ).parquet(f"{path}-done")
-            _models[path] = model
-        return _models[path]
+        model = trees.load_if_saved(spark, path)
+        if model is None:
+            model = boosted.fit(kind, build_training_table(spark, data_dir), learning_rate, settings)
+            model.save(spark, path)
+        return model
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, learning_rate: float) -> DataFrame:
-    return _score_with(kind, fitted_model(spark, data_dir, kind, learning_rate), build_training_table(spark, data_dir))
-
-
-def _score_with(kind: str, model: PipelineModel, training: DataFrame) -> DataFrame:
-    data = boosted.training_frame(training)
-    if kind == SPEND:
-        return boosted.predict_spend(model, data).select("customer_id", "pred_trans")
-    return boosted.predict_propensity(model, data).select("customer_id", "pred_prob")
+def _score_with(kind: str, model: Ensemble, training: DataFrame) -> DataFrame:
+    predict = boosted.predict_spend if kind == SPEND else boosted.predict_propensity
+    return predict(model, training).select("customer_id", "pred_trans" if kind == SPEND else "pred_prob")
 
 
 def fit_spend_model(spark: SparkSession, data_dir: str, learning_rate: float = 0.1) -> DataFrame:
     """One spend regressor at ``learning_rate``, scoring its own training rows."""
-    return _fit_and_score(spark, data_dir, SPEND, learning_rate)
+    model = fitted_model(spark, data_dir, SPEND, learning_rate)
+    return _score_with(SPEND, model, build_training_table(spark, data_dir))
 
 
 def fit_propensity_model(spark: SparkSession, data_dir: str, learning_rate: float = 0.1) -> DataFrame:
     """One purchase classifier at ``learning_rate``, scoring its own training rows."""
-    return _fit_and_score(spark, data_dir, PROPENSITY, learning_rate)
+    model = fitted_model(spark, data_dir, PROPENSITY, learning_rate)
+    return _score_with(PROPENSITY, model, build_training_table(spark, data_dir))
 
 
-def _fold_scores(spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings) -> DataFrame:
-    """Fold scores of one kind of model (written once, then reused)."""
-    root = model_dir(spark, data_dir, settings)
-    path = f"{root}/{kind}_fold_scores"
-    with path_lock(path):
-        if not table_written(spark, path):
-            training = build_training_table(spark, data_dir)
-            scores = search.fold_scores(training, f"{root}/{kind}_search", [kind], settings=settings)
-            scores.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def tune(
+    spark: SparkSession,
+    root: str,
+    training_table: Callable[[], DataFrame],
+    kinds: Sequence[str] = KINDS,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+) -> dict[str, Ensemble]:
+    """The tuned models of ``kinds``, searched now unless ``root`` holds them.
+
+    All missing ones are searched together. The training rows are scored with a
+    model as it was fitted, before it is saved. The tuning table is written last, so
+    its presence marks a finished search.
+    """
+    with path_lock(root):
+        missing = [kind for kind in kinds if not table_written(spark, f"{root}/{kind}_tuning")]
+        if missing:
+            training = training_table()
+            folder = f"{root}/{'-'.join(missing)}_search"
+            scores, fitted = search.search_rates(training, folder, missing, settings=settings)
+            for kind in missing:
+                tuning = search.tuning_results(scores, kind)
+                best = fitted[kind, search.best_rate(tuning)]
+                _score_with(kind, best, training).write.mode("overwrite").parquet(f"{root}/{kind}_fitted_scores")
+                best.save(spark, f"{root}/{kind}_model")
+                of_kind = scores.where(F.col("model") == kind).coalesce(1)
+                of_kind.write.mode("overwrite").parquet(f"{root}/{kind}_fold_scores")
+                tuning.coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
+        return {kind: trees.load(spark, f"{root}/{kind}_model") for kind in kinds}
 
 
-def _for_both(job: Callable[[str], T]) -> tuple[T, T]:
-    """``job`` for both kinds of model at once, so that one's last fits overlap with the other's."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        spend, propensity = pool.map(job, (SPEND, PROPENSITY))
-    return spend, propensity
+def _tuned(spark: SparkSession, data_dir: str, kinds: Sequence[str], settings: TreeSettings) -> dict[str, Ensemble]:
+    root = model_dir(spark, data_dir, settings)
+    return tune(spark, root, lambda: build_training_table(spark, data_dir), kinds, settings)
 
 
 def cross_validation_fold_scores(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Held-out score per model, learning rate and fold."""
-    spend, propensity = _for_both(lambda kind: _fold_scores(spark, data_dir, kind, settings))
-    return spend.unionByName(propensity)
+    _tuned(spark, data_dir, KINDS, settings)
+    return spark.read.parquet(*[f"{model_dir(spark, data_dir, settings)}/{kind}_fold_scores" for kind in KINDS])
 
 
 def tuned_model(
     spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings = DEFAULT_SETTINGS
-) -> PipelineModel:
-    """The tuned model of ``kind``: from memory, from its saved copy, or tuned now.
-
-    The training rows are scored with the model as fitted, before it is saved.
-    The tuning table is written last, so its presence marks a finished stage.
-    """
-    root = model_dir(spark, data_dir, settings)
-    path = f"{root}/{kind}_model"
-    with path_lock(path):
-        if path not in _models:
-            model = _load(path) if table_written(spark, f"{root}/{kind}_tuning") else None
-            if model is None:
-                tuning = search.tuning_results(_fold_scores(spark, data_dir, kind, settings), kind)
-                training = build_training_table(spark, data_dir)
-                model = boosted.fit(kind, training, search.best_rate(tuning), settings)
-                _score_with(kind, model, training).write.mode("overwrite").parquet(f"{root}/{kind}_fitted_scores")
-                model.write().overwrite().save(path)
-                tuning.coalesce(1).write.mode("overwrite").parquet(f"{root}/{kind}_tuning")
-            _models[path] = model
-        return _models[path]
-
-
-def _load(path: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+) -> Ensemble:
+    """The tuned model of ``kind``: its saved copy, or tuned now."""
+    return _tuned(spark, data_dir, (kind,), settings)[kind]
 
 
 def _tuning(spark: SparkSession, data_dir: str, kind: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -159,19 +135,21 @@ def _tuning(spark: SparkSession, data_dir: str, kind: str, settings: TreeSetting
 
 
 def tune_spend_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Learning-rate search of the spend regressor; the best is refitted and saved."""
+    """Learning-rate search of the spend regressor; the best one on all rows is saved."""
     return _tuning(spark, data_dir, SPEND, settings)
 
 
 def tune_propensity_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Learning-rate search of the purchase classifier; the best is refitted and saved."""
+    """Learning-rate search of the purchase classifier; the best one on all rows is saved."""
     return _tuning(spark, data_dir, PROPENSITY, settings)
 
 
 def tuned_models(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
-) -> tuple[PipelineModel, PipelineModel]:
-    return _for_both(lambda kind: tuned_model(spark, data_dir, kind, settings))
+) -> tuple[Ensemble, Ensemble]:
+    """Both tuned models: the spend regressor and the purchase classifier."""
+    found = _tuned(spark, data_dir, KINDS, settings)
+    return found[SPEND], found[PROPENSITY]
 
 
 def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -227,8 +205,8 @@ def _backtest_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """The training table of an earlier cutoff, and the latest one scored by the models fitted on it.
 
-    Both split tables come from one pass over the log; the two models are fitted
-    concurrently. All is written and reused.
+    Both split tables come from one pass over the log; the two models grow
+    together. All is written and reused.
     """
     root = f"{model_dir(spark, data_dir, settings)}/backtest-{train_k}-{learning_rate!r}"
     path, scored_path = f"{root}/tables", f"{root}/scored"
@@ -241,9 +219,9 @@ def _backtest_tables(
         tables_ = spark.read.parquet(path)
         train = tables_.where(F.col("key") == train_k).drop("key")
         if not table_written(spark, scored_path):
-            spend, propensity = _for_both(lambda kind: boosted.fit(kind, train, learning_rate, settings))
+            fitted = boosted.fit_kinds(train, learning_rate, settings)
             test = boosted.training_frame(tables_.where(F.col("key") == 0))
-            boosted.score(spend, propensity, test).write.mode("overwrite").parquet(scored_path)
+            boosted.score(fitted[SPEND], fitted[PROPENSITY], test).write.mode("overwrite").parquet(scored_path)
     return train, spark.read.parquet(scored_path)
 
 
@@ -310,8 +288,8 @@ def model_reload_rescore(
     """Scores of both saved models, loaded again, beside those the models gave when they were fitted."""
     tuned_models(spark, data_dir, settings)
     root = model_dir(spark, data_dir, settings)
-    spend, propensity = (PipelineModel.load(f"{root}/{kind}_model") for kind in (SPEND, PROPENSITY))
-    training = boosted.training_frame(build_training_table(spark, data_dir))
+    spend, propensity = (trees.load(spark, f"{root}/{kind}_model") for kind in KINDS)
+    training = build_training_table(spark, data_dir)
     after = boosted.score(spend, propensity, training).select("customer_id", "pred_trans", "pred_prob")
     for kind, score in ((SPEND, "pred_trans"), (PROPENSITY, "pred_prob")):
         before = spark.read.parquet(f"{root}/{kind}_fitted_scores").withColumnRenamed(score, f"{score}_before")

@@ -8,15 +8,15 @@ also across restarts.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from spendcast.modeling.scoring import score_requests
+from spendcast.modeling.trees import Ensemble
 from spendcast.streaming.common import run_until_caught_up
 
 
 def run_request_scoring(
-    requests: DataFrame, spend: PipelineModel, propensity: PipelineModel, out_dir: str
+    requests: DataFrame, spend: Ensemble, propensity: Ensemble, out_dir: str
 ) -> None:
     scored = score_requests(requests, spend, propensity)
     query = (

@@ -25,9 +25,6 @@ def test_search_tune_save_and_reload(spark, small_dir):
     tuning = search.tuning_results(scores, PROPENSITY)
     assert tuning.where("is_best").count() == 1
 
-    path = f"{models.model_dir(spark, small_dir, TINY)}/{PROPENSITY}_model"
-    models._models.pop(path)
     again = models.tuned_model(spark, small_dir, PROPENSITY, TINY)
-    assert again is not first
-    assert again.stages[-1].getStepSize() == first.stages[-1].getStepSize()
-    assert models.tuned_model(spark, small_dir, SPEND, TINY).stages[-1].getMaxDepth() == 2
+    assert again is not first and again.nodes() == first.nodes()
+    assert models.tuned_model(spark, small_dir, SPEND, TINY).depth == 2

@@ -7,13 +7,14 @@ the spend per purchase. Scenario rows are made up for the test.
 
 from __future__ import annotations
 
+import random
+
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from spendcast.modeling import boosted, importance, scoring, search
+from spendcast.modeling import boosted, growing, importance, scoring, search, trees
 from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
-from spendcast.operators.segments import roc_auc_value
+from spendcast.operators.segments import grouped_roc_auc, roc_auc_value
 
 SMALL = TreeSettings(trees=5, depth=3, bins=256)
 
@@ -37,11 +38,10 @@ def learnable(spark):
 @pytest.fixture(scope="module")
 def fitted(learnable, tmp_path_factory):
     train = learnable.where("customer_id < 800")
-    spend = boosted.fit(SPEND, train, 0.2, SMALL)
-    propensity = boosted.fit(PROPENSITY, train, 0.2, SMALL)
+    spend, propensity = boosted.fit_kinds(train, 0.2, SMALL).values()
     root = tmp_path_factory.mktemp("models")
-    spend.write().overwrite().save(f"{root}/spend")
-    propensity.write().overwrite().save(f"{root}/propensity")
+    spend.save(train.sparkSession, f"{root}/spend")
+    propensity.save(train.sparkSession, f"{root}/propensity")
     return spend, propensity, str(root)
 
 
@@ -63,7 +63,7 @@ def test_models_learn_held_out_rows(learnable, fitted):
 def test_saved_models_score_identically(spark, learnable, fitted):
     spend, propensity, root = fitted
     before = boosted.score(spend, propensity, learnable).select("customer_id", "pred_trans", "pred_prob")
-    reloaded = boosted.score(PipelineModel.load(f"{root}/spend"), PipelineModel.load(f"{root}/propensity"), learnable)
+    reloaded = boosted.score(trees.load(spark, f"{root}/spend"), trees.load(spark, f"{root}/propensity"), learnable)
     after = reloaded.select("customer_id", "pred_trans", "pred_prob")
     assert {tuple(r) for r in before.collect()} == {tuple(r) for r in after.collect()}
 
@@ -100,10 +100,68 @@ def test_scenarios(spark, fitted):
 
 
 def test_search_picks_the_best_mean_and_refuses_empty_input(spark, learnable, tmp_path):
-    scores = search.fold_scores(learnable, str(tmp_path), models=(PROPENSITY,), rates=(0.1, 0.5), settings=TreeSettings(3, 2))
-    assert scores.count() == 10
+    args = dict(kinds=(PROPENSITY,), rates=(0.1, 0.5), settings=TreeSettings(3, 2))
+    scores, fitted = search.search_rates(learnable, str(tmp_path), **args)
+    assert scores.count() == 10 and set(fitted) == {(PROPENSITY, 0.1), (PROPENSITY, 0.5)}
     tuning = {r["learning_rate"]: r for r in search.tuning_results(scores, PROPENSITY, (0.1, 0.5)).collect()}
     best = max(tuning.values(), key=lambda r: r["mean_score"])
     assert best["is_best"] and sum(r["is_best"] for r in tuning.values()) == 1
     with pytest.raises(boosted.EmptyTrainingTable):
         boosted.fit(SPEND, learnable.where("false"), 0.1, SMALL)
+
+
+def test_held_out_scores_are_those_of_a_model_fitted_without_the_fold(spark, learnable, tmp_path):
+    search.search_rates(learnable, str(tmp_path), (PROPENSITY,), (0.3,), SMALL)
+    table = spark.read.parquet(f"{tmp_path}/table")
+    alone = boosted.fit(PROPENSITY, table.where("fold_stratified <> 2"), 0.3, SMALL)
+    test = table.where("fold_stratified = 2")
+    # Bins come from the whole table in a search, so splits may lie elsewhere between the same rows.
+    expected = roc_auc_value(boosted.predict_propensity(alone, test), "pred_prob", "trans_90_flag")
+    scores, _ = search.search_rates(learnable, str(tmp_path), (PROPENSITY,), (0.3,), SMALL)
+    assert scores.where("fold = 2").first()["score"] == pytest.approx(expected, abs=0.01)
+
+
+def test_many_blocks_give_the_model_of_one_block(learnable, monkeypatch):
+    fits = [boosted.fit_of(kind, 0.3, "fold", held) for kind in boosted.KINDS for held in (None, 1)]
+    data = learnable.withColumn("fold", (F.col("customer_id") % 3).cast("int"))
+    one, held_out = growing.fit_together(data, fits, boosted.FEATURES, 3, 2, 64)
+    monkeypatch.setattr(growing, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(growing, "CHECKPOINT_TREES", 2)
+    many, held_out_too = growing.fit_together(data, fits, boosted.FEATURES, 3, 2, 64)
+    assert [one[f].nodes() for f in fits[::2]] == [many[f].nodes() for f in fits[::2]]
+    assert sorted(map(tuple, held_out.collect())) == sorted(map(tuple, held_out_too.collect()))
+
+
+def test_first_split_is_the_best_of_all(spark):
+    """A stump against every possible split tried by hand, with a missing-value row scored as null."""
+    rng = random.Random(5)
+    rows = [(i, *[round(rng.uniform(-9, 9), 1) for _ in range(4)], 10 * rng.random(), 0) for i in range(60)]
+    names = ["customer_id", *boosted.FEATURES, "trans_90_total", "trans_90_flag"]
+    df = spark.createDataFrame(rows, names)
+    model = boosted.fit(SPEND, df, 1.0, TreeSettings(1, 1))
+    mean = sum(r[5] for r in rows) / len(rows)
+    residual = [r[5] - mean for r in rows]
+
+    def gain(f, at):
+        sides = [[e for r, e in zip(rows, residual) if (r[1 + f] > at) == right] for right in (False, True)]
+        return sum(sum(s) ** 2 / (len(s) + 1) for s in sides) - sum(residual) ** 2 / (len(rows) + 1)
+
+    best = max((gain(f, r[1 + f]), f) for f in range(4) for r in rows)
+    assert (model.gain[0, 0], model.feature[0, 0]) == (pytest.approx(best[0], rel=1e-5), best[1])
+    at = model.threshold[0, 0]
+    right = [e for r, e in zip(rows, residual) if r[1 + best[1]] > at]
+    assert model.value[0, 2] == pytest.approx(sum(right) / (len(right) + 1), rel=1e-5)
+    missing = spark.createDataFrame([(1, None, 1.0, 1.0, 1.0)], "id int, recency double, frequency double, transAmount_sum double, transAmount_mean double")
+    assert boosted.predict_spend(model, missing).first()["pred_trans"] is None
+
+
+def test_grouped_auc_matches_pair_counting(spark):
+    rng = random.Random(2)
+    rows = [(g, rng.randrange(6) / 5, rng.randrange(2)) for g in range(3) for _ in range(40)] + [(3, 0.5, 1)]
+    df = spark.createDataFrame(rows, "g int, score double, label int")
+    got = {r["g"]: r["auc"] for r in grouped_roc_auc(df, "score", "label", "g").collect()}
+    assert set(got) == {0, 1, 2}
+    for g in got:
+        pairs = [(p, n) for _, p, a in rows if _ == g and a for x, n, b in rows if x == g and not b]
+        won = sum((p > n) + (p == n) / 2 for p, n in pairs)
+        assert got[g] == pytest.approx(won / len(pairs))
