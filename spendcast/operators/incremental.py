@@ -2,9 +2,10 @@
 
 Layout below the table folder::
 
-    data/load=<n>/       typed rows of the files loaded by load n
-    rejected/load=<n>/   their quarantined lines
-    manifest/load=<n>/   one small file: file_name, lines, valid rows
+    data/load=<n>/outcome=valid/     typed rows of the files loaded by load n
+    data/load=<n>/outcome=rejected/  their quarantined lines
+    data/load=<n>/outcome=blank/     a row without text per blank line
+    manifest/load=<n>/               one small file: file_name, lines, valid rows
 
 A load is committed when its manifest entry exists. The manifest is written
 last, as a single file that appears in one rename, so a file's rows are
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.operators.ingest import TYPED_COLUMNS, rejected_lines, valid_transactions
+from spendcast.operators.ingest import TYPED_COLUMNS, write_outcomes
 from spendcast.session import path_exists
 from spendcast.sources.logtext import classify_lines
 
@@ -44,8 +45,20 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "line_id long, customer_id long, purchase_date date, trans_number int, trans_amount decimal(18,2)"
         )
-    loads = [r[0] for r in m.select("load").distinct().collect()]
-    return spark.read.parquet(f"{table_dir}/data").where(F.col("load").isin(loads)).select(*TYPED_COLUMNS)
+    return _rows(spark, table_dir, m, "valid").select(*TYPED_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined lines of every load in the manifest, with the reason."""
+    m = _manifest(spark, table_dir)
+    if m is None:
+        return spark.createDataFrame([], "line_id long, file_name string, reason string, line string")
+    return _rows(spark, table_dir, m, "rejected").select("line_id", "file_name", "reason", "line")
+
+
+def _rows(spark: SparkSession, table_dir: str, manifest: DataFrame, outcome: str) -> DataFrame:
+    loads = [r[0] for r in manifest.select("load").distinct().collect()]
+    return spark.read.parquet(f"{table_dir}/data").where(F.col("load").isin(loads) & (F.col("outcome") == outcome))
 
 
 def append_new_files(lines: DataFrame, table_dir: str) -> int:
@@ -62,11 +75,9 @@ def append_new_files(lines: DataFrame, table_dir: str) -> int:
     last = None if m is None else m.agg(F.max("load")).first()[0]
     load = 0 if last is None else int(last) + 1
 
-    staged = f"{table_dir}/staging/load={load}"
-    classify_lines(new_lines).write.mode("overwrite").parquet(staged)
-    classified = spark.read.parquet(staged)
-    valid_transactions(classified).write.mode("overwrite").parquet(f"{table_dir}/data/load={load}")
-    rejected_lines(classified).write.mode("overwrite").parquet(f"{table_dir}/rejected/load={load}")
+    written = f"{table_dir}/data/load={load}"
+    write_outcomes(classify_lines(new_lines), written)
+    classified = spark.read.parquet(written)
     entry = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("valid")
     )

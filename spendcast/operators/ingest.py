@@ -70,6 +70,19 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def by_outcome(classified: DataFrame) -> DataFrame:
+    """Classified lines as they are stored: ``outcome`` is valid, rejected or blank, and only rejected lines keep their text."""
+    reason = F.col("reason")
+    outcome = F.when(reason.isNull(), "valid").when(reason == "blank", "blank").otherwise("rejected")
+    text = F.when(outcome == "rejected", F.col("line"))
+    return classified.select(*TYPED_COLUMNS, "file_name", "reason", text.alias("line"), outcome.alias("outcome"))
+
+
+def write_outcomes(classified: DataFrame, path: str) -> None:
+    """Writes every line once, in one pass over the text, partitioned by outcome."""
+    by_outcome(classified).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
 def file_summary(classified: DataFrame) -> DataFrame:
     """Per file: lines, blank, valid and rejected counts, first and last line_id."""
     r = F.col("reason")
@@ -144,14 +157,7 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> IngestResult
     classified = classify_lines(lines)
     if strict:
         _raise_first(classified.where(F.col("reason") == "bad_date"), "invalid date")
-    rejected = F.col("reason").isNotNull()
-    parsed = classified.where(~rejected | (F.col("reason") != "blank")).select(
-        *TYPED_COLUMNS,
-        "file_name",
-        "reason",
-        F.when(rejected, F.col("line")).alias("line"),
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("outcome"),
-    )
+    parsed = by_outcome(classified).where(F.col("outcome") != "blank")
     table = f"{out_dir}/parsed"
     observed = Observation("ingest_profile")
     nonblank_rows = parsed.observe(observed, *profile_counts(F.lit(True), F.col("reason").isNull()))

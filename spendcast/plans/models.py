@@ -152,33 +152,26 @@ def tuned_models(
     return found[SPEND], found[PROPENSITY]
 
 
-def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scores every training-table customer with both tuned models; writes the predictions."""
-    path = f"{model_dir(spark, data_dir, settings)}/predictions"
+def predict(spark: SparkSession, root: str, training: DataFrame, models: dict[str, Ensemble]) -> DataFrame:
+    """The predictions table of ``root``: every training row with both scores, written once."""
+    path = f"{root}/predictions"
     if not table_written(spark, path):
-        spend, propensity = tuned_models(spark, data_dir, settings)
-        training = build_training_table(spark, data_dir)
-        scored = boosted.score(spend, propensity, training)
+        scored = boosted.score(models[SPEND], models[PROPENSITY], training)
         artifacts.save_predictions(scored.select(*PREDICTION_COLUMNS), path)
     return artifacts.load_predictions(spark, path)
 
 
-def explain_models(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Average split gain per used feature of both tuned models; writes both tables."""
-    root = model_dir(spark, data_dir, settings)
-    tuned_models(spark, data_dir, settings)
-    out = []
-    for kind in (SPEND, PROPENSITY):
-        path = f"{root}/{kind}_importance"
-        artifacts.save_importance(importance.feature_importance(spark, f"{root}/{kind}_model", kind), path)
-        out.append(artifacts.load_importance(spark, path))
-    return out[0].unionByName(out[1])
+def save_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one importance table per tuned model in ``root`` and reads both."""
+    for kind in KINDS:
+        table = importance.feature_importance(spark, f"{root}/{kind}_model", kind)
+        artifacts.save_importance(table, f"{root}/{kind}_importance")
+    spend, propensity = (artifacts.load_importance(spark, f"{root}/{kind}_importance") for kind in KINDS)
+    return spend.unionByName(propensity)
 
 
-def customer_action_lists(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Top spenders, at-risk customers and missed opportunities from the predictions."""
-    root = model_dir(spark, data_dir, settings)
-    predictions = score_customers(spark, data_dir, settings)
+def save_action_lists(spark: SparkSession, root: str, predictions: DataFrame) -> DataFrame:
+    """Writes the three customer lists below ``root`` and reads them as one table."""
     out = None
     for name, ranked in segments.action_lists(predictions).items():
         path = f"{root}/lists/{name}"
@@ -190,6 +183,24 @@ def customer_action_lists(spark: SparkSession, data_dir: str, settings: TreeSett
     return out
 
 
+def score_customers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Scores every training-table customer with both tuned models; writes the predictions."""
+    models = _tuned(spark, data_dir, KINDS, settings)
+    return predict(spark, model_dir(spark, data_dir, settings), build_training_table(spark, data_dir), models)
+
+
+def explain_models(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Average split gain per used feature of both tuned models; writes both tables."""
+    _tuned(spark, data_dir, KINDS, settings)
+    return save_importance(spark, model_dir(spark, data_dir, settings))
+
+
+def customer_action_lists(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Top spenders, at-risk customers and missed opportunities from the predictions."""
+    predictions = score_customers(spark, data_dir, settings)
+    return save_action_lists(spark, model_dir(spark, data_dir, settings), predictions)
+
+
 def forecast_next_90_days(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Spend and purchase chance for the 90 days after the log ends (full-log features)."""
     spend, propensity = tuned_models(spark, data_dir, settings)

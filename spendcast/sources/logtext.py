@@ -15,14 +15,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spendcast.functions.dates import parse_yyyymmdd
 from spendcast.functions.money import CENTS
-from spendcast.operators.ranking import global_rank
+from spendcast.session import ensure_checkpoint_dir
 
 # Reasons a non-blank line is rejected, in the order they are tested.
 REASONS = ("few_fields", "extra_fields", "bad_id", "bad_date", "bad_quantity", "bad_amount")
 
+# File splits whose line counts are broadcast, about 100 bytes each; more are joined by a shuffle.
+BROADCAST_SPLITS = 2_000_000
+
 FIELD = r"\S+"
 DIGITS = r"\A[0-9]+\z"
 SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
@@ -110,16 +114,24 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` numbers lines 1, 2, ... by file name, then by the byte offset
     of the file split, then by position inside the split, so it follows file
-    order. The numbering is a distributed rank (see
-    :func:`spendcast.operators.ranking.global_rank`), so no file or split is
-    funnelled through one task. The text reader strips line endings; a
-    leftover carriage return is whitespace to the parser anyway.
+    order. The text is read once and kept in the checkpoint folder; lines are counted
+    per file split, and the counts of the splits before it are added to each line's
+    place in its split, so text is neither sorted nor shuffled. The text reader strips
+    line endings; a leftover carriage return is whitespace to the parser anyway.
     """
+    ensure_checkpoint_dir(spark)
+    split = ["file_name", "_block"]
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    ranked = global_rank(raw, [F.col("file_name"), F.col("_block"), F.col("_pos")], "line_id")
-    return ranked.select(F.col("line_id").cast("long"), "file_name", "line")
+    raw = raw.checkpoint()
+    counts = raw.groupBy(*split).agg(F.count("*").alias("_lines"), F.min("_pos").alias("_first")).checkpoint()
+    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")
+    offsets = counts.select(*split, before.alias("_offset"))
+    if counts.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return raw.join(offsets, split).select((F.col("_pos") + F.col("_offset") + 1).alias("line_id"), "file_name", "line")

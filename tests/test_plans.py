@@ -58,3 +58,12 @@ def test_folds_are_not_shuffled_by_label(spark, small_dir):
 
     text = plan_text(assign_folds(holdout.training_table(transactions(spark, small_dir))))
     assert "hashpartitioning(trans_90_flag" not in text
+
+
+def test_reading_a_text_log_neither_sorts_nor_shuffles_its_text(spark, tmp_path):
+    from spendcast.sources.logtext import read_text_log
+
+    (tmp_path / "a.txt").write_text("1 20200101 1 1.00\n2 20200101 1 1.00\n")
+    text = plan_text(read_text_log(spark, str(tmp_path)))
+    lines = [x for x in text.splitlines() if "Exchange" in x and "line#" in x]
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text and not lines
