@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.calibration import labelled_sample
 from spendcast.llm.decontamination import find_leaks
+from spendcast.llm.divergence import source_divergence
 from spendcast.llm.htmltext import extract_text
+from spendcast.llm.lexical import rank_documents
+from spendcast.llm.minhash import similar_groups
 from spendcast.llm.mixing import mix_sources
 from spendcast.llm.ngramtrie import score_texts
 from spendcast.llm.quality import score_quality
@@ -89,3 +92,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
+    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=2)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by their words."""
+    return rank_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
