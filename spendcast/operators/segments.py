@@ -31,6 +31,11 @@ def top_spenders(predictions: DataFrame, k: int | None = None) -> DataFrame:
     return _ranked(predictions, "pred_trans", k)
 
 
+def is_at_risk(recency: str, prob: str, recency_above: float = -90.0, prob_below: float = 0.20) -> Column:
+    """Whether a customer bought recently but is unlikely to buy again; both bounds are strict."""
+    return (F.col(recency) > F.lit(recency_above)) & (F.col(prob) < F.lit(prob_below))
+
+
 def at_risk_customers(
     predictions: DataFrame, recency_above: float = -90.0, prob_below: float = 0.20, k: int | None = None
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def at_risk_customers(
     Both bounds are strict, and the recency bound is fixed rather than tied
     to the holdout length.
     """
-    keep = (F.col("recency") > F.lit(recency_above)) & (F.col("pred_prob") < F.lit(prob_below))
+    keep = is_at_risk("recency", "pred_prob", recency_above, prob_below)
     return _ranked(predictions.where(keep), "pred_prob", k)
 
 
@@ -97,6 +102,13 @@ def roc_auc_value(df: DataFrame, score: str, label: str) -> float | None:
     return float(evaluator.evaluate(data))
 
 
+def score_value(predictions: DataFrame, propensity: bool) -> float | None:
+    """How good predictions are, higher being better: ROC AUC of the purchase chance, or minus the mean error of spend."""
+    if propensity:
+        return roc_auc_value(predictions, "pred_prob", "trans_90_flag")
+    return spend_error(predictions).first()["neg_mae"]
+
+
 def grouped_roc_auc(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
     """``group, auc``: exact ROC AUC of every group with both classes, by one distributed sort.
 

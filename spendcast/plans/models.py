@@ -211,7 +211,7 @@ def forecast_next_90_days(spark: SparkSession, data_dir: str, settings: TreeSett
     )
 
 
-def _backtest_tables(
+def backtest_tables(
     spark: SparkSession, data_dir: str, train_k: int, learning_rate: float, settings: TreeSettings
 ) -> tuple[DataFrame, DataFrame]:
     """The training table of an earlier cutoff, and the latest one scored by the models fitted on it.
@@ -244,7 +244,7 @@ def holdout_backtest(
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Trains at an earlier cutoff and measures error and AUC on the latest split."""
-    train, scored = _backtest_tables(spark, data_dir, train_k, learning_rate, settings)
+    train, scored = backtest_tables(spark, data_dir, train_k, learning_rate, settings)
     known = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("trans_90_total").alias("mean")).first()
     auc = segments.roc_auc_value(scored, "pred_prob", "trans_90_flag")
     return scored.agg(
@@ -264,7 +264,7 @@ def backtest_lift_by_decile(
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Actual buyers and spend per tenth of the customers by predicted purchase chance, out of sample."""
-    return lift.lift_by_group(_backtest_tables(spark, data_dir, train_k, learning_rate, settings)[1])
+    return lift.lift_by_group(backtest_tables(spark, data_dir, train_k, learning_rate, settings)[1])
 
 
 def customer_value_segments(

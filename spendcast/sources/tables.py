@@ -8,6 +8,7 @@ PURCHASES = "purchases"
 LOG_LINES = "log_lines"
 SCORE_REQUESTS = "score_requests"
 WATCHED_CUSTOMERS = "watched_customers"
+CUSTOMER_PROFILES = "customer_profiles"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +38,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers put on review lists, one row per listing."""
     return read_table(spark, data_dir, WATCHED_CUSTOMERS)
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and channel of customers, one row per change."""
+    return read_table(spark, data_dir, CUSTOMER_PROFILES)

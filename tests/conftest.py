@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("purchases", "log_lines", "score_requests", "watched_customers")
+TABLES = ("purchases", "log_lines", "score_requests", "watched_customers", "customer_profiles")
 
 
 def data_root() -> str:
