@@ -2,9 +2,11 @@
 
 Every paragraph passes points for its length and commas on to the elements
 around it, the further away the fewer, and an element loses points for text
-that is links. The element with most points holds the article. If the page marks
-its article, what stands beside it must score well to belong to it too; if not,
-titles, short sections and all else outside furniture stay, except lists of links.
+that is links. The element with most points holds the article, together with the
+``article`` or ``main`` element around it, if the page has one. What stands beside it
+belongs to it too if it is a text of its own: a title, a paragraph, a quotation, another
+article, or a section with a title, of some length or with enough points. Scraps without a
+title and lists of links go.
 """
 
 from __future__ import annotations
@@ -19,14 +21,18 @@ from pyspark.sql import DataFrame
 
 #: Elements that are markup, controls or page furniture, with all they hold.
 DROPPED = frozenset(
-    "head nav footer aside form menu button select textarea datalist dialog template iframe object svg math canvas audio video noscript noframes".split()
+    "head nav footer aside form menu button select textarea datalist dialog template iframe object svg canvas audio video noscript noframes".split()
 )
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title iframe noscript noframes xmp template svg".split())
 #: Elements that stand in a line of text and do not end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math mfenced mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are text by themselves, in whatever element they stand.
+TEXTS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark furniture.
 FURNITURE = re.compile(
@@ -39,6 +45,8 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""",
     re.S,
 )
+#: A section without a title has at least this many characters or this share of the best element's score.
+SECTION_CHARS, SECTION_SCORE = 80, 0.2
 #: Share of a paragraph's points that reaches its parent, the parent's parent and so on.
 PASSED = (1.0, 0.5, 1 / 3)
 
@@ -119,7 +127,7 @@ def _blocks(html: str) -> tuple[list[tuple[_Element, str, int]], _Element]:
             close()
             if here.tag == "p" or here.tag == tag and tag in ("li", "dt", "dd", "td", "th", "tr", "option"):
                 here = here.parent or root
-            outside = tag == "header" and not _in_article(here)
+            outside = (tag == "header" or _is_header(rest)) and not _in_article(here)
             here = _Element(tag, here, here.dropped or outside or tag in DROPPED or tag not in ("body", "main", "article") and _is_furniture(rest))
             if tag == "body":
                 here.dropped = False
@@ -134,6 +142,10 @@ def _is_furniture(attributes: str) -> bool:
     return any(FURNITURE.search(x.strip("\"'")) for x in LABEL.findall(attributes)) or bool(HIDDEN.search(attributes))
 
 
+def _is_header(attributes: str) -> bool:
+    return any(x.strip("\"' ").lower() == "header" for x in LABEL.findall(attributes))
+
+
 def _in_article(element: _Element | None) -> bool:
     while element is not None:
         if element.tag in ("article", "main"):
@@ -142,25 +154,36 @@ def _in_article(element: _Element | None) -> bool:
     return False
 
 
-def _without_link_lists(blocks: list[tuple[_Element, str, int]], best: _Element) -> list[str]:
-    """The texts in ``best``, and those beside it or its ancestors in elements that are not mostly links."""
+def _belonging(blocks: list[tuple[_Element, str, int]], best: _Element, article: _Element) -> list[str]:
+    """The texts in ``article`` and those beside it or its ancestors that belong to it."""
     around: set[int] = set()
-    up: _Element | None = best
+    up: _Element | None = article
     while up is not None:
         around.add(id(up))
         up = up.parent
-    places = []
+    places: list[tuple[int, _Element]] = []
     size: Counter[int] = Counter()
     links: Counter[int] = Counter()
+    titled: set[int] = set()
     for i, (element, text, linked) in enumerate(blocks):
         beside = element
         while id(beside) not in around and beside.parent is not None and id(beside.parent) not in around:
             beside = beside.parent
         place = -i - 1 if id(beside) in around else id(beside)  # loose text is judged by itself
-        places.append(place)
+        places.append((place, beside))
         size[place] += len(text)
         links[place] += linked
-    return [text for (element, text, _), place in zip(blocks, places, strict=True) if element.within(best) or 2 * links[place] < size[place]]
+        if element.tag in HEADINGS:
+            titled.add(place)
+    least = SECTION_SCORE * best.score()
+
+    def belongs(place: int, beside: _Element) -> bool:
+        if 2 * links[place] >= size[place]:
+            return False
+        own = place < 0 or beside.tag in TEXTS or place in titled
+        return own or size[place] > SECTION_CHARS or beside.score() >= least
+
+    return [text for (element, text, _), at in zip(blocks, places, strict=True) if element.within(article) or belongs(*at)]
 
 
 def main_text(html: str) -> str:
@@ -181,28 +204,12 @@ def main_text(html: str) -> str:
     if not elements:
         return ""
     best = max(elements.values(), key=_Element.score)
-    article = best
-    while article is not None and article.tag not in ("article", "main"):
-        article = article.parent
-    if article is None:
-        return "\n".join(_without_link_lists(blocks, best))
-    best = article
-    least = max(10.0, 0.2 * best.score())
-    kept: dict[int, bool] = {}
-
-    def belongs(element: _Element, text: str, linked: int) -> bool:
-        if element.within(best):
-            return True
-        if best.parent is None or not element.within(best.parent):
-            return False
-        beside = element
-        while beside.parent is not best.parent and beside.parent is not None:
-            beside = beside.parent
-        if element is best.parent or beside.tag == "p":
-            return len(text) > 80 and linked < 0.25 * len(text)
-        return kept.setdefault(id(beside), beside.score() >= least)
-
-    return "\n".join(text for element, text, linked in blocks if belongs(element, text, linked))
+    article, up = best, best.parent
+    while up is not None:
+        if up.tag in ("article", "main"):
+            article = up
+        up = up.parent
+    return "\n".join(_belonging(blocks, best, article))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

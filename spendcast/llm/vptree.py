@@ -21,6 +21,8 @@ from spendcast.session import ensure_checkpoint_dir
 LEAF = 128
 #: More vectors than asked for are held until their exact scores decide.
 SPARE = 4
+#: Distances closer than this may belong to equal scores: rounding moves small distances by that much.
+TIE = 1e-7
 
 
 class VantageTree:
@@ -48,8 +50,8 @@ class VantageTree:
     def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
 
-    def nearest(self, queries: np.ndarray, k: int, relax: float = 1.0) -> np.ndarray:
-        """For each query the indexes of its ``k`` nearest found, nearest first, padded with -1."""
+    def nearest(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """For each query the indexes and distances of its ``k`` nearest found, nearest first, padded with -1 and infinity."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), -1)
         slack = 1e-7  # rounding never skips a half that holds an equal distance
@@ -81,7 +83,22 @@ class VantageTree:
             visit(inner, rows[~closer & ((away - inside) * relax <= reach)])
 
         visit(self.root, np.arange(len(queries)))
-        return found
+        return found, best
+
+    def nearest_with_ties(self, queries: np.ndarray, k: int, relax: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and index: the ``k`` nearest of each query and all that are as near as the last of them."""
+        pairs = []
+        rows, wanted = np.arange(len(queries)), k + SPARE
+        while len(rows):
+            found, away = self.nearest(queries[rows], wanted, relax)
+            # All ties are in if the last one found is farther than the k-th, or if there is no more to find.
+            done = (away[:, -1] > away[:, k - 1] + TIE) | (wanted >= len(self.unit))
+            query, place = np.nonzero((found >= 0) & done[:, None])
+            pairs.append((rows[query], found[query, place]))
+            rows, wanted = rows[~done], min(4 * wanted, len(self.unit))
+        query, entry = (np.concatenate(x) for x in zip(*pairs, strict=True))
+        order = np.argsort(query, kind="stable")
+        return query[order], entry[order]
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -100,9 +117,7 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     scaled = vectors[first] / np.abs(vectors[first]).max(axis=1, keepdims=True)
     tree = VantageTree(scaled / np.linalg.norm(scaled, axis=1, keepdims=True))
     scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    entries = tree.nearest(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), k + 1 + SPARE, relax)
-    query, place = np.nonzero(entries >= 0)
-    entry = entries[query, place]
+    query, entry = tree.nearest_with_ties(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), k + 1, relax)
     take = np.minimum(starts[entry + 1] - starts[entry], k + 1)
     query = np.repeat(query, take)
     within = np.arange(len(query)) - np.repeat(np.cumsum(take) - take, take)
@@ -132,7 +147,8 @@ def nearest_vectors(
     Returns (query_id, rank, vec_id, score), nearest first, ties to the smaller
     id, and fewer rows where there are fewer candidates. Ids are whole numbers.
     Vectors that are null, zero, or hold a null or a value that is not finite
-    take no part; vectors of different lengths are never compared.
+    take no part; vectors of different lengths are never compared. Repeated rows count
+    each; a query id that is there twice gets the nearest of both its vectors in one list.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
 

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spendcast.llm import divergence, lexical, minhash
+from spendcast.llm import divergence, htmltext, lexical, minhash, vptree
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -141,3 +141,54 @@ def test_search_ranks_as_scoring_every_document(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == ranks_by_hand(rows, items, 5)
     assert lexical.rank_documents(documents(spark, []), table).count() == 0
     assert lexical.rank_documents(documents(spark, rows), table.where("false")).count() == 0
+
+
+def test_vectors_of_one_direction_tie_by_id(spark):
+    rng = np.random.default_rng(3)
+    one = rng.integers(1, 9, 8).astype(float)
+    rows = [(i, (one * 2.0 ** (i % 40 - 20)).tolist()) for i in range(40)] + [(50 + i, rng.normal(size=8).tolist()) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vptree.nearest_vectors(vectors, vectors.where("vec_id in (0, 30)"), k=5).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [
+        *[(0, n + 1, v) for n, v in enumerate((1, 2, 3, 4, 5))], *[(30, n + 1, v) for n, v in enumerate((0, 1, 2, 3, 4))]
+    ]
+
+
+def test_relaxed_vector_search_still_finds_most(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 6))
+    rows = [(i, (centres[i % 20] + 0.2 * rng.normal(size=6)).tolist()) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    exact, relaxed = (
+        {(r.query_id, r.vec_id) for r in vptree.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), relax=f).collect()} for f in (1.0, 1.5)
+    )
+    assert len(exact & relaxed) >= 0.9 * len(exact)
+
+
+LONG = "A long paragraph, with commas, and more words than any other part of the page has to offer."
+PAGES = {
+    "title and short article beside the first": (
+        f"<main><h1>Title</h1><article><p>{LONG}</p></article><article><p>Brief.</p></article></main>", ["Title", LONG, "Brief."]
+    ),
+    "scraps around an article of plain elements": (
+        f"<div>About this site</div><div><h1>Title</h1><p>{LONG}</p><p>Short.</p></div><div>Call us now</div>", ["Title", LONG, "Short."]
+    ),
+    "header by id": (f'<div id="header"><b>Our site</b></div><div><h1>Title</h1><p>{LONG}</p></div>', ["Title", LONG]),
+    "formula": (f"<article><p>{LONG}</p><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article>", [LONG, "So x=1."]),
+    "teasers in an article of their own": (
+        f'<article><p>{LONG}</p></article><article><a href="/1">Read this</a> <a href="/2">or that</a></article>', [LONG]
+    ),
+}
+
+
+@pytest.mark.parametrize("case", PAGES)
+def test_page_layouts(case):
+    page, expected = PAGES[case]
+    assert htmltext.main_text(f"<html><body>{page}</body></html>").split("\n") == expected
+
+
+def test_page_text_depends_on_the_scores(monkeypatch):
+    page, expected = PAGES["scraps around an article of plain elements"]
+    score = htmltext._Element.score
+    monkeypatch.setattr(htmltext._Element, "score", lambda element: -score(element))
+    assert htmltext.main_text(page).split("\n") != expected
