@@ -1,14 +1,18 @@
 """Find copies of benchmark items in training documents, edited ones too.
 
-Runs of a few words of an item are seeds. Where a document has one, the item is
-aligned with the words around it by Smith-Waterman, and the share of the item
-that the alignment recovers is the score. Common seeds count like rare ones, as
-an edited copy may have no others; where the words around a seed have too few
-of the item's words for the least score, the alignment is saved.
+Pairs of neighbouring words of an item are its seeds. A copy whose alignment reaches the
+least score keeps a certain number of them, however it was edited: matches less errors
+come to ``least_score * n`` for an item of ``n`` words, and every error parts the matches
+once more. So all seeds but that number, less one, are enough to hit every copy, and the
+rarest ones in the documents are taken. Where a document has one, the item is aligned
+with the words around it by Smith-Waterman, and the share of the item that the alignment
+recovers is the score. Where the words around a seed have too few of the item's words for
+the least score, the alignment is saved.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.words import Words, find_words, run_hashes, text_chunks
 
-SEED_WORDS = 3
+#: Words in a seed; an item too short for copies to keep a pair has single words as seeds.
+SEED_WORDS = 2
 
 
 @dataclass
@@ -29,7 +34,19 @@ class Items:
     ids: list[int]
     words: list[np.ndarray]
     seeds: np.ndarray  # distinct seed hashes, rising
-    uses: np.ndarray  # (seed, item) pairs, by seed
+    uses: np.ndarray  # (seed, item, kept) per place of an item that has a seed; a copy has at least ``kept`` of the item's
+
+    def rarest(self, counts: np.ndarray) -> Items:
+        """Only as many of each item's seeds as it takes to hit every copy, those with the lowest counts."""
+        seed, item, kept = self.uses.T
+        order = np.lexsort((counts[seed], item))
+        seed, item, kept = seed[order], item[order], kept[order]
+        own = np.bincount(item, minlength=len(self.words))[item]
+        place = np.arange(len(item)) - np.searchsorted(item, item)
+        needed = place <= own - kept
+        distinct, seed = np.unique(seed[needed], return_inverse=True)
+        uses = np.unique(np.column_stack([seed, item[needed], kept[needed]]), axis=0)
+        return Items(self.ids, self.words, self.seeds[distinct], uses)
 
 
 def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
@@ -55,29 +72,47 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
         yield row, find_words(data, offsets, plain=True)
 
 
-def _read_items(rows: list) -> Items:
-    sizes, words = [], []
+def _read_items(rows: list, least_score: float) -> Items:
+    words = []
     for _, found in _words(pa.array([r.text for r in rows], pa.string())):
         words += np.split(found.hashes, found.first[1:-1])
-    seeds, owners = [], []
+    seeds, uses = [], []
     for i, own in enumerate(words):
         if len(own):
-            n = min(SEED_WORDS, len(own))
+            pairs = math.ceil(least_score * len(own) - 1)  # that every copy keeps
+            n, kept = (SEED_WORDS, pairs) if pairs > 0 else (1, max(1, math.ceil(least_score * len(own))))
             found = Words(own, own[:0], own[:0], own, np.array([0, len(own)]))
-            seeds.append(np.unique(run_hashes(found, n)[1]))
-            owners.append(np.full(len(seeds[-1]), i))
-            sizes.append(n)
+            seeds.append(run_hashes(found, n)[1])
+            uses += [(i, kept)] * len(seeds[-1])
     if not seeds:
-        return Items([], [], np.zeros(0, dtype=np.uint64), np.zeros((0, 2), dtype=np.int64))
+        return Items([], [], np.zeros(0, dtype=np.uint64), np.zeros((0, 3), dtype=np.int64))
     distinct, back = np.unique(np.concatenate(seeds), return_inverse=True)
-    uses = np.column_stack([back, np.concatenate(owners)])
-    return Items([r.id for r in rows], words, distinct, uses[np.argsort(uses[:, 0], kind="stable")])
+    return Items([r.id for r in rows], words, distinct, np.column_stack([back, np.array(uses)]))
+
+
+def _seed_counts(source: DataFrame, items: Items) -> np.ndarray:
+    """How often each seed occurs in the documents."""
+    seeds = items.seeds
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds), dtype=np.int64)
+        for batch in batches:
+            for _, words in _words(batch.column(1)):
+                total += np.bincount(_hits(words, seeds)[1], minlength=len(seeds))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([seen, total[seen]], names=["seed", "n"])
+
+    counts = np.zeros(len(seeds), dtype=np.int64)
+    if len(seeds):
+        found = source.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+        counts[found["seed"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
-def _hits(words: Words, seeds: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _hits(words: Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a run of texts that have a seed, and which."""
     places, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for n in lengths:
+    for n in (1, SEED_WORDS):
         at, hashes = run_hashes(words, n)
         near = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
         hit = seeds[near] == hashes
@@ -112,13 +147,13 @@ def find_leaks(
     result = f"`{id_col}` {kind}, `{item_col}` long, score double, first_word long, last_word long"
     source, found = docs.select(id_col, text_col), None
     for block in range(blocks):
-        own = _find_block(source, _read_items(numbered.where(F.col("block") == block).orderBy("id", "text").collect()), least_score, result)
+        read = _read_items(numbered.where(F.col("block") == block).orderBy("id", "text").collect(), least_score)
+        own = _find_block(source, read.rarest(_seed_counts(source, read)), least_score, result)
         found = own if found is None else found.union(own)
     return found
 
 
 def _find_block(source: DataFrame, items: Items, least_score: float, result: str) -> DataFrame:
-    lengths = sorted({min(SEED_WORDS, len(w)) for w in items.words if len(w)})
     seeds, uses = items.seeds, items.uses
     first_use = np.searchsorted(uses[:, 0], np.arange(len(seeds) + 1))
 
@@ -126,7 +161,7 @@ def _find_block(source: DataFrame, items: Items, least_score: float, result: str
         for batch in batches:
             rows = []
             for row, words in _words(batch.column(1)) if len(seeds) else ():
-                at, seed = _hits(words, seeds, lengths)
+                at, seed = _hits(words, seeds)
                 n = first_use[seed + 1] - first_use[seed]
                 place = np.repeat(at, n)
                 item = uses[np.repeat(first_use[seed] + n - np.cumsum(n), n) + np.arange(n.sum()), 1]

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spendcast.llm import divergence, htmltext, lexical, minhash, vptree
+from spendcast.llm import decontamination, divergence, htmltext, lexical, minhash, vptree
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -192,3 +192,27 @@ def test_page_text_depends_on_the_scores(monkeypatch):
     score = htmltext._Element.score
     monkeypatch.setattr(htmltext._Element, "score", lambda element: -score(element))
     assert htmltext.main_text(page).split("\n") != expected
+
+
+def test_leaks_equal_those_of_aligning_every_item_with_every_document(spark):
+    rng = random.Random(11)
+    vocabulary = [f"v{i}" for i in range(60)]
+    items = [(n, " ".join(rng.choices(vocabulary, k=n))) for n in range(1, 41)]
+    docs = []
+    for _, text in items * 4:  # words replaced, left out and added, in growing numbers
+        words, damage = text.split(), rng.choice((0.1, 0.25, 0.4))
+        for i in range(len(words)):
+            if rng.random() < damage:
+                words[i] = rng.choice(("other", "", f"{words[i]} more", f"more {words[i]}"))
+        around = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 30))) for _ in range(2)]
+        docs.append((len(docs), f"{around[0]} {' '.join(words)} {around[1]}"))
+    expected = {}
+    number = {}
+    for i, text in docs:
+        found = np.array([number.setdefault(w, len(number)) for w in text.split()])
+        for item, own in items:
+            score = decontamination.align(np.array([number.setdefault(w, len(number)) for w in own.split()]), found)[0] / item
+            if score >= 0.5:
+                expected[i, item] = score
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(*tables).collect()} == expected
