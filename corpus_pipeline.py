@@ -54,9 +54,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, each with ``taken``: how many of its words, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "source_size", "target", "taken").dropDuplicates(["doc_id"])
-    return docs.join(taken, "doc_id")
+    """The documents that the mix takes, each with ``taken``: how many of its words, repeats counted.
+
+    The columns that the mix adds replace those of the same name.
+    """
+    added = ("size", "source_size", "target", "taken")
+    taken = mix_sources(docs).where("taken > 0").select("doc_id", *added).dropDuplicates(["doc_id"])
+    return docs.drop(*added).join(taken, "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
