@@ -133,22 +133,18 @@ def customer_months(tx: DataFrame) -> DataFrame:
 
 
 def new_customers_by_month(tx: DataFrame) -> DataFrame:
-    """Customers whose first purchase falls in each month, gaps as zero."""
-    spans = tx.groupBy("customer_id").agg(
-        F.min("purchase_date").alias("first_date"), F.max("purchase_date").alias("last_date")
-    )
-    counts = spans.groupBy(month_start("first_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("new_customers")
-    )
-    bounds = spans.agg(
-        month_start(F.min("first_date")).alias("lo"), month_start(F.max("last_date")).alias("hi")
-    )
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    return spine.join(counts, "month", "left").select(
-        "month", F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers")
+    """Customers whose first purchase falls in each month, gaps as zero.
+
+    Customers' last months are counted as months without new customers, so that the
+    months reach to the end of the log in one scan.
+    """
+    spans = tx.groupBy("customer_id").agg(F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"))
+    ends = F.array(
+        F.struct(month_start("first").alias("month"), F.lit(1).alias("new")),
+        F.struct(month_start("last").alias("month"), F.lit(0).alias("new")),
     )
+    monthly = spans.select(F.inline(ends)).groupBy("month").agg(F.sum("new").alias("new_customers"))
+    return fill_months(monthly).select("month", F.col("new_customers").cast("long").alias("new_customers"))
 
 
 def _cohort_months(tx: DataFrame) -> tuple[DataFrame, object]:

@@ -49,7 +49,7 @@ def test_full_lists_do_not_funnel_through_one_task(spark, small_dir):
 
 def test_monthly_reports_scan_the_log_once(spark, small_dir):
     tx = transactions(spark, small_dir)
-    for df in (reports.monthly_revenue(tx), reports.monthly_active_customers(tx)):
+    for df in (reports.monthly_revenue(tx), reports.monthly_active_customers(tx), reports.new_customers_by_month(tx)):
         assert plan_text(df).count("Scan parquet") == 1
 
 
