@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.money import exact_sum
 from spendcast.session import ensure_checkpoint_dir
 
 TIMING = ("repeat_days", "active_days", "observed_days")
@@ -32,12 +33,23 @@ _DAMPING = (0.0, 1e-6, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0)
 
 def purchase_timing(tx: DataFrame) -> DataFrame:
     """Per customer: purchase days after the first, days from first to last, and from first to the end of the log."""
+    return _per_customer(tx, tx.select("customer_id", "purchase_date").distinct())
+
+
+def purchase_timing_and_spend(tx: DataFrame) -> DataFrame:
+    """``purchase_timing`` with ``spent_cents``, the total of all amounts, from the same pass."""
+    days = tx.groupBy("customer_id", "purchase_date").agg(exact_sum("trans_amount").alias("cents"))
+    return _per_customer(tx, days, F.sum("cents").alias("spent_cents"))
+
+
+def _per_customer(tx: DataFrame, days: DataFrame, *totals: Column) -> DataFrame:
     latest = tx.agg(F.max("purchase_date")).first()[0]
     first, last = F.min("purchase_date"), F.max("purchase_date")
-    return tx.select("customer_id", "purchase_date").distinct().groupBy("customer_id").agg(
+    return days.groupBy("customer_id").agg(
         (F.count(F.lit(1)) - 1).alias("repeat_days"),
         F.datediff(last, first).alias("active_days"),
         F.datediff(F.lit(latest).cast("date"), first).alias("observed_days"),
+        *totals,
     )
 
 
@@ -83,31 +95,26 @@ def _derivatives(values: np.ndarray, pairs: Sequence[tuple[int, int]], size: int
     return (up - down) / (2 * _STEP), hessian
 
 
-def fit_timing_model(timing: DataFrame, max_steps: int = 50) -> np.ndarray:
-    """Logarithms of the parameters r, alpha, a and b under which ``timing`` is likeliest.
+def maximise(values_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, max_steps: int = 50) -> np.ndarray:
+    """The point near ``start`` where a function is largest; ``values_at`` gives its values at many points at once.
 
     Newton steps with damping; the best of several dampings is taken, so that the
-    likelihood never falls.
+    value never falls.
     """
-    ensure_checkpoint_dir(timing.sparkSession)
-    counts = timing.groupBy(*TIMING).agg(F.count(F.lit(1)).alias("customers")).checkpoint()
-    repeats = {r[0]: r[1] for r in counts.groupBy("repeat_days").agg(F.sum("customers")).collect()}
-    point = np.array([0.0, math.log(30.0), 0.0, 1.0])
-    if not any(repeats):
-        return point  # nobody came back, so all are active under any parameters
-    axes = np.eye(len(point)) * _STEP
-    pairs = [(i, j) for i in range(len(point)) for j in range(i)]
+    point, size = start, len(start)
+    axes = np.eye(size) * _STEP
+    pairs = [(i, j) for i in range(size) for j in range(i)]
     diagonals = np.array([axes[i] + axes[j] for i, j in pairs])
-    around = np.concatenate([np.zeros((1, len(point))), axes, -axes, diagonals, -diagonals])
+    around = np.concatenate([np.zeros((1, size)), axes, -axes, diagonals, -diagonals])
     for _ in range(max_steps):
-        values = _log_likelihoods(counts, repeats, point + around)
-        gradient, hessian = _derivatives(values, pairs, len(point))
+        values = values_at(point + around)
+        gradient, hessian = _derivatives(values, pairs, size)
         curvature, directions = np.linalg.eigh(hessian)
         along = directions.T @ gradient
         steps = [directions @ (along / (np.abs(curvature) + damping + 1e-12)) for damping in _DAMPING]
         steps = [s * min(1.0, 2.0 / max(np.abs(s).max(), 1e-300)) for s in steps]
         tried = np.clip(point + np.array(steps), -_LIMIT, _LIMIT)
-        reached = _log_likelihoods(counts, repeats, tried)
+        reached = values_at(tried)
         best = int(reached.argmax())
         if reached[best] <= values[0]:
             break
@@ -118,8 +125,23 @@ def fit_timing_model(timing: DataFrame, max_steps: int = 50) -> np.ndarray:
     return point
 
 
-def active_probability(timing: DataFrame) -> DataFrame:
-    """Adds ``p_active``, the chance that a customer has not stopped buying; 1 without a repeat purchase."""
+def fit_timing_model(timing: DataFrame) -> np.ndarray:
+    """Logarithms of the parameters r, alpha, a and b under which ``timing`` is likeliest."""
+    ensure_checkpoint_dir(timing.sparkSession)
+    counts = timing.groupBy(*TIMING).agg(F.count(F.lit(1)).alias("customers")).checkpoint()
+    repeats = {r[0]: r[1] for r in counts.groupBy("repeat_days").agg(F.sum("customers")).collect()}
+    start = np.array([0.0, math.log(30.0), 0.0, 1.0])
+    if not any(repeats):
+        return start  # nobody came back, so all are active under any parameters
+    return maximise(lambda points: _log_likelihoods(counts, repeats, points), start)
+
+
+def active_probability(timing: DataFrame, logs: np.ndarray | None = None) -> DataFrame:
+    """Adds ``p_active``, the chance that a customer has not stopped buying; 1 without a repeat purchase.
+
+    ``logs`` are the parameters of a model fitted before; without them one is fitted to ``timing``.
+    """
     days = [F.col(c) for c in TIMING]
-    active, stopped = _log_terms(F.log, *days, fit_timing_model(timing).tolist())
+    logs = fit_timing_model(timing) if logs is None else logs
+    active, stopped = _log_terms(F.log, *days, logs.tolist())
     return timing.withColumn("p_active", F.when(days[0] > 0, 1 / (1 + F.exp(stopped - active))).otherwise(1.0))
