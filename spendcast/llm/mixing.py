@@ -27,7 +27,7 @@ def apportion(units: DataFrame, group: Sequence[str], share: str, seats: str) ->
     smaller ``unit``. Units without a share get no seat.
     """
     within = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    part = F.col(share) / F.sum(share).over(within)
+    part = F.try_divide(F.col(share), F.sum(share).over(within))  # null if nobody has a share
     sized = units.withColumn("_fair", F.coalesce(part * F.col(seats), F.lit(0.0))).withColumn(
         "_slack", F.ceil(F.coalesce(part, F.lit(0.0)) * F.count("*").over(within)) + 2
     )
@@ -109,7 +109,7 @@ def mix_sources(
     given = apportion(shards, ["place"], "shard_size", "blocks").select("place", "unit", "shard_size", "quota")
     order = Window.partitionBy("place", "unit").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size")
     words_taken = F.least(F.col("quota") * block_words, F.col("shard_size") * most)
-    passes = F.coalesce(F.floor(words_taken / F.col("shard_size")), F.lit(0)).cast("long")
+    passes = F.coalesce(F.floor(F.try_divide(words_taken, F.col("shard_size"))), F.lit(0)).cast("long")
     left = words_taken - passes * F.col("shard_size")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), left - F.col("_start")))
