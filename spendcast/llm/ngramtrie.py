@@ -30,6 +30,8 @@ END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text among the ha
 DISCOUNT = 0.75
 UNKNOWN = np.uint32(0xFFFFFFFF)  # stands for a word that the training texts don't have
 CHUNK = 1 << 22
+#: Contexts are numbered with 32 bits, so a level that others build on has no more nodes than this.
+MOST_CONTEXTS = 2**32 - 1
 #: Decimal places that a byte's 255 steps cover, for successors and for fallback weights.
 SPAN = {"chance": 9.0, "fallback": 5.0}
 
@@ -47,20 +49,28 @@ class Trie:
 
     def __init__(self, levels: tuple[tuple[str, ...], ...], starts: tuple[tuple[int, ...], ...]):
         self.starts = [np.array(s) for s in starts]
+        self.files = levels
         self.shards = len(levels[0])
-        opened = [[map_arrays(uri) if uri else None for uri in level] for level in levels]
-        self.words = [(Sequence(x, "hash"), x["count"]) if x else None for x in opened[0]]
-        self.levels = [[(Sequence(x, "pointer"), Sequence(x, "next"), x["chance"], x["fallback"]) if x else None for x in level] for level in opened[1:]]
+        self.opened: dict[tuple[int, int], tuple] = {}
+
+    def open(self, level: int, shard: int) -> tuple:
+        """The arrays of a shard that has nodes; its file is opened when a text first needs it."""
+        if (level, shard) not in self.opened:
+            x = map_arrays(self.files[level][shard])
+            words = (Sequence(x, "hash"), x["count"]) if level == 0 else None
+            self.opened[level, shard] = words or (Sequence(x, "pointer"), Sequence(x, "next"), x["chance"], x["fallback"])
+        return self.opened[level, shard]
 
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Node and count of each word; ``hashes`` in rising order."""
         node, count = np.full(len(hashes), -1), np.zeros(len(hashes), dtype=np.int64)
         edges = np.searchsorted(shard_of(hashes, self.shards), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(edges)).tolist():
-            if self.words[s]:
+            if self.files[0][s]:
                 part = slice(edges[s], edges[s + 1])
-                at = self.words[s][0].find(hashes[part])
-                count[part] = np.where(at >= 0, self.words[s][1][at], 0)
+                known, times = self.open(0, s)
+                at = known.find(hashes[part])
+                count[part] = np.where(at >= 0, times[at], 0)
                 node[part] = np.where(at >= 0, at + self.starts[0][s], -1)
         return node, count
 
@@ -69,9 +79,9 @@ class Trie:
         node, chance, fallback = np.full(len(context), -1), np.zeros(len(context)), np.ones(len(context))
         edges = np.searchsorted(context, self.starts[level])
         for s in np.flatnonzero(np.diff(edges)).tolist():
-            if not self.levels[level][s]:
+            if not self.files[level + 1][s]:
                 continue
-            pointer, following, chances, fallbacks = self.levels[level][s]
+            pointer, following, chances, fallbacks = self.open(level + 1, s)
             part = np.arange(edges[s], edges[s + 1])
             own = context[part] - self.starts[level][s]
             code = fallbacks[own]
@@ -120,7 +130,7 @@ def _walk(trie: Trie, tokens: np.ndarray, first: np.ndarray, order: int) -> tupl
     nodes, steps = [word], []
     start = np.zeros(len(tokens), dtype=bool)
     start[first[:-1]] = True
-    for level in range(min(order - 1, len(trie.levels))):
+    for level in range(min(order, len(trie.files)) - 1):
         context = np.concatenate([[-1], nodes[-1][:-1]]) if len(tokens) else nodes[-1]
         context[start] = -1
         node, chance, fallback = np.full(len(tokens), -1), np.zeros(len(tokens)), np.ones(len(tokens))
@@ -167,6 +177,8 @@ def train(texts: DataFrame, order: int, text_col: str) -> tuple[tuple, tuple, in
     tokens = sum(f.tokens for f in files)
     levels, starts = _listed(files, shards, (), ())
     for level in range(1, order):
+        if starts[-1][-1] > MOST_CONTEXTS:
+            raise ValueError(f"{starts[-1][-1]} different runs of {level} words are too many for a model of order {order}")
         deeper = _count_level(source, level, shards, levels, starts)
         files = deeper.groupBy("shard").applyInArrow(_level_writer(folder, level, starts, written), result).collect()
         levels, starts = _listed(files, shards, levels, starts)
