@@ -3,24 +3,28 @@
 A learning-rate search fits the same table dozens of times: every rate once per
 fold and once on all rows. Fitted one by one, each tree level of each fit is a
 Spark job of its own, and nearly all the time goes into starting jobs. Here all
-fits take the same step at once: one job per tree level sums the split statistics
-of every fit and returns each node's best split, so the number of jobs depends on
-the trees and their depth, not on the number of fits.
+fits grow at once, so the number of jobs does not depend on the number of fits.
 
-How a level works:
+Rows whose features fall into the same bins take the same path through every tree and
+always have the same score, so only their number and the sum of their labels matter.
+They are added up once, before any tree grows. How many such groups there are depends
+on the bins that occur together; it stops growing where the rows don't.
 
 1. Features are cut into bins once, at quantiles of the whole table.
-2. The table is kept as blocks of rows, one copy per fit with that fit's running
-   scores. A task adds up gradients, curvatures and row counts per node, feature
-   and bin of its blocks.
-3. The sums of a node meet in one task; their size depends on nodes and bins only,
+2. One aggregation gives each group its row count and label sum per held-out fold.
+3. A table of at most ``BLOCK_GROUPS`` groups is one block. Each fit grows to its end
+   in the task that holds its copy of the block, all fits side by side.
+
+More groups than that are kept as several blocks and take one job per tree level:
+
+1. A task adds up gradients, curvatures and row counts per node, feature and bin of its
+   blocks.
+2. The sums of a node meet in one task; their size depends on nodes and bins only,
    never on rows.
-4. The best split of each node, a few numbers, goes to the driver, which sends the
+3. The best split of each node, a few numbers, goes to the driver, which sends the
    grown trees back with the next job.
 
-A table of at most ``BLOCK_ROWS`` rows is one block. Its sums are whole where they are
-made, so steps 3 and 4 fall away and each fit grows to its end in the task that holds
-its block. Both ways give the same model to the last bit.
+Both ways give the same model to the last bit.
 
 Gradients are rounded to whole numbers of a small fixed unit before they are added.
 Whole sums don't depend on the order of adding, so the same table gives the same
@@ -48,15 +52,18 @@ from spendcast.modeling.trees import Ensemble
 from spendcast.operators.ranking import running_totals
 from spendcast.session import ensure_checkpoint_dir
 
-# Rows in a block: 5 MB per fit.
-BLOCK_ROWS = 1 << 18
+# Groups of equally binned rows in a block: about 60 MB per fit with four features.
+BLOCK_GROUPS = 1 << 21
+# Groups whose sums are added up at a time: small enough for the processor's cache.
+STRIDE = 1 << 17
 # Trees between two checkpoints of the running scores, which cut their lineage.
 CHECKPOINT_TREES = 10
 PENALTY = 1.0
 LEAST_CURVATURE = 1.0
-UNIT_BITS = 28
+# Sums of gradients stay below 2^53, up to which doubles hold every whole number.
+UNIT_BITS, SUM_BITS = 28, 52
 
-STATE_SCHEMA = "fit int, block long, trained int, bins binary, label binary, score binary"
+STATE_SCHEMA = "fit int, block long, bins binary, rows binary, label binary, score binary"
 SPLIT_SCHEMA = (
     "fit int, node int, feature int, cut int, gain double, "
     "g long, h long, n long, left_g long, left_h long, left_n long"
@@ -79,6 +86,11 @@ class Fit:
     fold: str | None = None
     held_out: int | None = None
 
+    @property
+    def view(self) -> tuple:
+        """What the fit trains on: fits with the same view see the same row counts and label sums."""
+        return self.label, self.logistic, None if self.held_out is None else self.fold, self.held_out
+
     def rate(self, tree: int) -> float:
         """The share of a tree's step that is taken."""
         return self.learning_rate if tree else 1.0
@@ -151,44 +163,71 @@ def bin_edges(data: DataFrame, features: Sequence[str], bins: int) -> list[np.nd
     return out
 
 
-def _gradients(label: np.ndarray, score: np.ndarray, logistic: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    if not logistic:
-        return score - label, None
-    chance = 1.0 / (1.0 + np.exp(-score))
-    return chance - label, chance * (1.0 - chance)
+def _gradients(rows: np.ndarray, label: np.ndarray, score: np.ndarray, fit: Fit, units: tuple[float, float]) -> tuple:
+    """Sums of gradient, curvature and row count of every group, in whole units.
 
-
-def _node_of(bins: np.ndarray, tree: _Tree, levels: int) -> np.ndarray:
-    """The node each row is in after ``levels`` steps; ``bins`` has one row per feature."""
-    rows = bins.shape[1]
-    flat, row = bins.ravel(), np.arange(rows)
-    start, cut = np.maximum(tree.feature, 0) * rows, tree.cut
-    node = np.zeros(rows, np.int64)
+    ``label`` has the label sums in units already. The curvature of squared error is 1
+    per row; None stands for it.
+    """
+    if not fit.logistic:
+        return rows * np.rint(score * units[0]) - label, None, rows
+    with np.errstate(over="ignore"):  # exp gives infinity there, and so a chance of 0
+        chance = 1.0 / (1.0 + np.exp(-score))
+    return rows * np.rint(chance * units[0]) - label, rows * np.rint(chance * (1.0 - chance) * units[1]), rows
+
+
+def _node_of(bins: np.ndarray, tree: _Tree, levels: int, node: np.ndarray | None = None) -> np.ndarray:
+    """The node each group is in ``levels`` steps below ``node``, by default the root; ``bins`` has one row per feature."""
+    groups = bins.shape[1]
+    flat, group = bins.ravel(), np.arange(groups)
+    start, cut = np.maximum(tree.feature, 0) * groups, tree.cut
+    node = np.zeros(groups, np.int64) if node is None else node
     for _ in range(levels):
-        node = 2 * node + 1 + (flat[start.take(node) + row] > cut.take(node))
+        node = 2 * node + 1 + (flat[start.take(node) + group] > cut.take(node))
     return node
 
 
-def _sums(bins, label, score, fit: Fit, tree: _Tree, level: int, units, width: int) -> np.ndarray:
-    """Gradients, curvatures and row counts per open node, feature and bin, in whole units."""
-    g, h = _gradients(label, score, fit.logistic)
-    g = np.rint(g * units[0])
-    h = None if h is None else np.rint(h * units[1])
-    opened = len(tree.open)
-    slot = np.full(len(tree.feature), opened)
-    slot[tree.open] = np.arange(opened)
-    first = slot.take(_node_of(bins, tree, level)) * width
-    out = np.empty((3, opened, len(bins), width), np.int64)
-    size = (opened + 1) * width
+def _sums(bins: np.ndarray, parts: tuple, nodes: np.ndarray, node: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Gradients, curvatures and row counts per feature and bin of each of ``nodes``, in whole units.
+
+    ``node`` is where every group is, in a tree of ``size`` nodes.
+    """
+    slot = np.full(size, len(nodes))
+    slot[nodes] = np.arange(len(nodes))
+    first = slot.take(node) * width
+    out = np.empty((3, len(nodes), len(bins), width), np.int64)
     for f, column in enumerate(bins):
         cell = first + column
-        n = np.bincount(cell, minlength=size)
-        parts = (np.bincount(cell, g, size), n if h is None else np.bincount(cell, h, size), n)
-        for i, part in enumerate(parts):
-            out[i, :, f] = part[: opened * width].reshape(opened, width)
+        for i in (2, 1, 0):
+            if parts[i] is None:
+                out[i, :, f] = out[2, :, f]
+            else:
+                added = np.bincount(cell, parts[i], (len(nodes) + 1) * width)
+                out[i, :, f] = added[: len(nodes) * width].reshape(-1, width)
     return out
 
 
+def _sums_of_children(tree: _Tree, above: np.ndarray, strides: list[tuple], width: int) -> np.ndarray:
+    """As :func:`_sums` for the open nodes of ``tree``, from the sums ``above`` of their parents.
+
+    Only the child with fewer rows is added up; the other has the rest.
+    """
+    pairs = tree.open.reshape(-1, 2)
+    right = tree.sums[pairs[:, 1], 2] < tree.sums[pairs[:, 0], 2]
+    fewer = np.where(right, pairs[:, 1], pairs[:, 0])
+    chosen = np.zeros(len(tree.feature), bool)
+    chosen[fewer] = True
+    added = np.zeros_like(above)
+    for bins, parts, node in strides:
+        at = np.flatnonzero(chosen.take(node))
+        parts = tuple(None if p is None else p.take(at) for p in parts)
+        added += _sums(bins.take(at, axis=1), parts, fewer, node.take(at), width, len(chosen))
+    out = np.empty((3, len(pairs), 2, *above.shape[2:]), np.int64)
+    pair, place = np.arange(len(pairs)), right.astype(int)
+    out[:, pair, place], out[:, pair, 1 - place] = added, above - added
+    return out.reshape(3, -1, *above.shape[2:])
+
+
 def _best_splits(sums: np.ndarray, units: tuple[float, float]) -> list[np.ndarray]:
     """Columns ``feature`` to ``left_n`` of ``SPLIT_SCHEMA``, one entry per node; feature -1 if none gains.
 
@@ -219,19 +258,28 @@ def _mean_score(fit: Fit, units: tuple[float, float], g: int, n: int) -> float:
     return math.log(chance / (1 - chance))
 
 
-def _grow_in_task(bins, label, score, trained: int, fit: Fit, units, width: int, trees: int, depth: int):
-    """All trees of one fit over a table that is a single block; also the final score of every row."""
-    known = np.ascontiguousarray(bins[:, :trained]), label[:trained]
-    root = _sums(*known, score[:trained], fit, _Tree(depth), 0, units, width)[:, 0, 0].sum(axis=1)
-    base = _mean_score(fit, units, root[0], root[2])
+def _grow_in_task(bins, rows, label, score, fit: Fit, units, width: int, trees: int, depth: int):
+    """All trees of one fit over a table that is a single block; also the final score of every group."""
+    strides = [slice(i, i + STRIDE) for i in range(0, len(rows), STRIDE)]
+    bins = [np.ascontiguousarray(bins[:, at]) for at in strides]
+    g, _, n = _gradients(rows, label, score, fit, units)
+    base = _mean_score(fit, units, g.sum(), n.sum())
     score, grown = score + base, []
     for i in range(trees):
-        tree = _Tree(depth)
+        tree, sums = _Tree(depth), None
+        parts = [_gradients(rows[at], label[at], score[at], fit, units) for at in strides]
+        nodes = [np.zeros(len(p[0]), np.int64) for p in parts]
         for level in range(depth):
+            if level == 0:
+                sums = sum(_sums(b, p, tree.open, node, width, len(tree.feature)) for b, p, node in zip(bins, parts, nodes))
+            elif len(tree.open):
+                sums = _sums_of_children(tree, sums, list(zip(bins, parts, nodes)), width)
             if len(tree.open):
-                sums = _sums(*known, score[:trained], fit, tree, level, units, width)
-                tree.split(tree.open, *_best_splits(sums, units))
-        score = score + tree.steps(fit.rate(i), units).take(_node_of(bins, tree, depth))
+                found = _best_splits(sums, units)
+                tree.split(tree.open, *found)
+                sums = sums[:, found[0] >= 0]
+            nodes = [_node_of(b, tree, 1, node) for b, node in zip(bins, nodes)]
+        score = score + tree.steps(fit.rate(i), units).take(np.concatenate(nodes))
         grown.append(tree)
     return base, grown, score
 
@@ -245,11 +293,15 @@ def _split_batch(fit: int, nodes: Sequence[int], columns: list[np.ndarray]) -> p
 
 @dataclass
 class _Table:
-    """The binned table, copied once per fit, and how to take a step with all fits."""
+    """The groups of equally binned rows, copied once per fit, and how to take a step with all fits.
+
+    ``binned`` has the single rows with their bins.
+    """
 
     fits: list[Fit]
     units: list[tuple[float, float]]
-    state: DataFrame
+    binned: DataFrame | None
+    state: DataFrame | None
     blocks: int
     features: int
     width: int
@@ -257,17 +309,16 @@ class _Table:
     def grow_in_tasks(self, trees: int, depth: int) -> dict[int, tuple[float, list[_Tree]]]:
         """Grows every fit to its end in one job, for a table of one block.
 
-        A task then has all rows of a fit, so no sums have to meet. Returns base
+        A task then has all groups of a fit, so no sums have to meet. Returns base
         score and trees of the fits without held-out rows.
         """
         me = self._stateless()
 
         def grown(batches):
             for batch in batches:
-                for row, bins, label, score in me._unpack(batch):
+                for row, *columns in me._unpack(batch):
                     i = row["fit"]
-                    args = (row["trained"], me.fits[i], me.units[i], me.width, trees, depth)
-                    base, ensemble, score = _grow_in_task(bins, label, score, *args)
+                    base, ensemble, score = _grow_in_task(*columns, me.fits[i], me.units[i], me.width, trees, depth)
                     kept = pickle.dumps((base, ensemble)) if me.fits[i].held_out is None else None
                     yield pa.RecordBatch.from_pylist([row | {"score": score.tobytes(), "trees": kept}], _GROWN_ARROW)
 
@@ -278,11 +329,11 @@ class _Table:
     def _unpack(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         for row in batch.to_pylist():
             bins = np.frombuffer(row["bins"], _bin_type(self.width)).reshape(self.features, -1)
-            yield row, bins, np.frombuffer(row["label"]), np.frombuffer(row["score"])
+            yield row, bins, *[np.frombuffer(row[c]) for c in ("rows", "label", "score")]
 
     def _stateless(self) -> _Table:
-        """What tasks need of this object: all but the DataFrame."""
-        return _Table(self.fits, self.units, None, self.blocks, self.features, self.width)
+        """What tasks need of this object: all but the DataFrames."""
+        return _Table(self.fits, self.units, None, None, self.blocks, self.features, self.width)
 
     def best_splits(self, trees: list[_Tree], level: int) -> pa.Table:
         """The best split of every open node of all fits, by one Spark job."""
@@ -290,11 +341,12 @@ class _Table:
 
         def sums_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
-                for row, bins, label, score in me._unpack(batch):
-                    fit, n = row["fit"], row["trained"]
+                for row, bins, *columns in me._unpack(batch):
+                    fit = row["fit"]
                     if len(trees[fit].open):
-                        args = (np.ascontiguousarray(bins[:, :n]), label[:n], score[:n], me.fits[fit], trees[fit])
-                        yield fit, _sums(*args, level, me.units[fit], me.width)
+                        parts = _gradients(*columns, me.fits[fit], me.units[fit])
+                        node, size = _node_of(bins, trees[fit], level), len(trees[fit].feature)
+                        yield fit, _sums(bins, parts, trees[fit].open, node, me.width, size)
 
         def partial(batches):
             for fit, sums in sums_of(batches):
@@ -324,7 +376,7 @@ class _Table:
         def added(batches):
             for batch in batches:
                 scores = []
-                for row, bins, _, score in me._unpack(batch):
+                for row, bins, _, _, score in me._unpack(batch):
                     tree, value = trees[row["fit"]], values[row["fit"]]
                     scores.append((score + value.take(_node_of(bins, tree, tree.depth))).tobytes())
                 yield batch.set_column(5, "score", pa.array(scores, pa.binary()))
@@ -332,40 +384,77 @@ class _Table:
         self.state = self.state.mapInArrow(added, STATE_SCHEMA)
 
     def held_out(self) -> DataFrame:
-        """``fit, label, score`` of every row that a fit did not train on."""
+        """``fit, label, score, rows``: the rows that a fit did not train on, counted where label and bins are equal."""
         me = self._stateless()
+        held = [i for i, f in enumerate(self.fits) if f.held_out is not None]
 
-        def rows(batches):
+        def scored(batches):
             for batch in batches:
-                for row, _, label, score in me._unpack(batch):
-                    n = row["trained"]
-                    fit = np.full(len(label) - n, row["fit"], np.int32)
-                    yield pa.RecordBatch.from_arrays([fit, label[n:], score[n:]], ["fit", "label", "score"])
+                for row, bins, _, _, score in me._unpack(batch):
+                    fit = np.full(len(score), row["fit"], np.int32)
+                    yield pa.RecordBatch.from_arrays([fit, _keys(bins), score], ["fit", "bins", "score"])
 
-        return self.state.mapInArrow(rows, "fit int, label double, score double")
+        scores = self.state.where(F.col("fit").isin(held)).mapInArrow(scored, "fit int, bins binary, score double")
+        out = scores.select("fit", F.lit(0.0).alias("label"), "score", F.lit(0).cast("long").alias("rows")).where("false")
+        for label, fold in sorted({(self.fits[i].label, self.fits[i].fold) for i in held}):
+            of = [i for i in held if (self.fits[i].label, self.fits[i].fold) == (label, fold)]
+            fits = F.array(*[F.struct(F.lit(i).alias("fit"), F.lit(self.fits[i].held_out).alias("fold")) for i in of])
+            rows = self.binned.groupBy("bins", F.col(fold).alias("_fold"), F.col(label).alias("label")).agg(F.count("*").alias("rows"))
+            left = rows.select("*", F.inline(fits)).where("fold = _fold")
+            out = out.unionByName(scores.join(left, ["fit", "bins"]).select("fit", "label", "score", "rows"))
+        return out
 
 
 def _bin_type(width: int) -> type:
     return np.uint8 if width <= 256 else np.uint16
 
 
-def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list[np.ndarray], units, rows: int) -> _Table:
+def _keys(bins: np.ndarray) -> pa.Array:
+    """The bins of every row or group as one binary value each; ``bins`` has one row per feature."""
+    data = np.ascontiguousarray(bins.T)
+    size = data.dtype.itemsize * data.shape[1]
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(data), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _with_bins(data: DataFrame, features: Sequence[str], edges: list[np.ndarray], others: Sequence[str]) -> DataFrame:
+    """``bins``, all of a row's bin numbers as one value, beside the columns ``others``."""
+    kind = _bin_type(max(len(e) for e in edges) + 1)
+
+    def binned(batches):
+        for batch in batches:
+            bins = np.stack([np.searchsorted(e, batch[f].to_numpy()) for e, f in zip(edges, features)]).astype(kind)
+            yield pa.RecordBatch.from_arrays([_keys(bins), *[batch[c] for c in others]], ["bins", *others])
+
+    kept = data.select(*[F.col(f).cast("double") for f in features], *others)
+    schema = ", ".join(["bins binary", *[f"`{c}` {t}" for c, t in kept.select(*others).dtypes]])
+    return kept.mapInArrow(binned, schema)
+
+
+def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list[np.ndarray], units) -> _Table:
     width = max(len(e) for e in edges) + 1
-    blocks = max(1, math.ceil(rows / BLOCK_ROWS))
     labels = sorted({f.label for f in fits})
     folds = sorted({f.fold for f in fits if f.fold})
-    wanted = [F.col(c).cast("double") for c in (*features, *labels)] + [F.col(c).cast("int") for c in folds]
-    schema_names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+    wanted = data.select(*features, *[F.col(c).cast("double") for c in labels], *[F.col(c).cast("int") for c in folds])
+    binned = _with_bins(wanted, features, edges, [*labels, *folds])
+    views = {fit.view: unit for fit, (unit, _) in zip(fits, units)}
+    place = {view: i for i, view in enumerate(views)}
+    sums = []
+    for (label, _, fold, held_out), unit in views.items():
+        trains = F.lit(True) if held_out is None else F.col(fold) != held_out
+        in_units = F.rint(F.col(label) * F.lit(unit)).cast("long")
+        sums += [F.count_if(trains), F.coalesce(F.sum(F.when(trains, in_units)), F.lit(0))]
+    names = [f"{part}_{i}" for i in place.values() for part in ("rows", "label")]
+    groups = binned.groupBy("bins").agg(*[c.cast("double").alias(n) for c, n in zip(sums, names)]).checkpoint()
+    blocks = max(1, math.ceil(groups.count() / BLOCK_GROUPS))
 
     def block_rows(block: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
-        column = {name: table[name].to_numpy() for name in table.column_names}
-        bins = np.stack([np.searchsorted(e, column[f]) for e, f in zip(edges, features)]).astype(_bin_type(width))
+        keys = b"".join(table["bins"].to_pylist())
+        bins = np.frombuffer(keys, _bin_type(width)).reshape(-1, len(features)).T.tobytes()
         zero = np.zeros(len(table)).tobytes()
         for i, fit in enumerate(fits):
-            kept = np.ones(len(table), bool) if fit.held_out is None else column[fit.fold] != fit.held_out
-            order = np.argsort(~kept, kind="stable")
-            row = [i, block, int(kept.sum()), bins[:, order].tobytes(), column[fit.label][order].tobytes(), zero]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema_names, row))], _STATE_ARROW)
+            rows, label = (table[f"{part}_{place[fit.view]}"].to_numpy().tobytes() for part in ("rows", "label"))
+            row = {"fit": i, "block": block, "bins": bins, "rows": rows, "label": label, "score": zero}
+            yield pa.RecordBatch.from_pylist([row], _STATE_ARROW)
 
     def packed(batches):
         from pyspark import TaskContext
@@ -374,24 +463,25 @@ def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list
         held, size = [], 0
         for batch in batches:
             while len(batch):
-                part = batch.slice(0, BLOCK_ROWS - size)
+                part = batch.slice(0, BLOCK_GROUPS - size)
                 held, size, batch = [*held, part], size + len(part), batch.slice(len(part))
-                if size == BLOCK_ROWS:
+                if size == BLOCK_GROUPS:
                     yield from block_rows(block, pa.Table.from_batches(held))
                     held, size, block = [], 0, block + 1
         if size:
             yield from block_rows(block, pa.Table.from_batches(held))
 
-    units_of_work = blocks * len(fits)
-    tasks = min(units_of_work, max(data.sparkSession.sparkContext.defaultParallelism, units_of_work // 8))
-    state = data.select(*wanted).repartition(blocks).mapInArrow(packed, STATE_SCHEMA)
+    # A task per fit where fits grow to their end, so that free cores take the next one.
+    tasks = blocks * len(fits)
+    tasks = tasks if blocks == 1 else min(tasks, max(data.sparkSession.sparkContext.defaultParallelism, tasks // 8))
+    state = groups.repartition(blocks).mapInArrow(packed, STATE_SCHEMA)
     state = state.repartitionByRange(tasks, "block", "fit").checkpoint()
-    return _Table(fits, units, state, blocks, len(features), width)
+    return _Table(fits, units, binned, state, blocks, len(features), width)
 
 
 _STATE_ARROW = pa.schema(
-    [("fit", pa.int32()), ("block", pa.int64()), ("trained", pa.int32())]
-    + [(c, pa.binary()) for c in ("bins", "label", "score")]
+    [("fit", pa.int32()), ("block", pa.int64())]
+    + [(c, pa.binary()) for c in ("bins", "rows", "label", "score")]
 )
 _GROWN_ARROW = _STATE_ARROW.append(pa.field("trees", pa.binary()))
 
@@ -455,19 +545,19 @@ def fit_together(
     """Grows all ``fits`` over ``data``.
 
     Returns the ensembles of the fits that train on all rows, and ``fit, label,
-    score`` of the rows that the others held out; ``fit`` is the position in
-    ``fits``. ``data`` should be a written or cached table without nulls in features
+    score, rows`` of those that the others held out, where ``rows`` counts rows with
+    equal label and bins; ``fit`` is the position in ``fits``. ``data`` should be a written or cached table without nulls in features
     and labels, and every fit needs rows to train on.
     """
     fits = list(fits)
     ensure_checkpoint_dir(data.sparkSession)
     labels = sorted({f.label for f in fits})
     rows, *largest = data.agg(F.count("*"), *[F.max(F.abs(c)) for c in labels]).first()
-    unit = float(1 << UNIT_BITS)
+    unit = float(1 << min(UNIT_BITS, SUM_BITS - max(rows - 1, 1).bit_length()))
     scale = {c: unit / 2.0 ** math.ceil(math.log2(max(1.0, top))) for c, top in zip(labels, largest)}
     units = [(unit, unit) if f.logistic else (scale[f.label], 1.0) for f in fits]
     edges = bin_edges(data, features, bins)
-    table = _pack(data, fits, features, edges, units, rows)
+    table = _pack(data, fits, features, edges, units)
     grown = table.grow_in_tasks(trees, depth) if table.blocks == 1 else _grow_in_step(table, trees, depth)
     ensembles = {fits[i]: _ensemble(fits[i], units[i], *found, features, edges) for i, found in grown.items()}
     return ensembles, table.held_out()

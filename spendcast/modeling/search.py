@@ -33,12 +33,13 @@ FOLD_COLUMN = {SPEND: "fold", PROPENSITY: "fold_stratified"}
 def _held_out_scores(held_out: DataFrame, fits: list[Fit]) -> dict[int, tuple[int, float | None]]:
     """Rows and score per fit: minus the mean absolute error, or ROC AUC (None with one class)."""
     held_out = held_out.persist()
-    error = F.avg(F.abs(F.col("score") - F.col("label")))
-    found = {r[0]: (r[1], -r[2]) for r in held_out.groupBy("fit").agg(F.count("*"), error).collect()}
+    rows = F.sum("rows")
+    error = F.sum(F.abs(F.col("score") - F.col("label")) * F.col("rows")) / rows
+    found = {r[0]: (r[1], -r[2]) for r in held_out.groupBy("fit").agg(rows, error).collect()}
     logistic = [i for i, f in enumerate(fits) if f.logistic]
     if logistic:
         chances = held_out.where(F.col("fit").isin(logistic)).withColumn("score", boosted.chance(F.col("score")))
-        auc = {r["fit"]: r["auc"] for r in grouped_roc_auc(chances, "score", "label", "fit").collect()}
+        auc = {r["fit"]: r["auc"] for r in grouped_roc_auc(chances, "score", "label", "fit", "rows").collect()}
         found |= {i: (found[i][0], auc.get(i)) for i in logistic if i in found}
     held_out.unpersist()
     return found

@@ -109,14 +109,15 @@ def score_value(predictions: DataFrame, propensity: bool) -> float | None:
     return spend_error(predictions).first()["neg_mae"]
 
 
-def grouped_roc_auc(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
+def grouped_roc_auc(df: DataFrame, score: str, label: str, group: str, rows: str | None = None) -> DataFrame:
     """``group, auc``: exact ROC AUC of every group with both classes, by one distributed sort.
 
     A pair of a positive and a negative counts 1 if the positive scores higher and
-    one half if both score the same.
+    one half if both score the same. A row stands for as many as its column ``rows`` says, by default one.
     """
+    each = F.col(rows) if rows else F.lit(1)
     counts = df.groupBy(group, score).agg(
-        F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
+        *[F.sum(F.when(F.col(label) == value, each).otherwise(0)).alias(c) for c, value in (("_p", 1), ("_n", 0))]
     )
     placed = running_totals(counts, ["_n"], [group], score)
     won = F.sum((F.col("_p") * (2 * F.col("_n_upto") - F.col("_n"))).cast("decimal(38,0)"))

@@ -125,7 +125,7 @@ def test_many_blocks_give_the_model_of_one_block(learnable, monkeypatch):
     fits = [boosted.fit_of(kind, 0.3, "fold", held) for kind in boosted.KINDS for held in (None, 1)]
     data = learnable.withColumn("fold", (F.col("customer_id") % 3).cast("int"))
     one, held_out = growing.fit_together(data, fits, boosted.FEATURES, 3, 2, 64)
-    monkeypatch.setattr(growing, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(growing, "BLOCK_GROUPS", 150)
     monkeypatch.setattr(growing, "CHECKPOINT_TREES", 2)
     many, held_out_too = growing.fit_together(data, fits, boosted.FEATURES, 3, 2, 64)
     assert [one[f].nodes() for f in fits[::2]] == [many[f].nodes() for f in fits[::2]]
@@ -165,3 +165,15 @@ def test_grouped_auc_matches_pair_counting(spark):
         pairs = [(p, n) for _, p, a in rows if _ == g and a for x, n, b in rows if x == g and not b]
         won = sum((p > n) + (p == n) / 2 for p, n in pairs)
         assert got[g] == pytest.approx(won / len(pairs))
+
+
+def test_rows_with_equal_bins_are_trained_as_one_group(spark, monkeypatch):
+    """A table of many rows but few different ones needs no job per tree level, and its held-out rows all count."""
+    monkeypatch.setattr(growing, "_grow_in_step", None)
+    value = (F.col("id") % 50).cast("double")
+    data = spark.range(300_000).select(*[value.alias(c) for c in boosted.FEATURES], (value * 2).alias("trans_90_total"))
+    data = data.withColumn("fold", (F.rand(1) * 2).cast("int")).cache()
+    fits = [boosted.fit_of(SPEND, 0.5), boosted.fit_of(SPEND, 0.5, "fold", 1)]
+    grown, held_out = growing.fit_together(data, fits, boosted.FEATURES, 2, 2, 64)
+    assert grown[fits[0]].rows[0, 0] == 300_000
+    assert held_out.agg(F.sum("rows")).first()[0] == data.where("fold = 1").count()
