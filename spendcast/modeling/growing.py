@@ -13,7 +13,9 @@ on the bins that occur together; it stops growing where the rows don't.
 1. Features are cut into bins once, at quantiles of the whole table.
 2. One aggregation gives each group its row count and label sum per held-out fold.
 3. A table of at most ``BLOCK_GROUPS`` groups is one block. Each fit grows to its end
-   in the task that holds its copy of the block, all fits side by side.
+   in the task that holds its copy of the block, all fits side by side. Groups that
+   differ in the first feature only are added up together there (:class:`_Stretches`).
+4. Rows that a fit did not train on are scored where they are, by its trees.
 
 More groups than that are kept as several blocks and take one job per tree level:
 
@@ -52,8 +54,8 @@ from spendcast.modeling.trees import Ensemble
 from spendcast.operators.ranking import running_totals
 from spendcast.session import ensure_checkpoint_dir
 
-# Groups of equally binned rows in a block: about 60 MB per fit with four features.
-BLOCK_GROUPS = 1 << 21
+# Groups of equally binned rows in a block: a task needs about 100 bytes for each.
+BLOCK_GROUPS = 1 << 23
 # Groups whose sums are added up at a time: small enough for the processor's cache.
 STRIDE = 1 << 17
 # Trees between two checkpoints of the running scores, which cut their lineage.
@@ -207,27 +209,6 @@ def _sums(bins: np.ndarray, parts: tuple, nodes: np.ndarray, node: np.ndarray, w
     return out
 
 
-def _sums_of_children(tree: _Tree, above: np.ndarray, strides: list[tuple], width: int) -> np.ndarray:
-    """As :func:`_sums` for the open nodes of ``tree``, from the sums ``above`` of their parents.
-
-    Only the child with fewer rows is added up; the other has the rest.
-    """
-    pairs = tree.open.reshape(-1, 2)
-    right = tree.sums[pairs[:, 1], 2] < tree.sums[pairs[:, 0], 2]
-    fewer = np.where(right, pairs[:, 1], pairs[:, 0])
-    chosen = np.zeros(len(tree.feature), bool)
-    chosen[fewer] = True
-    added = np.zeros_like(above)
-    for bins, parts, node in strides:
-        at = np.flatnonzero(chosen.take(node))
-        parts = tuple(None if p is None else p.take(at) for p in parts)
-        added += _sums(bins.take(at, axis=1), parts, fewer, node.take(at), width, len(chosen))
-    out = np.empty((3, len(pairs), 2, *above.shape[2:]), np.int64)
-    pair, place = np.arange(len(pairs)), right.astype(int)
-    out[:, pair, place], out[:, pair, 1 - place] = added, above - added
-    return out.reshape(3, -1, *above.shape[2:])
-
-
 def _best_splits(sums: np.ndarray, units: tuple[float, float]) -> list[np.ndarray]:
     """Columns ``feature`` to ``left_n`` of ``SPLIT_SCHEMA``, one entry per node; feature -1 if none gains.
 
@@ -258,30 +239,158 @@ def _mean_score(fit: Fit, units: tuple[float, float], g: int, n: int) -> float:
     return math.log(chance / (1 - chance))
 
 
-def _grow_in_task(bins, rows, label, score, fit: Fit, units, width: int, trees: int, depth: int):
-    """All trees of one fit over a table that is a single block; also the final score of every group."""
+class _Stretches:
+    """A block in which groups that differ in the first feature only lie side by side, in its order.
+
+    There are far fewer such stretches than groups where the other features hang
+    together, as frequency, total and mean do. A tree cuts a stretch into a few runs, each in
+    one node, so all but the sums of the first feature are added up run by run.
+    """
+
+    def __init__(self, bins: np.ndarray, rows: np.ndarray, width: int) -> None:
+        self.width, self.features, self.size = width, len(bins), len(rows)
+        self.first = bins[0].astype(np.int64)
+        new = (bins[1:, 1:] != bins[1:, :-1]).any(axis=0)
+        self.start = np.concatenate([[0], np.flatnonzero(new) + 1])
+        self.others = bins[1:, self.start].astype(np.int64)
+        self.rows_upto = _upto(rows)
+        # A bit per stretch and bin of the first feature tells whether there is such a group.
+        place = np.repeat(np.arange(len(self.start)) * width, np.diff(self.start, append=self.size)) + self.first
+        words = len(self.start) * width // 64 + 1
+        self.present = np.zeros(words, np.uint64)
+        np.bitwise_or.at(self.present, place >> 6, np.uint64(1) << (place & 63).astype(np.uint64))
+        self.before = np.searchsorted(place, np.arange(words) * 64)
+
+    def runs(self) -> _Runs:
+        """All groups in the root."""
+        return _Runs(self.start, np.arange(len(self.start)), np.zeros(len(self.start), np.int64))
+
+    def sums(self, runs: _Runs, tree: _Tree, above: np.ndarray | None, parts: list[np.ndarray], upto: list[np.ndarray]) -> np.ndarray:
+        """As :func:`_sums` for the open nodes of ``tree``, with 0 as row counts.
+
+        ``above`` has the sums of their parents. Only the child with fewer groups is
+        added up; the other has the rest.
+        """
+        if above is None:
+            return self._added(runs, tree.open, len(tree.feature), parts, upto)
+        pairs = tree.open.reshape(-1, 2)
+        groups = np.bincount(runs.node, np.diff(runs.start, append=self.size), len(tree.feature))
+        right = groups[pairs[:, 1]] < groups[pairs[:, 0]]
+        added = self._added(runs, np.where(right, pairs[:, 1], pairs[:, 0]), len(tree.feature), parts, upto)
+        out = np.empty((3, len(pairs), 2, *above.shape[2:]), np.int64)
+        pair, place = np.arange(len(pairs)), right.astype(int)
+        out[:, pair, place], out[:, pair, 1 - place] = added, above - added
+        return out.reshape(3, -1, *above.shape[2:])
+
+    def _added(self, runs: _Runs, nodes: np.ndarray, size: int, parts: list[np.ndarray], upto: list[np.ndarray]) -> np.ndarray:
+        slot = np.full(size, -1)
+        slot[nodes] = np.arange(len(nodes))
+        slot = slot.take(runs.node)
+        chosen = np.flatnonzero(slot >= 0)
+        first, cells = slot.take(chosen) * self.width, len(nodes) * self.width
+        start, end = runs.start.take(chosen), np.append(runs.start, self.size).take(chosen + 1)
+        length = end - start
+        done = np.concatenate([[0], np.cumsum(length)])
+        added = np.zeros((len(parts), cells))
+        cuts = np.unique(np.append(np.searchsorted(done[:-1], np.arange(0, done[-1], STRIDE)), len(chosen)))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            groups = slice(start[a], end[b - 1])
+            if len(chosen) < len(runs.start):
+                groups = np.repeat(start[a:b] - done[a:b], length[a:b])
+                groups += np.arange(done[a], done[b])
+            cell = np.repeat(first[a:b], length[a:b])
+            cell += self.first[groups]
+            for i, part in enumerate(parts):
+                added[i] += np.bincount(cell, part[groups], cells)
+        out = np.zeros((3, len(nodes), self.features, self.width), np.int64)
+        out[: len(parts), :, 0] = added.reshape(len(parts), -1, self.width)
+        of_runs, stretch = [u.take(end) - u.take(start) for u in upto], runs.stretch.take(chosen)
+        for f, column in enumerate(self.others, start=1):
+            cell = first + column.take(stretch)
+            for i, part in enumerate(of_runs):
+                out[i, :, f] = np.bincount(cell, part, cells).reshape(-1, self.width)
+        return out
+
+    def _first_above(self, stretch: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        """The place of the first group of a stretch, or after it, whose first feature is above ``cut``."""
+        place = stretch * self.width + cut + 1
+        word, bits = place >> 6, (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
+        return self.before.take(word) + np.bitwise_count(self.present.take(word) & bits)
+
+    def descend(self, runs: _Runs, tree: _Tree) -> _Runs:
+        """Moves all groups of split nodes to the children; those of leaves stay."""
+        feature, cut = tree.feature.take(runs.node), tree.cut.take(runs.node)
+        node = np.where(feature < 0, runs.node, 2 * runs.node + 1)
+        whole = np.flatnonzero(feature > 0)
+        node[whole] += self.others[feature[whole] - 1, runs.stretch[whole]] > cut[whole]
+        parted = np.flatnonzero(feature == 0)
+        middle = self._first_above(runs.stretch[parted], cut[parted])
+        start, end = runs.start[parted], np.append(runs.start, self.size)[parted + 1]
+        node[parted[middle <= start]] += 1
+        inside = (middle > start) & (middle < end)
+        parted, middle = parted[inside], middle[inside]
+        copies = np.ones(len(node), np.int64)
+        copies[parted] = 2
+        of = np.repeat(np.arange(len(node)), copies)
+        out = _Runs(runs.start.take(of), runs.stretch.take(of), node.take(of))
+        second = parted + np.arange(1, len(parted) + 1)
+        out.start[second] = middle
+        out.node[second] += 1
+        return out
+
+    def count_rows(self, runs: _Runs, tree: _Tree) -> None:
+        """Sets the row counts of a grown tree's nodes."""
+        rows = np.diff(self.rows_upto.take(np.append(runs.start, self.size)))
+        count = np.bincount(runs.node, rows, len(tree.feature)).astype(np.int64)
+        for node in np.flatnonzero(tree.feature >= 0)[::-1]:
+            count[node] = count[2 * node + 1] + count[2 * node + 2]
+        tree.sums[:, 2] = count
+
+
+@dataclass
+class _Runs:
+    """The first group of every run, the stretch it is part of and the node it is in."""
+
+    start: np.ndarray
+    stretch: np.ndarray
+    node: np.ndarray
+
+
+def _upto(part: np.ndarray) -> np.ndarray:
+    """The sum of all values before each place, and of all."""
+    out = np.zeros(len(part) + 1)
+    np.cumsum(part, out=out[1:])
+    return out
+
+
+def _grow_in_task(bins, rows, label, fit: Fit, units, width: int, trees: int, depth: int) -> tuple[float, list[_Tree]]:
+    """Base score and all trees of one fit over a table that is a single block."""
+    table = _Stretches(bins, rows, width)
     strides = [slice(i, i + STRIDE) for i in range(0, len(rows), STRIDE)]
-    bins = [np.ascontiguousarray(bins[:, at]) for at in strides]
-    g, _, n = _gradients(rows, label, score, fit, units)
+    g, _, n = _gradients(rows, label, np.zeros(len(rows)), fit, units)
     base = _mean_score(fit, units, g.sum(), n.sum())
-    score, grown = score + base, []
+    score, grown = np.full(len(rows), base), []
+    parts = [np.empty(len(rows)), np.empty(len(rows)) if fit.logistic else rows]
     for i in range(trees):
-        tree, sums = _Tree(depth), None
-        parts = [_gradients(rows[at], label[at], score[at], fit, units) for at in strides]
-        nodes = [np.zeros(len(p[0]), np.int64) for p in parts]
-        for level in range(depth):
-            if level == 0:
-                sums = sum(_sums(b, p, tree.open, node, width, len(tree.feature)) for b, p, node in zip(bins, parts, nodes))
-            elif len(tree.open):
-                sums = _sums_of_children(tree, sums, list(zip(bins, parts, nodes)), width)
-            if len(tree.open):
-                found = _best_splits(sums, units)
-                tree.split(tree.open, *found)
-                sums = sums[:, found[0] >= 0]
-            nodes = [_node_of(b, tree, 1, node) for b, node in zip(bins, nodes)]
-        score = score + tree.steps(fit.rate(i), units).take(np.concatenate(nodes))
+        for at in strides:
+            parts[0][at], h, _ = _gradients(rows[at], label[at], score[at], fit, units)
+            if fit.logistic:
+                parts[1][at] = h
+        upto = [_upto(parts[0]), _upto(parts[1]) if fit.logistic else table.rows_upto]
+        tree, runs, sums = _Tree(depth), table.runs(), None
+        for _ in range(depth):
+            if not len(tree.open):
+                break
+            sums = table.sums(runs, tree, sums, parts, upto)
+            found = _best_splits(sums, units)
+            tree.split(tree.open, *found)
+            sums = sums[:, found[0] >= 0]
+            runs = table.descend(runs, tree)
+        table.count_rows(runs, tree)
+        step = tree.values(fit.rate(i), units).take(runs.node)
+        score += np.repeat(step, np.diff(runs.start, append=len(rows)))
         grown.append(tree)
-    return base, grown, score
+    return base, grown
 
 
 def _split_batch(fit: int, nodes: Sequence[int], columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -293,47 +402,41 @@ def _split_batch(fit: int, nodes: Sequence[int], columns: list[np.ndarray]) -> p
 
 @dataclass
 class _Table:
-    """The groups of equally binned rows, copied once per fit, and how to take a step with all fits.
-
-    ``binned`` has the single rows with their bins.
-    """
+    """The groups of equally binned rows, copied once per fit, and how to take a step with all fits."""
 
     fits: list[Fit]
     units: list[tuple[float, float]]
-    binned: DataFrame | None
     state: DataFrame | None
     blocks: int
     features: int
     width: int
 
-    def grow_in_tasks(self, trees: int, depth: int) -> dict[int, tuple[float, list[_Tree]]]:
-        """Grows every fit to its end in one job, for a table of one block.
+    def grow_in_tasks(self, trees: int, depth: int) -> list[tuple[float, list[_Tree]]]:
+        """Base score and trees of every fit, grown in one job, for a table of one block.
 
-        A task then has all groups of a fit, so no sums have to meet. Returns base
-        score and trees of the fits without held-out rows.
+        A task then has all groups of a fit, so no sums have to meet.
         """
         me = self._stateless()
 
         def grown(batches):
             for batch in batches:
-                for row, *columns in me._unpack(batch):
+                for row, bins, rows, label, _ in me._unpack(batch):
                     i = row["fit"]
-                    base, ensemble, score = _grow_in_task(*columns, me.fits[i], me.units[i], me.width, trees, depth)
-                    kept = pickle.dumps((base, ensemble)) if me.fits[i].held_out is None else None
-                    yield pa.RecordBatch.from_pylist([row | {"score": score.tobytes(), "trees": kept}], _GROWN_ARROW)
+                    found = _grow_in_task(bins, rows, label, me.fits[i], me.units[i], me.width, trees, depth)
+                    yield pa.RecordBatch.from_pylist([{"fit": i, "trees": pickle.dumps(found)}], _GROWN_ARROW)
 
-        done = self.state.mapInArrow(grown, STATE_SCHEMA + ", trees binary").checkpoint()
-        self.state = done.drop("trees")
-        return {r["fit"]: pickle.loads(r["trees"]) for r in done.where("trees IS NOT NULL").select("fit", "trees").collect()}
+        done = self.state.mapInArrow(grown, "fit int, trees binary").collect()
+        return [pickle.loads(r["trees"]) for r in sorted(done, key=lambda r: r["fit"])]
 
     def _unpack(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         for row in batch.to_pylist():
             bins = np.frombuffer(row["bins"], _bin_type(self.width)).reshape(self.features, -1)
-            yield row, bins, *[np.frombuffer(row[c]) for c in ("rows", "label", "score")]
+            rows, label = np.frombuffer(row["rows"]), np.frombuffer(row["label"])
+            yield row, bins, rows, label, np.zeros(len(rows)) if row["score"] is None else np.frombuffer(row["score"])
 
     def _stateless(self) -> _Table:
         """What tasks need of this object: all but the DataFrames."""
-        return _Table(self.fits, self.units, None, None, self.blocks, self.features, self.width)
+        return _Table(self.fits, self.units, None, self.blocks, self.features, self.width)
 
     def best_splits(self, trees: list[_Tree], level: int) -> pa.Table:
         """The best split of every open node of all fits, by one Spark job."""
@@ -383,26 +486,24 @@ class _Table:
 
         self.state = self.state.mapInArrow(added, STATE_SCHEMA)
 
-    def held_out(self) -> DataFrame:
-        """``fit, label, score, rows``: the rows that a fit did not train on, counted where label and bins are equal."""
-        me = self._stateless()
-        held = [i for i, f in enumerate(self.fits) if f.held_out is not None]
 
-        def scored(batches):
-            for batch in batches:
-                for row, bins, _, _, score in me._unpack(batch):
-                    fit = np.full(len(score), row["fit"], np.int32)
-                    yield pa.RecordBatch.from_arrays([fit, _keys(bins), score], ["fit", "bins", "score"])
-
-        scores = self.state.where(F.col("fit").isin(held)).mapInArrow(scored, "fit int, bins binary, score double")
-        out = scores.select("fit", F.lit(0.0).alias("label"), "score", F.lit(0).cast("long").alias("rows")).where("false")
-        for label, fold in sorted({(self.fits[i].label, self.fits[i].fold) for i in held}):
-            of = [i for i in held if (self.fits[i].label, self.fits[i].fold) == (label, fold)]
-            fits = F.array(*[F.struct(F.lit(i).alias("fit"), F.lit(self.fits[i].held_out).alias("fold")) for i in of])
-            rows = self.binned.groupBy("bins", F.col(fold).alias("_fold"), F.col(label).alias("label")).agg(F.count("*").alias("rows"))
-            left = rows.select("*", F.inline(fits)).where("fold = _fold")
-            out = out.unionByName(scores.join(left, ["fit", "bins"]).select("fit", "label", "score", "rows"))
-        return out
+def _held_out(data: DataFrame, fits: list[Fit], models: list[Ensemble], features: Sequence[str]) -> DataFrame:
+    """``fit, label, score, rows``: every row of ``data`` scored by each fit that did not train on it."""
+    held = [i for i, f in enumerate(fits) if f.held_out is not None]
+    used = sorted({c for i in held for c in (fits[i].label, fits[i].fold)})
+
+    def scored(batches):
+        for batch in batches:
+            x = np.column_stack([batch[f"feature_{i}"].to_numpy() for i in range(len(features))])
+            values = {c: batch[c].to_numpy(zero_copy_only=False) for c in used}
+            for i in held:
+                at = np.flatnonzero(values[fits[i].fold] == fits[i].held_out)
+                columns = [np.full(len(at), i, np.int32), values[fits[i].label][at].astype(float), models[i].scores(x[at])]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.ones(len(at), np.int64))], names)
+
+    names = ["fit", "label", "score", "rows"]
+    inputs = [F.col(f).cast("double").alias(f"feature_{i}") for i, f in enumerate(features)]
+    return data.select(*inputs, *used).mapInArrow(scored, "fit int, label double, score double, rows long")
 
 
 def _bin_type(width: int) -> type:
@@ -449,11 +550,13 @@ def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list
 
     def block_rows(block: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = b"".join(table["bins"].to_pylist())
-        bins = np.frombuffer(keys, _bin_type(width)).reshape(-1, len(features)).T.tobytes()
-        zero = np.zeros(len(table)).tobytes()
+        bins = np.frombuffer(keys, _bin_type(width)).reshape(-1, len(features)).T
+        order = np.lexsort(bins)
+        bins = bins[:, order].tobytes()
+        views = {i: [table[f"{part}_{i}"].to_numpy()[order].tobytes() for part in ("rows", "label")] for i in place.values()}
         for i, fit in enumerate(fits):
-            rows, label = (table[f"{part}_{place[fit.view]}"].to_numpy().tobytes() for part in ("rows", "label"))
-            row = {"fit": i, "block": block, "bins": bins, "rows": rows, "label": label, "score": zero}
+            rows, label = views[place[fit.view]]
+            row = {"fit": i, "block": block, "bins": bins, "rows": rows, "label": label, "score": None}
             yield pa.RecordBatch.from_pylist([row], _STATE_ARROW)
 
     def packed(batches):
@@ -471,19 +574,20 @@ def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list
         if size:
             yield from block_rows(block, pa.Table.from_batches(held))
 
-    # A task per fit where fits grow to their end, so that free cores take the next one.
-    tasks = blocks * len(fits)
-    tasks = tasks if blocks == 1 else min(tasks, max(data.sparkSession.sparkContext.defaultParallelism, tasks // 8))
     state = groups.repartition(blocks).mapInArrow(packed, STATE_SCHEMA)
-    state = state.repartitionByRange(tasks, "block", "fit").checkpoint()
-    return _Table(fits, units, binned, state, blocks, len(features), width)
+    if blocks == 1:  # a task per fit, so that free cores take the next one
+        state = state.repartitionById(len(fits), "fit")
+    else:
+        tasks = min(blocks * len(fits), max(data.sparkSession.sparkContext.defaultParallelism, blocks * len(fits) // 8))
+        state = state.repartitionByRange(tasks, "block", "fit").checkpoint()
+    return _Table(fits, units, state, blocks, len(features), width)
 
 
 _STATE_ARROW = pa.schema(
     [("fit", pa.int32()), ("block", pa.int64())]
     + [(c, pa.binary()) for c in ("bins", "rows", "label", "score")]
 )
-_GROWN_ARROW = _STATE_ARROW.append(pa.field("trees", pa.binary()))
+_GROWN_ARROW = pa.schema([("fit", pa.int32()), ("trees", pa.binary())])
 
 
 def _grow(table: _Table, depth: int) -> list[_Tree]:
@@ -499,7 +603,7 @@ def _grow(table: _Table, depth: int) -> list[_Tree]:
     return trees
 
 
-def _grow_in_step(table: _Table, trees: int, depth: int) -> dict[int, tuple[float, list[_Tree]]]:
+def _grow_in_step(table: _Table, trees: int, depth: int) -> list[tuple[float, list[_Tree]]]:
     """As :meth:`_Table.grow_in_tasks`, for tables of many blocks: a job per tree level for all fits."""
     roots = [_Tree(depth) for _ in table.fits]
     found = table.best_splits(roots, 0).to_pydict()
@@ -507,8 +611,7 @@ def _grow_in_step(table: _Table, trees: int, depth: int) -> dict[int, tuple[floa
     base = [_mean_score(f, u, *base[i]) for i, (f, u) in enumerate(zip(table.fits, table.units))]
     table.add(roots, [np.full(len(roots[0].feature), b) for b in base])
 
-    whole = [i for i, f in enumerate(table.fits) if f.held_out is None]
-    grown: dict[int, list[_Tree]] = {i: [] for i in whole}
+    grown: list[list[_Tree]] = [[] for _ in table.fits]
     used: DataFrame | None = None
     for done in range(1, trees + 1):
         scored = table.state.persist()
@@ -517,13 +620,13 @@ def _grow_in_step(table: _Table, trees: int, depth: int) -> dict[int, tuple[floa
             used.unpersist()
         used = scored
         table.add(step, [t.steps(f.rate(done - 1), u) for t, f, u in zip(step, table.fits, table.units)])
-        if done % CHECKPOINT_TREES == 0 or done == trees:
+        if done % CHECKPOINT_TREES == 0:
             table.state = table.state.checkpoint()
-        for i in whole:
-            grown[i].append(step[i])
+        for of_fit, tree in zip(grown, step):
+            of_fit.append(tree)
     if used is not None:
         used.unpersist()
-    return {i: (base[i], grown[i]) for i in whole}
+    return list(zip(base, grown))
 
 
 def _ensemble(fit: Fit, units, base: float, grown: list[_Tree], features: Sequence[str], edges) -> Ensemble:
@@ -545,8 +648,8 @@ def fit_together(
     """Grows all ``fits`` over ``data``.
 
     Returns the ensembles of the fits that train on all rows, and ``fit, label,
-    score, rows`` of those that the others held out, where ``rows`` counts rows with
-    equal label and bins; ``fit`` is the position in ``fits``. ``data`` should be a written or cached table without nulls in features
+    score, rows`` for the rows that the others held out, each of which counts as ``rows``;
+    ``fit`` is the position in ``fits``. ``data`` should be a written or cached table without nulls in features
     and labels, and every fit needs rows to train on.
     """
     fits = list(fits)
@@ -559,5 +662,5 @@ def fit_together(
     edges = bin_edges(data, features, bins)
     table = _pack(data, fits, features, edges, units)
     grown = table.grow_in_tasks(trees, depth) if table.blocks == 1 else _grow_in_step(table, trees, depth)
-    ensembles = {fits[i]: _ensemble(fits[i], units[i], *found, features, edges) for i, found in grown.items()}
-    return ensembles, table.held_out()
+    models = [_ensemble(f, u, *found, features, edges) for f, u, found in zip(fits, units, grown)]
+    return {f: m for f, m in zip(fits, models) if f.held_out is None}, _held_out(data, fits, models, features)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,3 +178,25 @@ def test_rows_with_equal_bins_are_trained_as_one_group(spark, monkeypatch):
     grown, held_out = growing.fit_together(data, fits, boosted.FEATURES, 2, 2, 64)
     assert grown[fits[0]].rows[0, 0] == 300_000
     assert held_out.agg(F.sum("rows")).first()[0] == data.where("fold = 1").count()
+
+
+def test_groups_that_differ_in_the_first_feature_only_are_split_together():
+    """Sums and splits by stretches against those of every group on its own; bins are made up for the test."""
+    rng = np.random.default_rng(3)
+    bins = np.unique(rng.integers(0, [40, 3, 2], (500, 3)), axis=0).T.astype(np.uint8)
+    bins = bins[:, np.lexsort(bins)]
+    rows, label = rng.integers(1, 9, bins.shape[1]).astype(float), rng.integers(-99, 99, bins.shape[1]).astype(float)
+    table = growing._Stretches(bins, rows, 40)
+    assert len(table.start) == 6
+    fit = boosted.fit_of(SPEND, 0.5)
+    _, (tree,) = growing._grow_in_task(bins, rows, label, fit, (1.0, 1.0), 40, 1, 3)
+    base = growing._mean_score(fit, (1.0, 1.0), -label.sum(), rows.sum())
+    parts = growing._gradients(rows, label, np.full(len(rows), base), fit, (1.0, 1.0))
+    alone = growing._Tree(3)
+    for level in range(3):
+        node = growing._node_of(bins, alone, level)
+        sums = growing._sums(bins, parts, alone.open, node, 40, len(alone.feature))
+        alone.split(alone.open, *growing._best_splits(sums, (1.0, 1.0)))
+    assert 0 in tree.feature and {1, 2} & set(tree.feature)
+    for name in ("feature", "cut", "gain", "sums"):
+        assert np.array_equal(getattr(tree, name), getattr(alone, name))
