@@ -487,15 +487,27 @@ class _Table:
         self.state = self.state.mapInArrow(added, STATE_SCHEMA)
 
 
+def _larger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``STRIDE`` rows, so that each fit scores many at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held, rows = [*held, batch], rows + len(batch)
+        if rows >= STRIDE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _held_out(data: DataFrame, fits: list[Fit], models: list[Ensemble], features: Sequence[str]) -> DataFrame:
     """``fit, label, score, rows``: every row of ``data`` scored by each fit that did not train on it."""
     held = [i for i, f in enumerate(fits) if f.held_out is not None]
     used = sorted({c for i in held for c in (fits[i].label, fits[i].fold)})
 
     def scored(batches):
-        for batch in batches:
+        for batch in _larger(batches):
             x = np.column_stack([batch[f"feature_{i}"].to_numpy() for i in range(len(features))])
-            values = {c: batch[c].to_numpy(zero_copy_only=False) for c in used}
+            values = {c: batch[c].to_numpy() for c in used}
             for i in held:
                 at = np.flatnonzero(values[fits[i].fold] == fits[i].held_out)
                 columns = [np.full(len(at), i, np.int32), values[fits[i].label][at].astype(float), models[i].scores(x[at])]
