@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ NODE_SCHEMA = (
 )
 # Rows scored together: small enough for the processor's cache.
 SCORING_ROWS = 8192
+# Leaves whose sets are one number.
+WORD = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,22 +58,61 @@ class Ensemble:
             value[ended, 2 * node + 1] = value[ended, node]
         return value[:, 2**self.depth - 1 :]
 
+    @cached_property
+    def cuts(self) -> list[np.ndarray]:
+        """Per feature, the thresholds of all trees, ascending. A row's bin is how many of them its value exceeds."""
+        return [np.unique(self.threshold[self.feature == f]) for f in range(len(self.features))]
+
+    @cached_property
+    def leaf_sets(self) -> np.ndarray:
+        """The leaves that a row can still end in when only its bin of one feature is known.
+
+        The axes are tree, feature, word and bin; bit ``i`` of word ``w`` stands for leaf ``64 * w + i``.
+        """
+        trees, leaves = np.arange(len(self.feature)), 2**self.depth
+        bins = np.arange(max(len(c) for c in self.cuts) + 1)
+        place = np.full(self.feature.shape, len(bins))
+        for f, cuts in enumerate(self.cuts):
+            at = self.feature == f
+            place[at] = np.searchsorted(cuts, self.threshold[at])
+        words = max(1, leaves // WORD)
+        out = np.full((len(trees), len(self.features), words, len(bins)), np.uint64(2**WORD - 1))
+        leaf = np.arange(words * WORD)
+        bit = np.left_shift(np.uint64(1), (leaf % WORD).astype(np.uint64))
+        for node in range(leaves - 1):
+            level = (node + 1).bit_length() - 1
+            width = leaves >> (level + 1)
+            side = leaf // width - 2 * (node + 1 - 2**level)
+            left, right = (np.where(side == s, bit, np.uint64(0)).reshape(words, WORD).sum(axis=1) for s in (0, 1))
+            at = trees[self.feature[:, node] >= 0]
+            goes_right = bins > place[at, node][:, None, None]
+            out[at, self.feature[at, node]] &= ~np.where(goes_right, left[:, None], right[:, None])
+        return out
+
+    def bins(self, x: np.ndarray) -> list[np.ndarray]:
+        """Per feature, the bin of every row of ``x``; NaN exceeds no threshold."""
+        return [np.where(np.isnan(v), 0, np.searchsorted(cuts, v)) for cuts, v in zip(self.cuts, x.T)]
+
     def scores(self, x: np.ndarray) -> np.ndarray:
-        """Raw score per row of ``x``, whose columns follow ``features``."""
-        leaves = self.leaf_values()
-        split = np.maximum(self.feature, 0)
-        threshold = np.where(self.feature < 0, np.inf, self.threshold)
+        """Raw score per row of ``x``, whose columns follow ``features``.
+
+        The leaves that all features leave open are those below the node where a row
+        ends, and the first of them has its value.
+        """
+        words = self.leaf_sets.shape[2]
+        values = np.zeros((len(self.feature), words, WORD + 1))
+        leaves = self.leaf_values().reshape(len(values), words, -1)
+        values[:, :, : leaves.shape[2]] = leaves
+        used = [np.unique(np.maximum(f, 0)) for f in self.feature]
         out = np.full(len(x), self.base)
         for start in range(0, len(x), SCORING_ROWS):
-            part = np.ascontiguousarray(x[start : start + SCORING_ROWS])
-            flat, first = part.ravel(), np.arange(len(part)) * part.shape[1]
-            total = out[start : start + SCORING_ROWS]
-            for tree in range(len(split)):
-                node = np.zeros(len(part), np.int64)
-                for _ in range(self.depth):
-                    right = flat[first + split[tree].take(node)] > threshold[tree].take(node)
-                    node = 2 * node + 1 + right
-                total += leaves[tree].take(node - (2**self.depth - 1))
+            bins, total = self.bins(x[start : start + SCORING_ROWS]), out[start : start + SCORING_ROWS]
+            for tree, features in enumerate(used):
+                for word in range(words):
+                    left = self.leaf_sets[tree, features[0], word].take(bins[features[0]])
+                    for f in features[1:]:
+                        left &= self.leaf_sets[tree, f, word].take(bins[f])
+                    total += values[tree, word].take(np.bitwise_count((left & -left) - np.uint64(1)))
         return out
 
     def score_column(self, columns: Sequence[str | Column] | None = None) -> Column:
