@@ -151,3 +151,16 @@ def test_gain_starts_from_the_backtest(spark, small_dir):
     assert gain["spend"]["score_without"] == pytest.approx(-known["mae"])
     assert gain["propensity"]["score_without"] == pytest.approx(known["auc"])
     assert all(r["gain"] == r["score_with"] - r["score_without"] for r in gain.values())
+
+
+def test_profiles_are_joined_once_for_all_passes_of_the_fit(spark, small_dir, monkeypatch):
+    plans, fit_kinds = [], models.boosted.fit_kinds
+
+    def watched(training, *args):
+        plans.append(training._jdf.queryExecution().executedPlan().toString())
+        return fit_kinds(training, *args)
+
+    models.backtest_tables(spark, small_dir, 3, 0.1, TINY)
+    monkeypatch.setattr(customers.boosted, "fit_kinds", watched)
+    customers.profile_model_gain(spark, small_dir, settings=TINY)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
