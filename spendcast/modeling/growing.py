@@ -12,9 +12,10 @@ on the bins that occur together; it stops growing where the rows don't.
 
 1. Features are cut into bins once, at quantiles of the whole table.
 2. One aggregation gives each group its row count and label sum per held-out fold.
-3. A table of at most ``BLOCK_GROUPS`` groups is one block. Each fit grows to its end
-   in the task that holds its copy of the block, all fits side by side. Groups that
-   differ in the first feature only are added up together there (:class:`_Stretches`).
+3. A table of at most ``BLOCK_GROUPS`` groups is one block. All tasks that hold groups
+   send each fit its share of them, and the fit grows to its end in the task where the
+   shares meet, all fits side by side. Groups that differ in the first feature only are
+   added up together there (:class:`_Stretches`).
 4. Rows that a fit did not train on are scored where they are, by its trees.
 
 More groups than that are kept as several blocks and take one job per tree level:
@@ -419,11 +420,16 @@ class _Table:
         me = self._stateless()
 
         def grown(batches):
+            shares: dict[int, list[tuple]] = {}
             for batch in batches:
-                for row, bins, rows, label, _ in me._unpack(batch):
-                    i = row["fit"]
-                    found = _grow_in_task(bins, rows, label, me.fits[i], me.units[i], me.width, trees, depth)
-                    yield pa.RecordBatch.from_pylist([{"fit": i, "trees": pickle.dumps(found)}], _GROWN_ARROW)
+                for row, *columns, _ in me._unpack(batch):
+                    shares.setdefault(row["fit"], []).append(columns)
+            for i in list(shares):
+                bins, rows, label = (np.concatenate(c, axis=-1) for c in zip(*shares.pop(i)))
+                order = np.lexsort(bins)
+                bins, rows, label = bins[:, order], rows[order], label[order]
+                found = _grow_in_task(bins, rows, label, me.fits[i], me.units[i], me.width, trees, depth)
+                yield pa.RecordBatch.from_pylist([{"fit": i, "trees": pickle.dumps(found)}], _GROWN_ARROW)
 
         done = self.state.mapInArrow(grown, "fit int, trees binary").collect()
         return [pickle.loads(r["trees"]) for r in sorted(done, key=lambda r: r["fit"])]
@@ -586,10 +592,12 @@ def _pack(data: DataFrame, fits: list[Fit], features: Sequence[str], edges: list
         if size:
             yield from block_rows(block, pa.Table.from_batches(held))
 
-    state = groups.repartition(blocks).mapInArrow(packed, STATE_SCHEMA)
-    if blocks == 1:  # a task per fit, so that free cores take the next one
-        state = state.repartitionById(len(fits), "fit")
+    if blocks == 1:  # a task per fit, so that free cores take the next one; logistic fits take longest and go first
+        first = sorted(range(len(fits)), key=lambda i: not fits[i].logistic)
+        task = F.get(F.array(*[F.lit(first.index(i)) for i in range(len(fits))]), F.col("fit"))
+        state = groups.mapInArrow(packed, STATE_SCHEMA).repartitionById(len(fits), task)
     else:
+        state = groups.repartition(blocks).mapInArrow(packed, STATE_SCHEMA)
         tasks = min(blocks * len(fits), max(data.sparkSession.sparkContext.defaultParallelism, blocks * len(fits) // 8))
         state = state.repartitionByRange(tasks, "block", "fit").checkpoint()
     return _Table(fits, units, state, blocks, len(features), width)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendcast.modeling import boosted, growing, importance, scoring, search, trees
 from spendcast.modeling.boosted import PROPENSITY, SPEND, TreeSettings
 from spendcast.operators.segments import grouped_roc_auc, roc_auc_value
+from tests.test_plans import plan_text
 
 SMALL = TreeSettings(trees=5, depth=3, bins=256)
 
@@ -180,6 +181,14 @@ def test_rows_with_equal_bins_are_trained_as_one_group(spark, monkeypatch):
     assert held_out.agg(F.sum("rows")).first()[0] == data.where("fold = 1").count()
 
 
+def test_no_single_task_hands_the_groups_to_all_fits(learnable):
+    fits, units = [boosted.fit_of(kind, 0.5) for kind in boosted.KINDS], [(1.0, 1.0)] * 2
+    edges = growing.bin_edges(learnable, boosted.FEATURES, 64)
+    table = growing._pack(learnable, fits, boosted.FEATURES, edges, units)
+    assert table.blocks == 1
+    assert "SinglePartition" not in plan_text(table.state)
+
+
 def test_groups_that_differ_in_the_first_feature_only_are_split_together():
     """Sums and splits by stretches against those of every group on its own; bins are made up for the test."""
     rng = np.random.default_rng(3)
